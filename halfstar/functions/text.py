@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
 
 # What a field may hold, padding aside. Spark's casts alone would also take NaN, 1e0 or 4d.
-_INTEGER = r"[+-]?[0-9]++"
-_PLAIN_DECIMAL = r"[+-]?[0-9]++(?:\.[0-9]++)?"
+INTEGER = r"[+-]?[0-9]++"
+PLAIN_DECIMAL = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 
 
 def trimmed(field: Column) -> Column:
@@ -19,18 +19,25 @@ def trimmed(field: Column) -> Column:
 
 def parse_id(field: Column) -> Column:
     """The 64-bit integer that a padded field holds, or null."""
-    return F.when(_holds(field, _INTEGER), field.try_cast("bigint"))
+    return F.when(_holds(field, INTEGER), field.try_cast("bigint"))
 
 
 def parse_decimal(field: Column) -> Column:
     """The plain decimal number that a padded field holds, or null."""
-    return F.when(_holds(field, _PLAIN_DECIMAL), field.try_cast("double"))
+    return F.when(_holds(field, PLAIN_DECIMAL), field.try_cast("double"))
 
 
 def _holds(field: Column, pattern: str) -> Column:
     return field.rlike(rf"\A[\x00-\x20]*+{pattern}[\x00-\x20]*+\z")
 
 
+def starts_with_fields(line: Column, *patterns: str) -> Column:
+    """Whether the first tab-separated fields of `line` hold these patterns, padding aside."""
+    padding = r"[\x00-\x08\x0a-\x20]*+"
+    fields = r"\t".join(padding + pattern + padding for pattern in patterns)
+    return line.rlike(rf"\A{fields}(?:\t|\z)")
+
+
 def release_year(title: Column) -> Column:
     """The four-digit year in parentheses that ends a title, or null."""
     return F.regexp_extract(title, r"\(([0-9]{4})\) *\z", 1).try_cast("int")

@@ -59,15 +59,27 @@ def recommend_from_likes(
     nearest = top_per_group(similar, ["liked_id"], best_first("similarity"), n_neighbors)
     neighbors = Lookup(materialize(nearest.drop("rank")), ["liked_id"], fans.hot)
 
-    closest = F.min_by("liked_id", F.struct(-rounded(F.col("similarity")), "liked_id"))
+    offers = neighbors.attach_to(liked.withColumnRenamed("item_id", "liked_id"))
+    # A rated item joins the offers as a row without a similarity, which rules it out.
+    rated = ratings.select(*PAIR).distinct()
+    closeness = rounded(F.col("similarity"))
     candidates = (
-        neighbors.attach_to(liked.withColumnRenamed("item_id", "liked_id"))
+        offers.unionByName(rated, allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(F.sum("similarity").alias("score"), closest.alias("because_item_id"))
-        .join(ratings.select(*PAIR).distinct(), PAIR, "left_anti")
+        .agg(
+            F.sum("similarity").alias("score"),
+            F.max(closeness).alias("closeness"),
+            F.bool_or(F.isnull("similarity")).alias("is_rated"),
+        )
+        .where(~F.col("is_rated"))
     )
-    return top_per_group(candidates, ["user_id"], best_first("score"), n).select(
-        "user_id", "rank", "item_id", "score", "because_item_id"
+    lists = materialize(top_per_group(candidates, ["user_id"], best_first("score"), n))
+    reasons = neighbors.rows.select("item_id", "liked_id", closeness.alias("closeness"))
+    return (
+        lists.join(reasons, ["item_id", "closeness"])
+        .join(liked.toDF("user_id", "liked_id"), ["user_id", "liked_id"])
+        .groupBy("user_id", "rank", "item_id", "score")
+        .agg(F.min("liked_id").alias("because_item_id"))
     )
 
 

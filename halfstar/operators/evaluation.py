@@ -197,13 +197,21 @@ def paired_comparison(model: BaselineModel, test: DataFrame) -> DataFrame:
 
 def cold_start(train: DataFrame, test: DataFrame) -> DataFrame:
     """How much of `test` has a pair, a user or an item that `train` knows."""
-    pairs = test.groupBy(*PAIR).agg(F.count("*").alias("n_rows"), F.sum("rating").alias("total"))
-    pairs = pairs.join(train.groupBy(*PAIR).agg(F.count("*").alias("pair_count")), PAIR, "left")
+    rows = test.select(*RATING).unionByName(train.select(*PAIR), allowMissingColumns=True)
+    pairs = (
+        rows.groupBy(*PAIR)
+        .agg(
+            F.count("rating").alias("n_rows"),
+            F.sum("rating").alias("total"),
+            F.bool_or(F.isnull("rating")).alias("in_train"),
+        )
+        .where(F.col("n_rows") > 0)
+    )
     pairs = count_by(train, "user_id", "user_count").attach_to(pairs, "left")
     pairs = count_by(train, "item_id", "item_count").attach_to(pairs, "left")
     known_user, known_item = F.isnotnull("user_count"), F.isnotnull("item_count")
     category = (
-        F.when(F.isnotnull("pair_count"), "seen_pair")
+        F.when(F.col("in_train"), "seen_pair")
         .when(known_user & known_item, "warm")
         .when(known_item, "cold_user")
         .when(known_user, "cold_item")

@@ -69,11 +69,12 @@ def _examples(ratings: DataFrame, biases: Biases, threshold: float) -> DataFrame
     Biases that had seen the rating would foretell it too well, and the model would be overconfident
     on new pairs.
     """
-    predicted = double(biases.global_mean) + F.col("user_bias") + F.col("item_bias")
+    after_item = F.col("rating") - double(biases.global_mean) - F.col("item_bias")
+    residuals = {"item": after_item, "user": after_item - F.col("user_bias")}
 
     def without_own(side: str) -> Column:
         others = F.col(f"{side}_count") - 1 + biases.damping
-        bias = F.col(f"{side}_bias") - (F.col("rating") - predicted) / others
+        bias = F.col(f"{side}_bias") - residuals[side] / others
         return (F.rint(bias / BIAS_STEP) * BIAS_STEP).alias(f"{side}_bias")
 
     label = (F.col("rating") >= threshold).cast("double").alias("label")

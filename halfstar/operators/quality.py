@@ -124,38 +124,35 @@ def repeated_pairs(ratings: DataFrame) -> DataFrame:
 
     An undated rating is the earliest, and the lower of two simultaneous ratings the earlier.
     """
-    values = ratings.groupBy(*RATING).agg(
-        F.count("*").alias("copies"),
-        F.when(F.count("rated_at") == F.count("*"), F.min("rated_at")).alias("first_at"),
-        F.max("rated_at").alias("last_at"),
-    )
+    in_time = F.struct("rated_at", "rating")
     return (
-        values.groupBy(*PAIR)
+        _repeats(ratings)
+        .attach_to(ratings, "left_semi")
+        .groupBy(*PAIR)
         .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count("*").alias("n_values"),
-            F.min(F.struct("first_at", "rating"))["rating"].alias("first_rating"),
-            F.max(F.struct("last_at", "rating"))["rating"].alias("last_rating"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("rating").alias("n_values"),
+            F.min(in_time)["rating"].alias("first_rating"),
+            F.max(in_time)["rating"].alias("last_rating"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 
 def with_pair_totals(ratings: DataFrame) -> DataFrame:
-    """Add `pair_rows` and `pair_sum`: the count and sum of all ratings of the row's pair.
+    """Add `pair_rows` and `pair_sum`: the count and sum of all ratings of the row's pair."""
+    totals = {
+        "pair_rows": F.coalesce("pair_rows", F.lit(1)),
+        "pair_sum": F.coalesce("pair_sum", "rating"),
+    }
+    return _repeats(ratings).attach_to(ratings, "left").withColumns(totals)
 
-    Only the pairs that repeat are looked up, and in most data they are few.
-    """
+
+def _repeats(ratings: DataFrame) -> Lookup:
+    """The totals of only those pairs that repeat, which in most data are few."""
     totals = ratings.groupBy(*PAIR).agg(
         F.count("*").alias("pair_rows"), F.sum("rating").alias("pair_sum")
     )
-    repeated = Lookup.build(totals.where(F.col("pair_rows") > 1), PAIR, "pair_rows")
-    return repeated.attach_to(ratings, "left").withColumns(
-        {
-            "pair_rows": F.coalesce("pair_rows", F.lit(1)),
-            "pair_sum": F.coalesce("pair_sum", "rating"),
-        }
-    )
+    return Lookup.build(totals.where(F.col("pair_rows") > 1), PAIR, "pair_rows")
 
 
 def suspicious_raters(

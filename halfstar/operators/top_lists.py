@@ -20,7 +20,7 @@ from halfstar.functions.numeric import NOISE, best_first
 from halfstar.operators.baseline import BaselineModel
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.ranking import top_per_group
-from halfstar.operators.skew import Lookup
+from halfstar.operators.skew import Lookup, shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_with
 
 # An item's score, given the name of the column that holds the user's mean. It must be linear in it.
@@ -32,7 +32,7 @@ DEPTH_GROWTH = 16
 MEAN_RANGES = 8
 
 _LIST = ["predictor", "user_id"]
-_CHART = ["predictor", "user_mean"]
+_CHART = ["user_mean", "predictor"]
 _RANGE = ["predictor", "range"]
 _COLUMNS = ["user_id", "predictor", "rank", "item_id", "prediction"]
 
@@ -99,9 +99,13 @@ class _Search:
             n_waiting=F.count_if(runs_out),
         )
         marked = wanted.join(masks, _LIST, "left").fillna({"taken": 0})
+        # Most users have rated little of their chart, and are joined to its head only.
+        heads = charts.where(F.col("position") <= 2 * self.n).withColumn("whole", F.lit(False))
+        parts = heads.unionByName(charts.withColumn("whole", F.lit(True)))
         served = (
             marked.where(~runs_out)
-            .join(charts, _CHART)
+            .withColumn("whole", F.bit_count(taken) > self.n)
+            .join(parts, [*_CHART, "whole"])
             .withColumn("rank", F.col("position") - F.bit_count(taken.bitwiseAND(bit - 1)))
             .where((F.col("rank") <= self.n) & (taken.bitwiseAND(bit) == 0))
             .select(*_COLUMNS)
@@ -126,8 +130,10 @@ class _Search:
     def _charts(self, wanted: DataFrame, depth: int) -> DataFrame:
         """The `depth` best items, by `position`, for each predictor and mean in `wanted`."""
         means = wanted.select(*_CHART).distinct().withColumn("range", self._range_of_mean())
-        scored = means.join(self._shortlists(means, depth), _RANGE).select(
-            *_CHART, "item_id", self._score("user_mean").alias("prediction")
+        scored = (
+            means.repartition(shuffle_partitions(means.sparkSession), *_CHART)
+            .join(self._shortlists(means, depth), _RANGE)
+            .select(*_CHART, "item_id", self._score("user_mean").alias("prediction"))
         )
         charts = top_per_group(scored, _CHART, best_first("prediction"), depth)
         return charts.withColumnRenamed("rank", "position")
@@ -137,9 +143,8 @@ class _Search:
         ends = means.groupBy(*_RANGE).agg(
             F.min("user_mean").alias("low_mean"), F.max("user_mean").alias("high_mean")
         )
-        # A predictor has at most MEAN_RANGES + 2 ranges, which bounds this array and `bars`.
+        # A predictor has at most MEAN_RANGES + 2 ranges, which bounds this array and the bars.
         ranges = ends.agg(F.collect_list(F.struct(*ends.columns))).scalar()
-        low, high = F.col("low_score"), F.col("high_score")
         lines = (
             self.model.items.rows.withColumn("ranges", ranges)
             .select(*self.model.items.rows.columns, F.inline("ranges"))
@@ -147,12 +152,10 @@ class _Search:
                 {"low_score": self._score("low_mean"), "high_score": self._score("high_mean")}
             )
         )
-        leaders = top_per_group(lines, _RANGE, [(low + high).desc(), "item_id"], depth)
-        bars = leaders.groupBy(*_RANGE).agg(
-            (F.min(low) - 2 * NOISE).alias("low_bar"), (F.min(high) - 2 * NOISE).alias("high_bar")
-        )
-        contenders = lines.join(F.broadcast(bars), _RANGE).where(
-            (low >= F.col("low_bar")) | (high >= F.col("high_bar"))
+        contenders = lines.join(F.broadcast(_bars(lines, depth)), _RANGE, "left").where(
+            F.isnull("low_bar")
+            | (F.col("low_score") >= F.col("low_bar"))
+            | (F.col("high_score") >= F.col("high_bar"))
         )
         # Items on the same line tie for every mean, so only their smallest ids can be charted.
         same_line = [*_RANGE, "low_score", "high_score"]
@@ -173,3 +176,26 @@ class _Search:
     @property
     def _n_items(self) -> int:
         return self.model.items.totals["n_keys"]
+
+
+def _bars(lines: DataFrame, depth: int) -> DataFrame:
+    """For each range with enough items, scores at its two ends that `depth` items are clearly above.
+
+    Any `depth` items give valid bars. The winners of random heats give nearly the highest ones, and
+    are found without sorting all items.
+    """
+    total = F.col("low_score") + F.col("high_score")
+    heat = F.pmod(F.hash("item_id"), F.lit(4 * depth)).alias("heat")
+    winners = lines.groupBy(*_RANGE, heat).agg(
+        F.max(total).alias("total"), F.max_by("low_score", total).alias("low_score")
+    )
+    return (
+        top_per_group(winners, _RANGE, [F.desc("total"), "heat"], depth)
+        .groupBy(*_RANGE)
+        .agg(
+            F.max("rank").alias("n_leaders"),
+            (F.min("low_score") - 2 * NOISE).alias("low_bar"),
+            (F.min(F.col("total") - F.col("low_score")) - 2 * NOISE).alias("high_bar"),
+        )
+        .where(F.col("n_leaders") == depth)
+    )

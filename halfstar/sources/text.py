@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import FIVE_STARS, RatingScale
-from halfstar.functions.text import parse_decimal, parse_id, trimmed
+from halfstar.functions.text import (
+    INTEGER,
+    PLAIN_DECIMAL,
+    parse_decimal,
+    parse_id,
+    starts_with_fields,
+    trimmed,
+)
 
 OK = "ok"
 
@@ -47,23 +54,23 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame, scale: RatingScale = FIVE_STARS) -> DataFrame:
     """Add `status`, and the `user_id`, `item_id` and `rating` of the lines that are ok."""
-    fields = F.col("fields")
+    fields = F.split("line", "\t", 4)
+    # One match per line finds the well-formed ones; only the others are examined field by field.
+    well_formed = starts_with_fields(F.col("line"), INTEGER, INTEGER, PLAIN_DECIMAL)
     values = {
-        "user_id": parse_id(F.get(fields, 0)),
-        "item_id": parse_id(F.get(fields, 1)),
-        "rating": parse_decimal(F.get(fields, 2)),
+        "user_id": F.get("numbers", 0).try_cast("bigint"),
+        "item_id": F.get("numbers", 1).try_cast("bigint"),
+        "rating": F.get("numbers", 2).try_cast("double"),
     }
     status = (
-        F.when(F.size(fields) < 3, "too_few_fields")
-        .when(F.isnull("user_id") | F.isnull("item_id"), "bad_id")
-        .otherwise(_rating_status(scale))
-    )
-    return (
-        lines.withColumn("fields", F.split("line", "\t", 4))
-        .withColumns(values)
-        .withColumn("status", status)
-        .select(*lines.columns, "status", *(_if_ok(name) for name in values))
+        F.when(F.isnotnull("user_id") & F.isnotnull("item_id"), _rating_status(scale))
+        .when(F.size(fields) < 3, "too_few_fields")
+        .when(parse_id(F.get(fields, 0)).isNull() | parse_id(F.get(fields, 1)).isNull(), "bad_id")
+        .otherwise("bad_rating")
     )
+    numbered = lines.withColumn("numbers", F.when(well_formed, fields))
+    judged = _computed_once(_computed_once(numbered, **values), status=status)
+    return judged.select(*lines.columns, "status", *(_if_ok(name) for name in values))
 
 
 def parse_sheet_lines(lines: DataFrame, scale: RatingScale = FIVE_STARS) -> DataFrame:
@@ -88,11 +95,14 @@ def parse_sheet_lines(lines: DataFrame, scale: RatingScale = FIVE_STARS) -> Data
         .when(F.coalesce(trimmed(rating_field), F.lit("")) == "", OK)
         .otherwise(_rating_status(scale))
     )
-    return (
-        lines.withColumns(values)
-        .withColumn("status", status)
-        .select(*lines.columns, "status", "item_id", "title", _if_ok("rating"))
-    )
+    judged = _computed_once(_computed_once(lines, **values), status=status)
+    return judged.select(*lines.columns, "status", "item_id", "title", _if_ok("rating"))
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, so that Spark cannot copy their logic into later filters."""
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def _rating_status(scale: RatingScale) -> Column:
