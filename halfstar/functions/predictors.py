@@ -1,6 +1,7 @@
 """The five built-in predictors, as expressions over a user's and an item's statistics."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,17 +43,14 @@ class Predictions:
     max_count: Column
     scale: RatingScale = FIVE_STARS
 
-    def baseline(self, user_mean: str = "user_mean") -> Column:
+    @cached_property
+    def baseline(self) -> Column:
         """The user's mean, moved by the item's mean deviation."""
-        return self._for_known_users(self._moved_mean(user_mean), user_mean)
+        return self._for_known_users(self._moved_mean)
 
-    def popularity(
-        self, user_mean: str = "user_mean", penalty: PopularityPenalty = DEFAULT_PENALTY
-    ) -> Column:
+    def penalized(self, penalty: PopularityPenalty = DEFAULT_PENALTY) -> Column:
         """The baseline less the item's penalty. It is not clamped and can leave the scale."""
-        popularity = relative_popularity(F.col("item_count"), self.min_count, self.max_count)
-        penalized = self._moved_mean(user_mean) - penalty.at(popularity)
-        return self._for_known_users(penalized, user_mean)
+        return self._for_known_users(self._moved_mean - penalty.at(self._popularity))
 
     def by_name(self) -> dict[str, Column]:
         """All five predictions under the names that the reports use."""
@@ -60,13 +58,18 @@ class Predictions:
             "global": self.global_mean,
             "user": F.coalesce("user_mean", self.global_mean),
             "item": F.coalesce("item_mean", self.global_mean),
-            "baseline": self.baseline(),
-            "popularity": self.popularity(),
+            "baseline": self.baseline,
+            "popularity": self.penalized(),
         }
 
-    def _moved_mean(self, user_mean: str) -> Column:
-        return self.scale.rating_at(F.col("item_deviation"), F.col(user_mean))
+    @cached_property
+    def _moved_mean(self) -> Column:
+        return self.scale.rating_at(F.col("item_deviation"), F.col("user_mean"))
 
-    def _for_known_users(self, prediction: Column, user_mean: str) -> Column:
+    @cached_property
+    def _popularity(self) -> Column:
+        return relative_popularity(F.col("item_count"), self.min_count, self.max_count)
+
+    def _for_known_users(self, prediction: Column) -> Column:
         """An unknown user is not scored; an unknown item gets the global mean, not the user's."""
-        return F.when(F.isnotnull(user_mean), F.coalesce(prediction, self.global_mean))
+        return F.when(F.isnotnull("user_mean"), F.coalesce(prediction, self.global_mean))

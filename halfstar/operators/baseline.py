@@ -1,6 +1,7 @@
 """The baseline model: the user and item statistics behind the five built-in predictors."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ class BaselineModel:
         """The mean of the fitted ratings as a literal; null if there are none."""
         return double(self.users.totals["global_mean"])
 
-    @property
+    @cached_property
     def predictions(self) -> Predictions:
         """The predictors, as expressions over the columns that `with_statistics` adds."""
         counts = self.items.totals

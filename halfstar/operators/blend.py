@@ -52,7 +52,7 @@ def _inputs(model: BaselineModel) -> dict[str, Column]:
         "constant": F.lit(1.0),
         "user": F.col("user_mean"),
         "item": F.col("item_mean"),
-        "baseline": model.predictions.baseline(),
+        "baseline": model.predictions.baseline,
     }
 
 

@@ -26,7 +26,7 @@ def mae_interval(
 
     Users are resampled, not ratings, because the errors of one user are not independent.
     """
-    scored = model.score(test, model.predictions.baseline())
+    scored = model.score(test, model.predictions.baseline)
     rows = F.col("pair_rows")
     mae = F.sum("error") / F.sum("weight")
     users, totals = materialize_with(

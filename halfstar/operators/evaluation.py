@@ -84,7 +84,7 @@ def evaluate_global_mean(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def prediction_errors(model: BaselineModel, test: DataFrame) -> DataFrame:
     """Each scored test rating beside its baseline prediction, its error and its weight."""
-    scored = model.score(with_pair_totals(test), model.predictions.baseline())
+    scored = model.score(with_pair_totals(test), model.predictions.baseline)
     error = abs_error(F.col("prediction")).alias("abs_error")
     return scored.select(*RATING, "prediction", error, "pair_rows")
 
@@ -131,7 +131,7 @@ def calibration(model: BaselineModel, test: DataFrame, width: float = 0.5) -> Da
     """For each band of baseline predictions, what was predicted and what was really rated."""
     error = abs_error(F.col("prediction"))
     return (
-        model.score(test, model.predictions.baseline())
+        model.score(test, model.predictions.baseline)
         .groupBy(band_of(F.col("prediction"), width).alias("band"))
         .agg(
             F.count("*").alias("n_scored"),
@@ -157,7 +157,7 @@ def penalty_grid(
     predictions = model.predictions
     errors = pair_errors(
         model.with_statistics(test),
-        {point: predictions.popularity(penalty=penalty) for point, penalty in grid.items()},
+        {point: predictions.penalized(penalty) for point, penalty in grid.items()},
     )
     cases = {
         point: {

@@ -69,8 +69,8 @@ def personal_lists(model: BaselineModel, ratings: DataFrame, user_id: int, n: in
     """A user's top `n` under the baseline and under the popularity penalty, from one fit."""
     predictions = model.predictions
     scores = {
-        "baseline": {"prediction": predictions.baseline()},
-        "popularity": {"prediction": predictions.popularity()},
+        "baseline": {"prediction": predictions.baseline},
+        "popularity": {"prediction": predictions.penalized()},
     }
     scored = _candidates(model, ratings, user_id).select(
         "item_id", row_per_case("predictor", scores)
@@ -82,7 +82,7 @@ def personal_lists(model: BaselineModel, ratings: DataFrame, user_id: int, n: in
 def rank_unrated(model: BaselineModel, ratings: DataFrame, user_id: int) -> DataFrame:
     """Every item that a user has not rated, ranked by its baseline prediction."""
     scored = _candidates(model, ratings, user_id).select(
-        "item_id", model.predictions.baseline().alias("prediction")
+        "item_id", model.predictions.baseline.alias("prediction")
     )
     ranked = running_totals(scored, [], best_first("prediction"), rank=F.lit(1))
     return ranked.select("item_id", "rank", "prediction")

@@ -41,7 +41,7 @@ def predict_baseline(
 ) -> DataFrame:
     """Predict the user's mean moved by the item's deviation. Unknown users get no row."""
     model = BaselineModel.fit(train, scale)
-    return model.score(pairs.select(*PAIR), model.predictions.baseline())
+    return model.score(pairs.select(*PAIR), model.predictions.baseline)
 
 
 def predict_popularity(
@@ -52,7 +52,7 @@ def predict_popularity(
 ) -> DataFrame:
     """Predict the baseline less a penalty for rarely rated items. Unknown users get no row."""
     model = BaselineModel.fit(train, scale)
-    return model.score(pairs.select(*PAIR), model.predictions.popularity(penalty=penalty))
+    return model.score(pairs.select(*PAIR), model.predictions.penalized(penalty))
 
 
 def predict_additive(

@@ -107,8 +107,8 @@ def check_model_invariants(
     scored = run_checks(
         model.with_statistics(pairs),
         {
-            "baseline_range": _within(predictions.baseline(), scale.low, scale.high, n_scored),
-            "popularity_range": _within(predictions.popularity(), scale.low, scale.high, n_scored),
+            "baseline_range": _within(predictions.baseline, scale.low, scale.high, n_scored),
+            "popularity_range": _within(predictions.penalized(), scale.low, scale.high, n_scored),
             "coverage": (n_scored, F.count("*")),
         },
     )

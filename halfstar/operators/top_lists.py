@@ -9,7 +9,7 @@ scored for the means in that range. The few users who have rated nearly their wh
 deeper ones until their lists are full, so nothing is cut off.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,47 +23,45 @@ from halfstar.operators.ranking import top_per_group
 from halfstar.operators.skew import Lookup, shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_with
 
-# An item's score, given the name of the column that holds the user's mean. It must be linear in it.
-Score = Callable[[str], Column]
-
-# The first charts are as deep as a 64-bit mask can describe.
-FIRST_DEPTH = 62
+# The positions of a first chart have to fit in a 64-bit mask.
+FIRST_DEPTH = 32
 DEPTH_GROWTH = 16
 MEAN_RANGES = 8
 
-_LIST = ["predictor", "user_id"]
+_LIST = ["user_id", "predictor"]
 _CHART = ["user_mean", "predictor"]
-_RANGE = ["predictor", "range"]
+_RANGE = ["range", "predictor"]
 _COLUMNS = ["user_id", "predictor", "rank", "item_id", "prediction"]
 
 
-def built_in_scores(model: BaselineModel, *names: str) -> dict[str, Score]:
-    """The scores named `baseline`, `popularity` or `most_rated`."""
-    predictions = model.predictions
-    scores = {
-        "baseline": predictions.baseline,
-        "popularity": predictions.popularity,
-        "most_rated": lambda _: F.col("item_count").cast("double"),
-    }
+def built_in_scores(model: BaselineModel, *names: str) -> dict[str, Column]:
+    """The scores of the named predictors. The one named `most_rated` is the item's count."""
+    scores = model.predictions.by_name() | {"most_rated": F.col("item_count").cast("double")}
     return {name: scores[name] for name in names}
 
 
 def top_unrated(
     model: BaselineModel,
     rated: DataFrame,
-    scores: Mapping[str, Score],
+    scores: Mapping[str, Column],
     n: int = 5,
     users: Lookup | None = None,
 ) -> DataFrame:
     """For each user and score, the `n` best of the model's items that the user has not `rated`.
 
-    `users` holds the `user_mean` of those to serve, by default all of the model's. Ties go to the
-    smaller item, and a list is shorter only if the items run out.
+    A score is an expression over an item's statistics that is linear in `user_mean`. `users` holds
+    the `user_mean` of those to serve, by default all of the model's. Ties go to the smaller item,
+    and a list is shorter only if the items run out.
     """
-    search = _Search(model, rated.select(*PAIR), scores, n)
-    users = (users or model.users).select("user_mean")
-    served, waiting = search.serve_from_first_charts(users)
-    lists, depth = [served], FIRST_DEPTH
+    score = F.coalesce(*(F.when(F.col("predictor") == name, scores[name]) for name in scores))
+    search = _Search(model, rated.select(*PAIR), score, n)
+    predictor = F.explode(F.lit(list(scores))).alias("predictor")
+    wanted = (users or model.users).select("user_mean", predictor)
+
+    lists, waiting, depth = [], wanted.rows, max(n, FIRST_DEPTH)
+    if n < FIRST_DEPTH:
+        served, waiting = search.serve_from_first_charts(wanted)
+        lists.append(served)
     while waiting is not None:
         depth *= DEPTH_GROWTH
         served, waiting = search.serve_from_deep_charts(waiting, depth)
@@ -77,48 +75,40 @@ class _Search:
 
     model: BaselineModel
     rated: DataFrame
-    scores: Mapping[str, Score]
+    score: Column
     n: int
 
-    def serve_from_first_charts(self, users: Lookup) -> tuple[DataFrame, DataFrame | None]:
+    def serve_from_first_charts(self, wanted: Lookup) -> tuple[DataFrame, DataFrame | None]:
         """Mark rated positions in a bit mask, from which a rank follows without sorting."""
-        predictor = F.explode(F.lit(list(self.scores))).alias("predictor")
-        wanted = users.rows.select("*", predictor)
-        charts = materialize(self._charts(wanted, FIRST_DEPTH))
-
+        shortlists = self._shortlists(wanted.rows, FIRST_DEPTH)
+        charts = materialize(self._charts(wanted.rows, shortlists, FIRST_DEPTH))
         bit, taken = F.expr("shiftleft(1L, position - 1)"), F.col("taken")
-        is_partial = self._n_items > FIRST_DEPTH
-        runs_out = F.lit(is_partial) & (F.bit_count(taken) + self.n > FIRST_DEPTH)
-        charted = self.rated.join(charts.select("item_id").distinct(), "item_id", "left_semi")
+        runs_out = (F.bit_count(taken) > FIRST_DEPTH - self.n) & (self._n_items > FIRST_DEPTH)
         masks, counts = materialize_with(
-            users.attach_to(charted)
-            .select("*", predictor)
+            wanted.attach_to(self.rated.join(shortlists, "item_id", "left_semi"))
             .join(charts, [*_CHART, "item_id"])
-            .groupBy(*_LIST)
+            .groupBy(*wanted.rows.columns)
             .agg(F.bit_or(bit).alias("taken")),
             n_waiting=F.count_if(runs_out),
         )
-        marked = wanted.join(masks, _LIST, "left").fillna({"taken": 0})
-        # Most users have rated little of their chart, and are joined to its head only.
-        heads = charts.where(F.col("position") <= 2 * self.n).withColumn("whole", F.lit(False))
-        parts = heads.unionByName(charts.withColumn("whole", F.lit(True)))
         served = (
-            marked.where(~runs_out)
-            .withColumn("whole", F.bit_count(taken) > self.n)
-            .join(parts, [*_CHART, "whole"])
+            wanted.rows.join(masks.drop("user_mean"), _LIST, "left")
+            .fillna({"taken": 0})
+            .where(~runs_out)
+            .join(charts, _CHART)
             .withColumn("rank", F.col("position") - F.bit_count(taken.bitwiseAND(bit - 1)))
             .where((F.col("rank") <= self.n) & (taken.bitwiseAND(bit) == 0))
             .select(*_COLUMNS)
         )
-        anyone_waits = counts["n_waiting"] or (is_partial and self.n > FIRST_DEPTH)
-        return served, marked.where(runs_out).drop("taken") if anyone_waits else None
+        return served, masks.where(runs_out).drop("taken") if counts["n_waiting"] else None
 
     def serve_from_deep_charts(
         self, wanted: DataFrame, depth: int
     ) -> tuple[DataFrame, DataFrame | None]:
         """Offer whole charts. These users rated most of the last ones, which bounds the work."""
-        rated = self.rated.join(wanted.select("user_id"), "user_id", "left_semi").distinct()
-        offered = wanted.join(self._charts(wanted, depth), _CHART).join(rated, PAIR, "left_anti")
+        charts = self._charts(wanted, self._shortlists(wanted, depth), depth)
+        rated = self.rated.join(wanted, "user_id", "left_semi").distinct()
+        offered = wanted.join(charts, _CHART).join(rated, PAIR, "left_anti")
         lists = top_per_group(offered, _LIST, ["position"], self.n).select(*_COLUMNS)
         if depth >= self._n_items:
             return lists, None
@@ -127,51 +117,43 @@ class _Search:
         waiting, counts = materialize_with(wanted.join(full, _LIST, "left_anti"), n=F.count("*"))
         return lists.join(full, _LIST, "left_semi"), waiting if counts["n"] else None
 
-    def _charts(self, wanted: DataFrame, depth: int) -> DataFrame:
+    def _charts(self, wanted: DataFrame, shortlists: DataFrame, depth: int) -> DataFrame:
         """The `depth` best items, by `position`, for each predictor and mean in `wanted`."""
-        means = wanted.select(*_CHART).distinct().withColumn("range", self._range_of_mean())
         scored = (
-            means.repartition(shuffle_partitions(means.sparkSession), *_CHART)
-            .join(self._shortlists(means, depth), _RANGE)
-            .select(*_CHART, "item_id", self._score("user_mean").alias("prediction"))
+            wanted.select(*_CHART, self._range_of_mean())
+            .distinct()
+            .repartition(shuffle_partitions(wanted.sparkSession), "user_mean")
+            .join(shortlists, _RANGE)
+            .select(*_CHART, "item_id", self.score.alias("prediction"))
         )
         charts = top_per_group(scored, _CHART, best_first("prediction"), depth)
         return charts.withColumnRenamed("rank", "position")
 
-    def _shortlists(self, means: DataFrame, depth: int) -> DataFrame:
+    def _shortlists(self, wanted: DataFrame, depth: int) -> DataFrame:
         """For each range of means, the items that can be among the `depth` best somewhere in it."""
-        ends = means.groupBy(*_RANGE).agg(
+        ends = wanted.groupBy(self._range_of_mean(), "predictor").agg(
             F.min("user_mean").alias("low_mean"), F.max("user_mean").alias("high_mean")
         )
         # A predictor has at most MEAN_RANGES + 2 ranges, which bounds this array and the bars.
         ranges = ends.agg(F.collect_list(F.struct(*ends.columns))).scalar()
-        lines = (
-            self.model.items.rows.withColumn("ranges", ranges)
-            .select(*self.model.items.rows.columns, F.inline("ranges"))
-            .withColumns(
-                {"low_score": self._score("low_mean"), "high_score": self._score("high_mean")}
-            )
-        )
+        items = self.model.items.rows
+        lines = items.withColumn("ranges", ranges).select(*items.columns, F.inline("ranges"))
+        for end in ("low", "high"):
+            at_end = lines.withColumnRenamed(f"{end}_mean", "user_mean")
+            lines = at_end.withColumn(f"{end}_score", self.score).drop("user_mean")
         contenders = lines.join(F.broadcast(_bars(lines, depth)), _RANGE, "left").where(
-            F.isnull("low_bar")
-            | (F.col("low_score") >= F.col("low_bar"))
-            | (F.col("high_score") >= F.col("high_bar"))
+            "low_bar IS NULL OR low_score >= low_bar OR high_score >= high_bar"
         )
         # Items on the same line tie for every mean, so only their smallest ids can be charted.
-        same_line = [*_RANGE, "low_score", "high_score"]
-        return top_per_group(contenders, same_line, ["item_id"], depth).drop("rank")
+        same_line = ["low_score", "high_score", *_RANGE]
+        firsts = top_per_group(contenders, same_line, ["item_id"], depth)
+        return materialize(firsts.select(*_RANGE, *items.columns))
 
     def _range_of_mean(self) -> Column:
-        """Each end of the scale is a range of its own, because nearly all items tie there."""
+        """Each end of the scale is a range of its own, because very many items tie there."""
         scale = self.model.scale
-        place = (F.col("user_mean") - scale.low) / (scale.high - scale.low)
-        return F.when(place <= 0, -1).otherwise(F.floor(F.least(place, F.lit(1)) * MEAN_RANGES))
-
-    def _score(self, user_mean: str) -> Column:
-        predictor = F.col("predictor")
-        return F.coalesce(
-            *(F.when(predictor == name, score(user_mean)) for name, score in self.scores.items())
-        )
+        place = F.least((F.col("user_mean") - scale.low) / (scale.high - scale.low), F.lit(1))
+        return F.when(place <= 0, -1).otherwise(F.floor(place * MEAN_RANGES)).alias("range")
 
     @property
     def _n_items(self) -> int:
@@ -179,7 +161,7 @@ class _Search:
 
 
 def _bars(lines: DataFrame, depth: int) -> DataFrame:
-    """For each range with enough items, scores at its two ends that `depth` items are clearly above.
+    """For each range with enough items, scores at its two ends that `depth` items clearly beat.
 
     Any `depth` items give valid bars. The winners of random heats give nearly the highest ones, and
     are found without sorting all items.

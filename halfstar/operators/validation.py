@@ -96,7 +96,7 @@ def backtest(
     scored = items.select("item_deviation").attach_to(scored)
     # The calendar bounds `overall`, which has one row per period.
     scored = scored.join(F.broadcast(overall), "start")
-    baseline = Predictions(F.col("global_mean"), double(None), double(None), scale).baseline()
+    baseline = Predictions(F.col("global_mean"), double(None), double(None), scale).baseline
     global_error = F.when(F.isnotnull("user_mean"), abs_error(F.col("global_mean")))
     return scored.groupBy(F.col("start").alias(f"{period}_start")).agg(
         F.count("*").alias("n_rows"),

@@ -18,7 +18,7 @@ def stream_ingest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The good rating lines, each loaded exactly once; the bad ones go to a quarantine."""
-    folder = inputs.output_store(spark, output_dir).path
+    folder = f"{inputs.output_store(spark, output_dir).path}/lines"
     arriving = stream_table(spark, data_dir, "rating_lines")
     finish(lines.start_loading(arriving, folder))
     return lines.loaded_lines(arriving, folder).typed

@@ -68,7 +68,7 @@ def start_daily_errors(
             F.count("*").alias("n_events"),
             F.count_if(is_scored).alias("n_scored"),
             F.count_if(is_scored & F.isnull("item_deviation")).alias("n_cold_item"),
-            F.avg(abs_error(model.predictions.baseline())).alias("mae"),
+            F.avg(abs_error(model.predictions.baseline)).alias("mae"),
         )
     )
     return start_upserts(errors, folder, DAILY_ERRORS, ["received_on"], interval)

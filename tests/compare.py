@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.registry import JOBS
 from halfstar.sources.tables import SCHEMAS
@@ -33,6 +34,22 @@ def run_sql(sql: str, data_dir: str, **extra_tables: pa.Table) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def assert_job_matches_sql(spark: SparkSession, name: str, data_dir: str, **options) -> DataFrame:
+    """Run a job, compare its result with that of its SQL, and return the result."""
+    result = JOBS[name](spark, data_dir, **options)
+    assert_same_table(result.toArrow(), run_sql(sql_of(name), data_dir))
+    return result
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, with doubles rounded to six decimals."""
+    rows = [
+        tuple(round(value, 6) if isinstance(value, float) else value for value in row)
+        for row in result.collect()
+    ]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order; doubles may differ by 1e-9."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
