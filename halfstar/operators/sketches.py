@@ -88,8 +88,9 @@ def frequent_items(ratings: DataFrame, share: float = 0.002) -> DataFrame:
         ratings.withColumn("group", group)
         .groupBy("group")
         .agg(F.count("*").alias("n_total"), partial.alias("sketch"))
+        # Without a key, an empty partition would emit an empty sketch, which Spark fails to merge.
+        .groupBy(F.lit(0))
         .agg(F.sum("n_total").alias("n_total"), merged.alias("sketch"))
-        .where(F.col("n_total") > 0)
         .select(F.inline(estimates), "n_total")
         .toDF("item_id", "approx_count", "n_total")
         .where(F.col("approx_count") >= 0.75 * share * F.col("n_total"))

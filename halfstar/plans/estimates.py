@@ -11,7 +11,7 @@ def approx_distinct_raters(
 ) -> DataFrame:
     """About how many people rated each item, per quarter and overall, from stored sketches."""
     quarterly = sketches.quarterly_rater_sketches(inputs.history(spark, data_dir))
-    stored = inputs.output_store(spark, output_dir).publish("rater_sketches", quarterly)
+    stored = inputs.output_store(spark, output_dir).publish("sketches", quarterly)
     return sketches.raters_by_time_span(stored)
 
 
