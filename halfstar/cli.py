@@ -85,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--train", required=True, help="tab-separated ratings to fit on")
     option("--test", required=True, help="tab-separated ratings to measure on")
     option("--runs", help="Parquet table of run times to add to the report")
+    option("--timed-runs", type=int, help="without --runs, time each predictor this often")
     option("--json", dest="report_path", help="where to write the report")
     option("--expected-train-lines", type=int)
     option("--expected-test-lines", type=int)

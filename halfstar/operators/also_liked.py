@@ -57,7 +57,7 @@ def recommend_from_likes(
         cosine.alias("similarity"),
     )
     nearest = top_per_group(similar, ["liked_id"], best_first("similarity"), n_neighbors)
-    neighbors = Lookup(materialize(nearest.drop("rank")), ["liked_id"], fans.hot)
+    neighbors = fans.renamed(item_id="liked_id").with_rows(materialize(nearest.drop("rank")))
 
     offers = neighbors.attach_to(liked.withColumnRenamed("item_id", "liked_id"))
     # A rated item joins the offers as a row without a similarity, which rules it out.

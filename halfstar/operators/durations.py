@@ -1,9 +1,27 @@
-"""Summaries of the recorded run times of predictors."""
+"""Recording and summarizing the run times of predictors."""
+
+import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import is_finite
+from halfstar.operators.evaluation import checksum
+from halfstar.operators.predictors import BUILT_IN, Predictor
+
+
+def time_predictors(
+    train: DataFrame, pairs: DataFrame, repeats: int, predictors: Mapping[str, Predictor] = BUILT_IN
+) -> DataFrame:
+    """Fit each predictor and score all `pairs` with it, `repeats` times; one row per run."""
+    runs = []
+    for name, predictor in predictors.items():
+        for _ in range(repeats):
+            start = time.perf_counter_ns()
+            checksum(predictor(train, pairs)).first()
+            runs.append((name, (time.perf_counter_ns() - start) / 1000))
+    return train.sparkSession.createDataFrame(runs, "predictor string, duration_us double")
 
 
 def duration_summary(runs: DataFrame) -> DataFrame:

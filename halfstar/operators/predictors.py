@@ -55,6 +55,15 @@ def predict_popularity(
     return model.score(pairs.select(*PAIR), model.predictions.penalized(penalty))
 
 
+BUILT_IN: dict[str, Predictor] = {
+    "global": predict_global,
+    "user": predict_user_mean,
+    "item": predict_item_mean,
+    "baseline": predict_baseline,
+    "popularity": predict_popularity,
+}
+
+
 def predict_additive(
     train: DataFrame, pairs: DataFrame, scale: RatingScale = FIVE_STARS
 ) -> DataFrame:

@@ -89,7 +89,7 @@ def frequent_items(ratings: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("group")
         .agg(F.count("*").alias("n_total"), partial.alias("sketch"))
         # Without a key, an empty partition would emit an empty sketch, which Spark fails to merge.
-        .groupBy(F.lit(0))
+        .groupBy(F.lit("all"))
         .agg(F.sum("n_total").alias("n_total"), merged.alias("sketch"))
         .select(F.inline(estimates), "n_total")
         .toDF("item_id", "approx_count", "n_total")

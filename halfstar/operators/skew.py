@@ -17,8 +17,9 @@ from halfstar.sources.store import Draft, Version
 
 # A key with fewer rows than this cannot hold a task up for long.
 MIN_HOT_ROWS = 100_000
-# How many narrow rows one task should have to produce or hold.
-ROWS_PER_TASK = 4_000_000
+# How many narrow rows are worth starting a task for, and how many it should hold at most.
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 4_000_000
 SALT = "_salt"
 
 
@@ -28,8 +29,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, n_rows: float) -> int:
-    """A number of partitions that is enough for `n_rows`, and at least the session's own."""
-    return max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
+    """The session's number of partitions, unless `n_rows` is too few or too many for it."""
+    worthwhile = min(shuffle_partitions(spark), math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def hot_limit(spark: SparkSession, n_rows: int) -> float:
@@ -109,13 +111,17 @@ class Lookup:
         draft.replace(name, self.rows)
         draft.facts[name] = {"keys": list(self.keys), "hot": list(self.hot), "totals": self.totals}
 
+    def with_rows(self, rows: DataFrame) -> "Lookup":
+        """Another table by the same keys, so that the same keys are hot."""
+        return replace(self, rows=rows)
+
     def select(self, *columns: Column | str) -> "Lookup":
         """The same lookup with its keys and `columns` only."""
-        return replace(self, rows=self.rows.select(*self.keys, *columns))
+        return self.with_rows(self.rows.select(*self.keys, *columns))
 
     def where(self, condition: Column) -> "Lookup":
         """The same lookup with the rows that meet `condition` only."""
-        return replace(self, rows=self.rows.where(condition))
+        return self.with_rows(self.rows.where(condition))
 
     def renamed(self, **names: str) -> "Lookup":
         """The same lookup with columns renamed, given as `old="new"`."""
@@ -126,13 +132,16 @@ class Lookup:
         """Whether the given values are one of the hot keys."""
         return F.xxhash64(*key).isin(*self.hot)
 
-    def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `facts` to this table by an inner, left, semi or anti join on the keys."""
+    def attach_to(
+        self, facts: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join `facts` to this table on its keys: an inner, left, semi or anti join."""
+        keys = [*self.keys, *also_on]
         if not self.hot:
-            return facts.join(self.rows, list(self.keys), how)
+            return facts.join(self.rows, keys, how)
         scattered = scatter_hot(facts, self.keys, self.hot)
         repeated = repeat_hot(self.rows, self.keys, self.hot)
-        return scattered.join(repeated, [*self.keys, SALT], how).drop(SALT)
+        return scattered.join(repeated, [*keys, SALT], how).drop(SALT)
 
 
 def count_by(rows: DataFrame, key: str, name: str, **totals: Column) -> Lookup:

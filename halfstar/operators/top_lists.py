@@ -58,7 +58,7 @@ def top_unrated(
     predictor = F.explode(F.lit(list(scores))).alias("predictor")
     wanted = (users or model.users).select("user_mean", predictor)
 
-    lists, waiting, depth = [], wanted.rows, max(n, FIRST_DEPTH)
+    lists, waiting, depth = [], wanted, max(n, FIRST_DEPTH)
     if n < FIRST_DEPTH:
         served, waiting = search.serve_from_first_charts(wanted)
         lists.append(served)
@@ -78,15 +78,17 @@ class _Search:
     score: Column
     n: int
 
-    def serve_from_first_charts(self, wanted: Lookup) -> tuple[DataFrame, DataFrame | None]:
+    def serve_from_first_charts(self, wanted: Lookup) -> tuple[DataFrame, Lookup | None]:
         """Mark rated positions in a bit mask, from which a rank follows without sorting."""
         shortlists = self._shortlists(wanted.rows, FIRST_DEPTH)
         charts = materialize(self._charts(wanted.rows, shortlists, FIRST_DEPTH))
         bit, taken = F.expr("shiftleft(1L, position - 1)"), F.col("taken")
         runs_out = (F.bit_count(taken) > FIRST_DEPTH - self.n) & (self._n_items > FIRST_DEPTH)
+        by_item = self.model.items.with_rows
+        shortlisted = by_item(shortlists).attach_to(self.rated, "left_semi")
         masks, counts = materialize_with(
-            wanted.attach_to(self.rated.join(shortlists, "item_id", "left_semi"))
-            .join(charts, [*_CHART, "item_id"])
+            by_item(charts)
+            .attach_to(wanted.attach_to(shortlisted), also_on=_CHART)
             .groupBy(*wanted.rows.columns)
             .agg(F.bit_or(bit).alias("taken")),
             n_waiting=F.count_if(runs_out),
@@ -100,22 +102,21 @@ class _Search:
             .where((F.col("rank") <= self.n) & (taken.bitwiseAND(bit) == 0))
             .select(*_COLUMNS)
         )
-        return served, masks.where(runs_out).drop("taken") if counts["n_waiting"] else None
+        waiting = wanted.with_rows(masks.where(runs_out).drop("taken"))
+        return served, waiting if counts["n_waiting"] else None
 
-    def serve_from_deep_charts(
-        self, wanted: DataFrame, depth: int
-    ) -> tuple[DataFrame, DataFrame | None]:
+    def serve_from_deep_charts(self, wanted: Lookup, depth: int) -> tuple[DataFrame, Lookup | None]:
         """Offer whole charts. These users rated most of the last ones, which bounds the work."""
-        charts = self._charts(wanted, self._shortlists(wanted, depth), depth)
-        rated = self.rated.join(wanted, "user_id", "left_semi").distinct()
-        offered = wanted.join(charts, _CHART).join(rated, PAIR, "left_anti")
+        charts = self._charts(wanted.rows, self._shortlists(wanted.rows, depth), depth)
+        rated = wanted.attach_to(self.rated, "left_semi").distinct()
+        offered = wanted.rows.join(charts, _CHART).join(rated, PAIR, "left_anti")
         lists = top_per_group(offered, _LIST, ["position"], self.n).select(*_COLUMNS)
         if depth >= self._n_items:
             return lists, None
         lists = materialize(lists)
         full = lists.where(F.col("rank") == self.n).select(*_LIST)
-        waiting, counts = materialize_with(wanted.join(full, _LIST, "left_anti"), n=F.count("*"))
-        return lists.join(full, _LIST, "left_semi"), waiting if counts["n"] else None
+        rest, counts = materialize_with(wanted.rows.join(full, _LIST, "left_anti"), n=F.count("*"))
+        return lists.join(full, _LIST, "left_semi"), wanted.with_rows(rest) if counts["n"] else None
 
     def _charts(self, wanted: DataFrame, shortlists: DataFrame, depth: int) -> DataFrame:
         """The `depth` best items, by `position`, for each predictor and mean in `wanted`."""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.scale import FIVE_STARS, RatingScale
 from halfstar.operators.baseline import BaselineModel
 from halfstar.operators.catalog import with_titles
-from halfstar.operators.durations import duration_summary
+from halfstar.operators.cleaning import rating_pairs
+from halfstar.operators.durations import duration_summary, time_predictors
 from halfstar.operators.evaluation import compare_predictors
 from halfstar.operators.personal import append_ratings, personal_lists, sheet_profile
 from halfstar.operators.statistics import mean_spread
@@ -56,13 +57,18 @@ def report_predictions(
     report_path: str | None = None,
     *,
     runs: DataFrame | None = None,
+    timed_runs: int = 0,
     strict: bool = False,
     expected_train_lines: int | None = None,
     expected_test_lines: int | None = None,
     scale: RatingScale = FIVE_STARS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Report the mean absolute error of the five predictors, and their run times from `runs`."""
+    """Report the mean absolute error of the five predictors.
+
+    The JSON report also gets their run times: those recorded in `runs`, or else those of
+    `timed_runs` new runs of each.
+    """
     inputs = {"train": (train, expected_train_lines), "test": (test, expected_test_lines)}
     with output_store(spark, output_dir).publishing() as draft:
         fitted, held_out = (
@@ -75,6 +81,8 @@ def report_predictions(
     errors = draft.read("errors")
     if report_path:
         document = json_reports.errors_document(errors.collect())
+        if runs is None and timed_runs:
+            runs = time_predictors(fitted, rating_pairs(held_out), timed_runs)
         if runs is not None:
             reported = runs.where(F.col("predictor").isin(*json_reports.METHODS))
             document |= json_reports.durations_document(duration_summary(reported).collect())

@@ -14,6 +14,11 @@ class Files:
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def matching_names(self, pattern: str) -> list[str]:
+        """The base names of the paths that match a glob pattern."""
+        system, location = self._locate(pattern)
+        return [match.getPath().getName() for match in system.globStatus(location) or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those that match a glob pattern, if any does."""
         system, location = self._locate(pattern)

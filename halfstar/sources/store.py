@@ -166,6 +166,16 @@ class TableStore:
             draft.replace(name, rows)
         return draft.read(name)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and stopped runs, for a retention job to delete.
+
+        That is safe once no run is writing and no reader still uses an earlier version.
+        """
+        names = self._files.matching_names(f"{self.path}/data/*")
+        manifest = json.dumps(self._last_manifest())
+        folders = (f"data/{name}" for name in names)
+        return [f"{self.path}/{folder}" for folder in folders if json.dumps(folder) not in manifest]
+
     def _last_manifest(self) -> dict[str, Any] | None:
         path = self._files.last_match(f"{self.path}/manifests/*.json")
         return json.loads(self._files.read_text(path)) if path else None

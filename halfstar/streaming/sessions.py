@@ -46,9 +46,11 @@ def start_sessions(
             .agg(F.min("since").alias("since"), F.sum("n").alias("n")),
             ["user_id"],
             "n",
-            first_day=F.to_date(F.min("since")),
+            first_day=F.unix_date(F.to_date(F.min("since"))),
         )
-        recent = draft.read("events").where(F.col("received_at") >= cutoffs.totals["first_day"])
+        # A literal bound lets the scan skip the files of earlier days.
+        first_day = F.date_from_unix_date(F.lit(cutoffs.totals["first_day"]))
+        recent = draft.read("events").where(F.col("received_at") >= first_day)
         affected = cutoffs.attach_to(recent).where(F.col("received_at") >= F.col("since"))
         rebuilt = sessions(materialize(affected.select(*batch.columns).distinct()), gap_minutes)
         # A row that holds only its key hides a session that has been merged into another.

@@ -5,9 +5,7 @@ redraws the charts of its own days from the events of the days around them. Olde
 by their dates, which keeps the cost of a batch from growing with the age of the feed.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,15 +23,16 @@ def start_charts(
     events: DataFrame, folder: str, days: int = 7, n: int = 10, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the top `n` items for every `days` dates of arrival in a row that hold an event."""
-    reach = timedelta(days=days - 1)
+    reach = days - 1
 
     def redraw(batch: DataFrame, draft: Draft) -> None:
-        first, last = draft.append("events", batch).agg(F.min("day"), F.max("day")).first()
+        day_number = F.unix_date("day")
+        first, last = draft.append("events", batch).agg(F.min(day_number), F.max(day_number)).first()
         if first is None:
             return
-        nearby = draft.read("events").where(F.col("day").between(first - reach, last + reach))
+        nearby = draft.read("events").where(_between("day", first - reach, last + reach))
         charts = trending_charts(nearby.distinct(), days, n)
-        changed = charts.where(F.col("last_day").between(first, last + reach))
+        changed = charts.where(_between("last_day", first, last + reach))
         draft.upsert(CHARTS, changed, ["last_day"])
 
     ratings = rate_events(events).select("event_id", *RATING, F.to_date("received_at").alias("day"))
@@ -58,3 +57,7 @@ def trending_charts(ratings: DataFrame, days: int, n: int) -> DataFrame:
     )
     charts = top_per_group(windows, ["last_day"], [F.desc("n_users"), "item_id"], n)
     return charts.select("last_day", "rank", "item_id", "n_users", "mean_rating")
+
+
+def _between(date: str, *day_numbers: int) -> Column:
+    return F.col(date).between(*(F.date_from_unix_date(F.lit(number)) for number in day_numbers))

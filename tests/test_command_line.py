@@ -77,6 +77,13 @@ def test_prediction_report(files):
     }
 
 
+def test_prediction_report_with_fresh_run_times(files):
+    inputs = ["--train", files / "train", "--test", files / "test"]
+    assert run("predict", *inputs, "--timed-runs", 1, "--json", files / "report.json") == 0
+    *durations, ratio = report(files)["Q3.1.5"].values()
+    assert all(0 < run["min"] == run["max"] for run in durations) and ratio > 0
+
+
 def test_recommendation_report(files, caplog):
     inputs = ["--data", files / "train", "--personal", files / "sheet", "--expected-sheet-lines", 5]
     assert run("recommend", *inputs, "--user-id", 77, "-n", 3, "--json", files / "report.json") == 0

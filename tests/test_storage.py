@@ -36,6 +36,7 @@ def test_a_stopped_run_leaves_all_tables_as_they_were(spark, store):
     earlier = store.read("numbers")
     assert store.publish("numbers", spark.range(7)).count() == 7
     assert earlier.count() == 2
+    assert sorted(pq.read_table(folder).num_rows for folder in store.unused_folders()) == [2, 5]
 
 
 def test_of_two_simultaneous_writers_the_later_one_fails(spark, store):
