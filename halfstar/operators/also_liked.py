@@ -5,7 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import best_first, rounded
+from halfstar.functions.numeric import best_first
+from halfstar.operators import kernels
+from halfstar.operators.baskets import Blocks
 from halfstar.operators.cleaning import PAIR, likes
 from halfstar.operators.cooccurrence import both_ways, common_users
 from halfstar.operators.ranking import top_per_group
@@ -14,6 +16,8 @@ from halfstar.sources.scratch import materialize
 
 MIN_CONFIDENCE = Fraction(1, 10)
 
+_OFFER = ["item_id", "similarity"]
+
 
 def also_liked_rules(
     ratings: DataFrame, min_both: int = 5, min_confidence: Fraction = MIN_CONFIDENCE
@@ -57,29 +61,41 @@ def recommend_from_likes(
         cosine.alias("similarity"),
     )
     nearest = top_per_group(similar, ["liked_id"], best_first("similarity"), n_neighbors)
-    neighbors = fans.renamed(item_id="liked_id").with_rows(materialize(nearest.drop("rank")))
-
+    lists = nearest.groupBy("liked_id").agg(F.collect_list(F.struct(*_OFFER)).alias("offers"))
+    lists = materialize(lists.select("liked_id", "offers.item_id", "offers.similarity"))
+    neighbors = fans.renamed(item_id="liked_id").with_rows(lists)
     offers = neighbors.attach_to(liked.withColumnRenamed("item_id", "liked_id"))
-    # A rated item joins the offers as a row without a similarity, which rules it out.
-    rated = ratings.select(*PAIR).distinct()
-    closeness = rounded(F.col("similarity"))
-    candidates = (
-        offers.unionByName(rated, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(
-            F.sum("similarity").alias("score"),
-            F.max(closeness).alias("closeness"),
-            F.bool_or(F.isnull("similarity")).alias("is_rated"),
-        )
-        .where(~F.col("is_rated"))
+    candidates = _best_offers(offers, ratings.select(*PAIR), n, n_neighbors)
+    return top_per_group(candidates, ["user_id"], best_first("score"), n).select(
+        "user_id", "rank", "item_id", "score", F.col("liked_id").alias("because_item_id")
     )
-    lists = materialize(top_per_group(candidates, ["user_id"], best_first("score"), n))
-    reasons = neighbors.rows.select("item_id", "liked_id", closeness.alias("closeness"))
-    return (
-        lists.join(reasons, ["item_id", "closeness"])
-        .join(liked.toDF("user_id", "liked_id"), ["user_id", "liked_id"])
-        .groupBy("user_id", "rank", "item_id", "score")
-        .agg(F.min("liked_id").alias("because_item_id"))
+
+
+def _best_offers(offers: DataFrame, rated: DataFrame, n: int, n_neighbors: int) -> DataFrame:
+    """Add up the neighbor lists in `offers` by block, keeping a user's `n` best from each block.
+
+    A user's offers all go to one block unless they are too many. Then they spread by candidate.
+    """
+    users = count_by(rated, "user_id", "n_ratings")
+    blocks = Blocks(rated.sparkSession, users.totals["total_weight"] * n_neighbors)
+    sides = [rows.select("*", blocks.of("user_id")) for rows in (offers, rated)]
+    if users.totals["max_weight"] * n_neighbors > blocks.max_per_key:
+        busy = users.where(F.col("n_ratings") * n_neighbors > blocks.max_per_key)
+        singles = (
+            busy.attach_to(offers, "left_semi")
+            .select("user_id", "liked_id", F.inline(F.arrays_zip(*_OFFER)))
+            .select("*", blocks.of(*PAIR))
+            .withColumns({name: F.array(name) for name in _OFFER})
+        )
+        theirs = busy.attach_to(rated, "left_semi").distinct().select("*", blocks.of(*PAIR))
+        sides = [
+            busy.attach_to(by_user, "left_anti").unionByName(by_candidate)
+            for by_user, by_candidate in zip(sides, (singles, theirs))
+        ]
+    offered, excluded = map(blocks.group, sides)
+    return offered.cogroup(excluded).applyInArrow(
+        lambda left, right: kernels.best_offers(left, right, n),
+        "user_id bigint, item_id bigint, liked_id bigint, score double",
     )
 
 

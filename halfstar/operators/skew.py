@@ -128,10 +128,6 @@ class Lookup:
         keys = [names.get(key, key) for key in self.keys]
         return replace(self, rows=self.rows.withColumnsRenamed(names), keys=keys)
 
-    def is_hot(self, *key: Column | str) -> Column:
-        """Whether the given values are one of the hot keys."""
-        return F.xxhash64(*key).isin(*self.hot)
-
     def attach_to(
         self, facts: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:

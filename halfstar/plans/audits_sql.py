@@ -7,7 +7,8 @@ def _check(name: str, observed: str, expected: str) -> str:
     """A check that compares the numbers of rows of two table expressions."""
     return f"""
     SELECT '{name}' AS check_name, *, observed = expected AS passed
-    FROM (SELECT count(*) AS observed FROM {observed}), (SELECT count(*) AS expected FROM {expected})
+    FROM (SELECT count(*) AS observed FROM {observed}),
+         (SELECT count(*) AS expected FROM {expected})
     """
 
 

@@ -150,7 +150,8 @@ spread AS (
 # Each pair's mean deviation x, and the cosine of every two items with three users in common.
 PAIR_VALUES = f"""
 links AS (
-    SELECT user_id, item_id, avg({DEVIATION}) AS x FROM train JOIN users USING (user_id) GROUP BY ALL
+    SELECT user_id, item_id, avg({DEVIATION}) AS x
+    FROM train JOIN users USING (user_id) GROUP BY ALL
 )"""
 ITEM_COSINES = f"""{PAIR_VALUES},
 vectors AS (SELECT item_id, sqrt(sum(x * x)) AS norm, avg(x) AS mean_x FROM links GROUP BY ALL),

@@ -86,7 +86,8 @@ FROM expected JOIN users USING (user_id)"""
 PREDICT_USER_NEIGHBORS = f"""
 WITH {TRAIN}, {_ASKED}, {MODEL}, {PAIR_VALUES},
 units AS (
-    SELECT *, sqrt(sum(x * x) OVER (PARTITION BY user_id)) AS length FROM links QUALIFY length > 1e-9
+    SELECT *, sqrt(sum(x * x) OVER (PARTITION BY user_id)) AS length
+    FROM links QUALIFY length > 1e-9
 ),
 bridges AS (
     SELECT a.item_id AS via, sign(a.x) AS side, b.item_id AS goal,

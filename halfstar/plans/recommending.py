@@ -93,7 +93,7 @@ def also_liked_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_from_liked_items(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Every user's unrated items closest to those they liked, each with the like that explains it."""
+    """Every user's unrated items closest to those they liked, each with the like behind it."""
     return also_liked.recommend_from_likes(inputs.history(spark, data_dir), n)
 
 

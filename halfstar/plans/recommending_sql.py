@@ -52,7 +52,8 @@ SELECT user_id, rank, item_id, prediction FROM lists"""
 
 TITLED_RECOMMENDATIONS = f"""
 WITH {_FOR_OWNER}, {ranked_lists("baseline", served=OWNER)}
-SELECT user_id, rank, item_id, title, prediction FROM lists LEFT JOIN sheet_titles USING (item_id)"""
+SELECT user_id, rank, item_id, title, prediction
+FROM lists LEFT JOIN sheet_titles USING (item_id)"""
 
 RECOMMEND_ALL_USERS = f"""
 WITH {TRAIN}, {MODEL}, {RATED}, {ranked_lists("baseline")}

@@ -69,8 +69,8 @@ def parse_rating_lines(lines: DataFrame, scale: RatingScale = FIVE_STARS) -> Dat
         .otherwise("bad_rating")
     )
     numbered = lines.withColumn("numbers", F.when(well_formed, fields))
-    judged = _computed_once(_computed_once(numbered, **values), status=status)
-    return judged.select(*lines.columns, "status", *(_if_ok(name) for name in values))
+    parsed = _computed_once(_computed_once(numbered, **values), status=status)
+    return parsed.select(*lines.columns, "status", *(_if_ok(name) for name in values))
 
 
 def parse_sheet_lines(lines: DataFrame, scale: RatingScale = FIVE_STARS) -> DataFrame:
@@ -95,8 +95,8 @@ def parse_sheet_lines(lines: DataFrame, scale: RatingScale = FIVE_STARS) -> Data
         .when(F.coalesce(trimmed(rating_field), F.lit("")) == "", OK)
         .otherwise(_rating_status(scale))
     )
-    judged = _computed_once(_computed_once(lines, **values), status=status)
-    return judged.select(*lines.columns, "status", "item_id", "title", _if_ok("rating"))
+    parsed = _computed_once(_computed_once(lines, **values), status=status)
+    return parsed.select(*lines.columns, "status", "item_id", "title", _if_ok("rating"))
 
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

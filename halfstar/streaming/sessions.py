@@ -67,7 +67,7 @@ def stored_sessions(version: Version) -> DataFrame:
 
 
 def sessions(ratings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """The runs of a user's ratings in which none is `received_at` over `gap_minutes` after the last.
+    """The runs of a user's ratings without a pause of over `gap_minutes` in `received_at`.
 
     Ratings within one slot of `gap_minutes` always share a session. Sessions are therefore found
     among a user's slots, of which the clock allows only so many, and not among their ratings.

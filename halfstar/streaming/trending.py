@@ -26,8 +26,8 @@ def start_charts(
     reach = days - 1
 
     def redraw(batch: DataFrame, draft: Draft) -> None:
-        day_number = F.unix_date("day")
-        first, last = draft.append("events", batch).agg(F.min(day_number), F.max(day_number)).first()
+        arrived = draft.append("events", batch)
+        first, last = arrived.agg(F.unix_date(F.min("day")), F.unix_date(F.max("day"))).first()
         if first is None:
             return
         nearby = draft.read("events").where(_between("day", first - reach, last + reach))

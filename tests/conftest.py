@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from halfstar.operators import cooccurrence, pairs, skew
+from halfstar.operators import baskets, pairs, skew
 from halfstar.session import build_session
 from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Thousands of tiny queries gain nothing from the JVM's optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries gain nothing from the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             # No result may depend on the session's zone, so the tests run in an awkward one.
@@ -78,4 +80,6 @@ def as_if_large(monkeypatch):
     """Lowers the size thresholds, so that a few rows take the paths meant for hot keys."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     monkeypatch.setattr(pairs, "CHUNK", 8)
-    monkeypatch.setattr(cooccurrence, "LARGE_BASKET", 25)
+    monkeypatch.setattr(baskets, "CHUNK", 8)
+    monkeypatch.setattr(baskets, "BLOCK_ENTRIES", 120)
+    monkeypatch.setattr(baskets, "LARGE_BASKET", 25)

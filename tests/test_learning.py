@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out ratings or against brute force."""
+"""Learned models, measured on held-out ratings or against brute force."""
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,8 @@ def test_factors_beat_the_means_and_the_baseline(spark, medium_dir):
     assert not rows.is_cold.any() and rows.prediction.between(1, 5).all()
     assert mae(rows, "prediction") < min(mae(rows, column) for column in ("u", "m", "baseline"))
     overall = run_sql(f"WITH {TRAIN} SELECT avg(rating) FROM train", medium_dir)[0][0].as_py()
-    assert rows_of(result.where("is_cold").select("prediction").distinct()) == [(round(overall, 6),)]
+    cold = result.where("is_cold").select("prediction").distinct()
+    assert rows_of(cold) == [(round(overall, 6),)]
 
 
 def test_factors_of_items_that_are_split_over_slots_still_predict_well(
@@ -101,7 +102,8 @@ def test_like_probabilities_beat_the_overall_share(spark, medium_dir):
     assert result.toPandas().probability.between(0, 1).all()
     rows = beside_truth(result, medium_dir)
     liked = rows.rating >= 4
-    assert ((rows.probability - liked) ** 2).mean() <= 0.85 * ((rows.like_share - liked) ** 2).mean()
+    learned, plain = (((rows[name] - liked) ** 2).mean() for name in ("probability", "like_share"))
+    assert learned <= 0.85 * plain
 
 
 def test_blend_against_solving_each_half_directly(spark, awkward_dir):

@@ -24,7 +24,7 @@ def no_broadcasts(settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
-def test_exact_copies_of_a_hot_key_spread_over_the_join(spark, as_if_large, no_broadcasts, settings):
+def test_copies_of_a_hot_key_spread_over_the_join(spark, as_if_large, no_broadcasts, settings):
     settings("spark.sql.shuffle.partitions", "32")
     facts = spark.range(9000, numPartitions=32).selectExpr("if(id % 3 = 0, 7, id % 500) AS user_id")
     counts = count_by(facts, "user_id", "n")

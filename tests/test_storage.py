@@ -126,7 +126,8 @@ def test_merging_events_twice_and_out_of_order(spark, awkward_dir, store):
 def test_newcomers_get_a_json_record_and_thin_sheets_are_listed(spark, tmp_path, store):
     sheets = [(944, 10, 4), (944, 30, 2), (944, 30, 2), (945, 10, None)]
     sheets += [(946, item, 3) for item in range(100, 120)]
-    data_dir = write_tables(tmp_path, ratings=TRAIN, newcomer_ratings=sheets, movies=[(40, "Delta")])
+    movies = [(40, "Delta")]
+    data_dir = write_tables(tmp_path, ratings=TRAIN, newcomer_ratings=sheets, movies=movies)
     recommending.recommend_newcomers(spark, data_dir, store.path, n=2)
     version = store.latest()
     assert rows_of(version.read("thin_sheets")) == [(944, 2), (945, 0)]

@@ -28,7 +28,7 @@ def shuffled_halves(rows):
 
 
 def stop_after_publishing_a_batch(patch):
-    """Stop at the worst moment: the output is visible, but Spark has not noted the batch as done."""
+    """Stop at the worst moment: the output is visible, but the batch is not noted as done."""
     remove_folder = Files.remove_folder
 
     def remove_and_stop(files, path):
@@ -67,7 +67,8 @@ def test_every_line_is_loaded_or_quarantined_once(spark, tmp_path):
     for part in (*shuffled_halves(all_lines), []):
         data_dir = samples.write_tables(tmp_path, rating_lines=part)
         assert_job_matches_sql(spark, "stream_ingest_ratings", data_dir, output_dir=output_dir)
-    loaded = lines.loaded_lines(stream_table(spark, data_dir, "rating_lines"), f"{output_dir}/lines")
+    stream = stream_table(spark, data_dir, "rating_lines")
+    loaded = lines.loaded_lines(stream, f"{output_dir}/lines")
     good = {line_id for (line_id,) in loaded.typed.select("line_id").collect()}
     bad = [(line_id, line) for line_id, _, line in all_lines if line_id not in good]
     assert rows_of(loaded.quarantine.select("line_id", "line")) == bad
