@@ -51,4 +51,5 @@ def comparable_title(title: Column) -> Column:
     def composed(titles: pd.Series) -> pd.Series:
         return titles.str.normalize("NFC")
 
-    return F.regexp_replace(F.trim(F.lower(composed(title))), " {2,}", " ")
+    beyond_ascii = F.when(F.octet_length(title) > F.length(title), title)
+    return F.regexp_replace(F.trim(F.lower(F.coalesce(composed(beyond_ascii), title))), " +", " ")

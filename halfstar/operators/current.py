@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import FIVE_STARS, RatingScale
 from halfstar.operators.cleaning import PAIR, has_ids
+from halfstar.sources.scratch import materialize
 from halfstar.sources.store import TableStore
 
 DECISIONS = "decisions"
@@ -39,8 +40,14 @@ def event_decisions(events: DataFrame, scale: RatingScale = FIVE_STARS) -> DataF
 
 
 def overruling(decisions: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `decisions` that beat the `stored` one of their pair, with that one as `previous`."""
-    previous = stored.select(*PAIR, F.struct(*_PRECEDENCE).alias("previous"))
+    """The `decisions` that beat the `stored` one of their pair, with that one as `previous`.
+
+    The stored rows are narrowed by a semi join first. Unlike the outer join, that can broadcast a
+    small batch of decisions, and the table is then scanned but not shuffled.
+    """
+    decisions = materialize(decisions)
+    touched = stored.join(decisions, PAIR, "left_semi")
+    previous = touched.select(*PAIR, F.struct(*_PRECEDENCE).alias("previous"))
     return decisions.join(previous, PAIR, "left").where(
         F.isnull("previous") | (F.struct(*_PRECEDENCE) > F.col("previous"))
     )

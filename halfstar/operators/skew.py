@@ -29,8 +29,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, n_rows: float) -> int:
-    """The session's number of partitions, unless `n_rows` is too few or too many for it."""
-    worthwhile = min(shuffle_partitions(spark), math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    """One partition per core, unless `n_rows` is too few or too many for that."""
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
     return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 

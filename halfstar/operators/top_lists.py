@@ -20,7 +20,7 @@ from halfstar.functions.numeric import NOISE, best_first
 from halfstar.operators.baseline import BaselineModel
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.ranking import top_per_group
-from halfstar.operators.skew import Lookup, shuffle_partitions
+from halfstar.operators.skew import Lookup, partitions_for
 from halfstar.sources.scratch import materialize, materialize_with
 
 # The positions of a first chart have to fit in a 64-bit mask.
@@ -120,10 +120,11 @@ class _Search:
 
     def _charts(self, wanted: DataFrame, shortlists: DataFrame, depth: int) -> DataFrame:
         """The `depth` best items, by `position`, for each predictor and mean in `wanted`."""
+        partitions = partitions_for(wanted.sparkSession, self.model.users.totals["n_keys"] * self.n)
         scored = (
             wanted.select(*_CHART, self._range_of_mean())
             .distinct()
-            .repartition(shuffle_partitions(wanted.sparkSession), "user_mean")
+            .repartition(partitions, "user_mean")
             .join(shortlists, _RANGE)
             .select(*_CHART, "item_id", self.score.alias("prediction"))
         )

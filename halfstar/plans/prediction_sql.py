@@ -68,12 +68,10 @@ FROM features"""
 
 PREDICT_ITEM_NEIGHBORS = f"""
 WITH {TRAIN}, {_ASKED}, {MODEL}, {ITEM_COSINES},
-evidence AS (
-    SELECT asked.*, similarity, x
-    FROM asked JOIN cosines USING (item_id)
-    JOIN links ON links.user_id = asked.user_id AND links.item_id = neighbor_id
-    WHERE similarity > 1e-9
+own AS MATERIALIZED (
+    SELECT asked.*, links.item_id AS neighbor_id, x FROM asked JOIN links USING (user_id)
 ),
+evidence AS (FROM own JOIN cosines USING (item_id, neighbor_id) WHERE similarity > 1e-9),
 expected AS (
     SELECT user_id, item_id, count(similarity) AS n_neighbors,
            (any_value(mean_x) + coalesce(sum(similarity * x), 0))

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from halfstar.operators import baskets, pairs, skew
 from halfstar.session import build_session
 from tests import samples
 
@@ -19,7 +18,7 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
@@ -77,9 +76,4 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Lowers the size thresholds, so that a few rows take the paths meant for hot keys."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    monkeypatch.setattr(pairs, "CHUNK", 8)
-    monkeypatch.setattr(baskets, "CHUNK", 8)
-    monkeypatch.setattr(baskets, "BLOCK_ENTRIES", 120)
-    monkeypatch.setattr(baskets, "LARGE_BASKET", 25)
+    samples.lower_thresholds(monkeypatch)
