@@ -26,6 +26,8 @@ from halfstar.sources.scratch import materialize, materialize_with
 # The positions of a first chart have to fit in a 64-bit mask.
 FIRST_DEPTH = 32
 DEPTH_GROWTH = 16
+# Charts deepen faster while the few users who wait for them get no more offers than this in all.
+CHEAP_OFFERS = 1_000_000
 MEAN_RANGES = 8
 
 _LIST = ["user_id", "predictor"]
@@ -58,27 +60,29 @@ def top_unrated(
     predictor = F.explode(F.lit(list(scores))).alias("predictor")
     wanted = (users or model.users).select("user_mean", predictor)
 
-    lists, waiting, depth = [], wanted, max(n, FIRST_DEPTH)
-    if n < FIRST_DEPTH:
-        served, waiting = search.serve_from_first_charts(wanted)
-        lists.append(served)
-    while waiting is not None:
-        depth *= DEPTH_GROWTH
-        served, waiting = search.serve_from_deep_charts(waiting, depth)
+    depth = max(FIRST_DEPTH, 2 * n)
+    if depth == FIRST_DEPTH:
+        served, waiting, n_waiting = search.serve_from_first_charts(wanted)
+    else:
+        served, waiting, n_waiting = search.serve_from_deep_charts(wanted, depth)
+    lists = [served]
+    while n_waiting:
+        depth = max(depth * DEPTH_GROWTH, CHEAP_OFFERS // n_waiting)
+        served, waiting, n_waiting = search.serve_from_deep_charts(waiting, depth)
         lists.append(served)
     return reduce(DataFrame.unionByName, lists)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Each `serve_` step returns the lists it completes and the users still waiting, if any."""
+    """Each `serve_` step returns the lists it completes, who still waits, and how many do."""
 
     model: BaselineModel
     rated: DataFrame
     score: Column
     n: int
 
-    def serve_from_first_charts(self, wanted: Lookup) -> tuple[DataFrame, Lookup | None]:
+    def serve_from_first_charts(self, wanted: Lookup) -> tuple[DataFrame, Lookup, int]:
         """Mark rated positions in a bit mask, from which a rank follows without sorting."""
         shortlists = self._shortlists(wanted.rows, FIRST_DEPTH)
         charts = materialize(self._charts(wanted.rows, shortlists, FIRST_DEPTH))
@@ -102,37 +106,54 @@ class _Search:
             .where((F.col("rank") <= self.n) & (taken.bitwiseAND(bit) == 0))
             .select(*_COLUMNS)
         )
-        waiting = wanted.with_rows(masks.where(runs_out).drop("taken"))
-        return served, waiting if counts["n_waiting"] else None
+        return served, wanted.with_rows(masks.where(runs_out).drop("taken")), counts["n_waiting"]
 
-    def serve_from_deep_charts(self, wanted: Lookup, depth: int) -> tuple[DataFrame, Lookup | None]:
+    def serve_from_deep_charts(self, wanted: Lookup, depth: int) -> tuple[DataFrame, Lookup, int]:
         """Offer whole charts. These users rated most of the last ones, which bounds the work."""
-        charts = self._charts(wanted.rows, self._shortlists(wanted.rows, depth), depth)
-        rated = wanted.attach_to(self.rated, "left_semi").distinct()
-        offered = wanted.rows.join(charts, _CHART).join(rated, PAIR, "left_anti")
-        lists = top_per_group(offered, _LIST, ["position"], self.n).select(*_COLUMNS)
         if depth >= self._n_items:
-            return lists, None
-        lists = materialize(lists)
+            everything = self._scored(wanted.rows, self._lines(wanted.rows))
+            return self._best_unrated(wanted, everything), wanted, 0
+        charts = self._charts(wanted.rows, self._shortlists(wanted.rows, depth), depth)
+        lists = materialize(self._best_unrated(wanted, charts))
         full = lists.where(F.col("rank") == self.n).select(*_LIST)
         rest, counts = materialize_with(wanted.rows.join(full, _LIST, "left_anti"), n=F.count("*"))
-        return lists.join(full, _LIST, "left_semi"), wanted.with_rows(rest) if counts["n"] else None
+        return lists.join(full, _LIST, "left_semi"), wanted.with_rows(rest), counts["n"]
+
+    def _best_unrated(self, wanted: Lookup, scored: DataFrame) -> DataFrame:
+        rated = wanted.attach_to(self.rated, "left_semi").distinct()
+        offered = wanted.rows.join(scored, _CHART).join(rated, PAIR, "left_anti")
+        return top_per_group(offered, _LIST, best_first("prediction"), self.n).select(*_COLUMNS)
 
     def _charts(self, wanted: DataFrame, shortlists: DataFrame, depth: int) -> DataFrame:
         """The `depth` best items, by `position`, for each predictor and mean in `wanted`."""
+        scored = self._scored(wanted, shortlists)
+        charts = top_per_group(scored, _CHART, best_first("prediction"), depth)
+        return charts.withColumnRenamed("rank", "position")
+
+    def _scored(self, wanted: DataFrame, shortlists: DataFrame) -> DataFrame:
+        """For each predictor and mean in `wanted`, the items listed for its range, scored."""
         partitions = partitions_for(wanted.sparkSession, self.model.users.totals["n_keys"] * self.n)
-        scored = (
+        return (
             wanted.select(*_CHART, self._range_of_mean())
             .distinct()
             .repartition(partitions, "user_mean")
             .join(shortlists, _RANGE)
             .select(*_CHART, "item_id", self.score.alias("prediction"))
         )
-        charts = top_per_group(scored, _CHART, best_first("prediction"), depth)
-        return charts.withColumnRenamed("rank", "position")
 
     def _shortlists(self, wanted: DataFrame, depth: int) -> DataFrame:
         """For each range of means, the items that can be among the `depth` best somewhere in it."""
+        lines = self._lines(wanted)
+        contenders = lines.join(F.broadcast(_bars(lines, depth)), _RANGE, "left").where(
+            "low_bar IS NULL OR low_score >= low_bar OR high_score >= high_bar"
+        )
+        # Items on the same line tie for every mean, so only their smallest ids can be charted.
+        same_line = ["low_score", "high_score", *_RANGE]
+        firsts = top_per_group(contenders, same_line, ["item_id"], depth)
+        return materialize(firsts.select(*_RANGE, *self.model.items.rows.columns))
+
+    def _lines(self, wanted: DataFrame) -> DataFrame:
+        """For each range of means, each item with its scores at the range's two ends."""
         ends = wanted.groupBy(self._range_of_mean(), "predictor").agg(
             F.min("user_mean").alias("low_mean"), F.max("user_mean").alias("high_mean")
         )
@@ -143,13 +164,7 @@ class _Search:
         for end in ("low", "high"):
             at_end = lines.withColumnRenamed(f"{end}_mean", "user_mean")
             lines = at_end.withColumn(f"{end}_score", self.score).drop("user_mean")
-        contenders = lines.join(F.broadcast(_bars(lines, depth)), _RANGE, "left").where(
-            "low_bar IS NULL OR low_score >= low_bar OR high_score >= high_bar"
-        )
-        # Items on the same line tie for every mean, so only their smallest ids can be charted.
-        same_line = ["low_score", "high_score", *_RANGE]
-        firsts = top_per_group(contenders, same_line, ["item_id"], depth)
-        return materialize(firsts.select(*_RANGE, *items.columns))
+        return lines
 
     def _range_of_mean(self) -> Column:
         """Each end of the scale is a range of its own, because very many items tie there."""

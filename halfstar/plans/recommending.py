@@ -72,7 +72,11 @@ def recommend_all_users_popularity(
 def recommend_newcomers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 5
 ) -> DataFrame:
-    """Both titled lists for every newcomer, stored with a JSON record each and the thin sheets."""
+    """Both titled lists for every newcomer, stored as a table and as one JSON record each.
+
+    The store's fact `records` names the folder of the JSON lines. Its table `thin_sheets` lists the
+    sheets that rate too few items for their lists to mean much.
+    """
     sheets = read_table(spark, data_dir, "newcomer_ratings")
     lists = newcomers.newcomer_lists(inputs.history(spark, data_dir), sheets, n)
     with inputs.output_store(spark, output_dir).publishing() as draft:

@@ -55,8 +55,9 @@ def spark_lists(ratings, n):
 
 @pytest.mark.parametrize("n", [3, 40])
 def test_users_who_rated_most_or_all_items_get_exact_lists(ratings_of, monkeypatch, n):
-    monkeypatch.setattr(top_lists, "FIRST_DEPTH", 5)
+    monkeypatch.setattr(top_lists, "FIRST_DEPTH", 6)
     monkeypatch.setattr(top_lists, "DEPTH_GROWTH", 8)
+    monkeypatch.setattr(top_lists, "CHEAP_OFFERS", 0)
     draw = random.Random(4)
     rows = [
         (draw.randrange(60), int(300 * draw.random() ** 3), draw.choice([1, 2.5, 4, 4.9, 5, 5]))
