@@ -7,9 +7,11 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.errors import DataCheckError
+from halfstar.functions.scale import RatingScale
 from halfstar.plans import text_reports
 from halfstar.plans.registry import JOBS
 from halfstar.session import build_session
@@ -38,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             command(spark, **options).show(_SHOWN_ROWS, truncate=60)
-    except DataCheckError as error:
+    except (DataCheckError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -59,6 +61,12 @@ def _run(spark: SparkSession, job: str, result: str | None = None, **options: An
     return spark.read.parquet(result)
 
 
+def rating_scale(text: str) -> RatingScale:
+    """The scale that `LOW:HIGH` stands for."""
+    low, high = text.split(":")
+    return RatingScale(float(low), float(high))
+
+
 def _summary(function: Callable[..., DataFrame]) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -76,26 +84,29 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--strict", action="store_true", help="fail on a bad line or failed check")
         return sub.add_argument
 
-    option = command("statistics", text_reports.report_statistics)
+    def report(name: str, function: Callable[..., DataFrame]) -> Callable[..., argparse.Action]:
+        add = command(name, function)
+        add("--json", dest="report_path", help="where to write the report")
+        add("--scale", type=rating_scale, metavar="LOW:HIGH", help="the rating scale, if not 1:5")
+        return add
+
+    option = report("statistics", text_reports.report_statistics)
     option("--data", dest="ratings", required=True, help="tab-separated ratings")
-    option("--json", dest="report_path", help="where to write the report")
     option("--expected-lines", type=int)
 
-    option = command("predict", _predict)
+    option = report("predict", _predict)
     option("--train", required=True, help="tab-separated ratings to fit on")
     option("--test", required=True, help="tab-separated ratings to measure on")
     option("--runs", help="Parquet table of run times to add to the report")
     option("--timed-runs", type=int, help="without --runs, time each predictor this often")
-    option("--json", dest="report_path", help="where to write the report")
     option("--expected-train-lines", type=int)
     option("--expected-test-lines", type=int)
 
-    option = command("recommend", text_reports.report_recommendations)
+    option = report("recommend", text_reports.report_recommendations)
     option("--data", dest="ratings", required=True, help="tab-separated ratings")
     option("--personal", dest="sheet", required=True, help="sheet of item,title,rating lines")
     option("--user-id", type=int, help="id to give the sheet's owner")
     option("-n", type=int, help="length of each list")
-    option("--json", dest="report_path", help="where to write the report")
     option("--expected-lines", type=int)
     option("--expected-sheet-lines", type=int)
 

@@ -17,9 +17,11 @@ from halfstar.sources.store import Draft, Version
 
 # A key with fewer rows than this cannot hold a task up for long.
 MIN_HOT_ROWS = 100_000
-# How many narrow rows are worth starting a task for, and how many it should hold at most.
+# How many narrow rows are worth starting a task for, and how many it should get at most.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
+# Tasks get more rows after all, rather than outnumber the session's partitions beyond this factor.
+MAX_WAVES = 16
 SALT = "_salt"
 
 
@@ -32,7 +34,8 @@ def partitions_for(spark: SparkSession, n_rows: float) -> int:
     """One partition per core, unless `n_rows` is too few or too many for that."""
     cores = spark.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    schedulable = MAX_WAVES * max(cores, shuffle_partitions(spark))
+    return max(1, worthwhile, min(schedulable, math.ceil(n_rows / MAX_ROWS_PER_TASK)))
 
 
 def hot_limit(spark: SparkSession, n_rows: int) -> float:
@@ -40,20 +43,16 @@ def hot_limit(spark: SparkSession, n_rows: int) -> float:
     return max(MIN_HOT_ROWS, n_rows / (2 * shuffle_partitions(spark)))
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> tuple[int, dict[str, list[int]]]:
-    """The number of rows and the `xxhash64` of each column's hot keys, in one pass by sketch."""
-    spark = rows.sparkSession
-    most = 2 * shuffle_partitions(spark)
-    sketches = (
-        F.call_function("approx_top_k", F.xxhash64(column), F.lit(most), F.lit(8 * most))
-        for column in columns
-    )
-    n_rows, *frequent = rows.agg(F.count("*"), *sketches).first()
-    limit = hot_limit(spark, n_rows)
-    return n_rows, {
-        column: [key_hash for key_hash, count in keys if count > limit]
-        for column, keys in zip(columns, frequent)
-    }
+def find_hot_keys(rows: DataFrame, n_rows: int, *columns: str) -> dict[str, list[int]]:
+    """The `xxhash64` of the hot keys of each of `columns`, from one pass over `n_rows` rows."""
+    hot = {column: [] for column in columns}
+    limit = hot_limit(rows.sparkSession, n_rows)
+    if n_rows > limit:
+        counts = rows.select(F.posexplode(F.array(*columns))).groupBy("pos", "col").count()
+        found = counts.where(F.col("count") > limit).select("pos", F.xxhash64("col"))
+        for place, key_hash in sorted(found.collect()):
+            hot[columns[place]].append(key_hash)
+    return hot
 
 
 def scatter_hot(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:

@@ -18,6 +18,7 @@ from halfstar.functions.text import (
     starts_with_fields,
     trimmed,
 )
+from halfstar.sources.scratch import materialize
 
 OK = "ok"
 
@@ -30,14 +31,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` of the text at `path`, with a `line_id` that counts from 1 in reading order.
 
-    Files follow each other by name. This takes a second pass to count the lines of each split.
+    Files follow each other by name. The lines are stored first, to count those of each split.
     """
     split = ["file_path", "file_block_start"]
-    lines = _scan(spark, path).select(
-        *(f"_metadata.{name}" for name in split),
-        F.monotonically_increasing_id().alias("serial"),
-        "line",
-    )
+    places = (f"_metadata.{name}" for name in split)
+    serial = F.monotonically_increasing_id().alias("serial")
+    lines = materialize(_scan(spark, path).select(*places, serial, "line"))
     n_before = F.sum("n_lines").over(Window.orderBy(*split)) - F.col("n_lines")
     starts = (
         lines.groupBy(*split)

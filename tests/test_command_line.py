@@ -54,6 +54,18 @@ def test_a_failed_run_leaves_the_earlier_report(files, capsys, rule):
     assert report(files) == {}
 
 
+def test_another_rating_scale(files):
+    (files / "tens").write_text("1\t10\t0\n1\t20\t9\n")
+    options = ["--scale", "0:10", "--strict", "--json", files / "report.json"]
+    assert run("statistics", "--data", files / "tens", *options) == 0
+    assert report(files)["Q3.1.1"] == {"GlobalAverageRating": 4.5}
+
+
+def test_a_missing_file_is_named(files, capsys):
+    assert run("statistics", "--data", files / "missing") == 1
+    assert "missing" in capsys.readouterr().err
+
+
 def test_prediction_report(files):
     write_tables(files, predictor_runs=[(1, "global", 2), (2, "global", 6), (3, "baseline", 10)])
     inputs = ["--train", files / "train", "--test", files / "test", "--expected-test-lines", 7]

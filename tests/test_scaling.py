@@ -28,7 +28,7 @@ def test_copies_of_a_hot_key_spread_over_the_join(spark, as_if_large, no_broadca
     settings("spark.sql.shuffle.partitions", "32")
     facts = spark.range(9000, numPartitions=32).selectExpr("if(id % 3 = 0, 7, id % 500) AS user_id")
     counts = count_by(facts, "user_id", "n")
-    assert find_hot_keys(facts, "user_id") == (9000, {"user_id": counts.hot})
+    assert find_hot_keys(facts, 9000, "user_id") == {"user_id": counts.hot}
     loads = rows_of(counts.attach_to(facts).groupBy(F.spark_partition_id()).count())
     assert sum(load for _, load in loads) == 9000
     assert max(load for _, load in loads) < 1000
