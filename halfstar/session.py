@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even if the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs and streams repeat more generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,7 @@
 """Running aggregates over the ratings of a feed, held in Spark's state store.
 
-An event may come again at any time and must count once, so there is no watermark: the state keeps
-the id of every event. Only the groups that a batch changes are written out.
+An event may come again at any time and must count once, so the state keeps the id of every event,
+unless the feed has a `with_horizon`. Only the groups that a batch changes are written out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,16 @@ DAILY_ERRORS = "daily_errors"
 # An event is late if it is received more than this many hours after the user rated.
 MAX_DELAY_HOURS = 24
 
+_CLOCK = "feed_time"
+
+
+def with_horizon(events: DataFrame, horizon: str) -> DataFrame:
+    """Let the jobs here forget an event once the feed is `horizon`, say "30 days", past it.
+
+    This bounds their state, at the price of ignoring an event whose first delivery is that late.
+    """
+    return events.withColumn(_CLOCK, F.to_timestamp("received_at")).withWatermark(_CLOCK, horizon)
+
 
 def start_statistics(events: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the count, mean and range of all ratings, of each user's and of each item's."""
@@ -75,7 +85,7 @@ def start_daily_errors(
 
 
 def _once(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["event_id"])
+    return events.dropDuplicates([name for name in ("event_id", _CLOCK) if name in events.columns])
 
 
 def _is_late() -> Column:

@@ -1,6 +1,7 @@
 """Streams end at the same result whatever the order of delivery, the batches and the stops."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from halfstar.sources.files import Files
 from halfstar.sources.store import TableStore
 from halfstar.sources.tables import stream_table
 from halfstar.streaming import aggregates, lines
+from halfstar.streaming.sinks import finish
 from tests import samples
 from tests.compare import assert_job_matches_sql, assert_same_table, rows_of, run_sql
 
@@ -103,3 +105,18 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     overall = store.read(aggregates.STATISTICS).where("side = 'global'")
     assert rows_of(overall) == [("global", 0, 2, 3.5, 2, 5)]
     assert spark.conf.getAll == settings_before
+
+
+def test_a_horizon_bounds_the_state_and_still_counts_an_event_once(spark, tmp_path):
+    january, march = ((month, 1, 10, "rate", 4, None, datetime(2025, month, 1)) for month in (1, 3))
+    store, n_forgotten = TableStore(spark, str(tmp_path / "out")), 0
+    for delivery in ([january, march], [january, march]):
+        data_dir = samples.write_tables(tmp_path, rating_events=delivery)
+        events = aggregates.with_horizon(stream_table(spark, data_dir, "rating_events"), "7 days")
+        query = aggregates.start_statistics(events, store.path)
+        finish(query)
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        n_forgotten += sum(state.numRowsRemoved for state in states)
+        assert all("rocksdbGetCount" in state.customMetrics for state in states)
+    assert n_forgotten == 1
+    assert rows_of(store.read(aggregates.STATISTICS).select("n_ratings").distinct()) == [(2,)]
