@@ -2,8 +2,8 @@
 
 Users with equal sets are merged first, so a crowd of copies is compared once. The remaining sets
 are matched by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): sets that overlap enough must
-share some of their rarest items. Popular items thus never bring users together, and no qualifying
-pair is missed.
+share two of their rarest items. A popular item in common is thus no reason to compare two users,
+and no qualifying pair is missed.
 """
 
 from fractions import Fraction
@@ -18,6 +18,8 @@ from halfstar.operators.skew import Lookup, count_by
 from halfstar.sources.scratch import materialize
 
 MIN_JACCARD = Fraction(4, 5)
+# Sets up to this size are numerous, so they meet by two items at once rather than by one.
+SMALL_SET = 25
 
 
 def lookalike_users(
@@ -48,7 +50,8 @@ def lookalike_users(
     )
     sizes = Lookup.build(sets.rows.select("set_id", "size"), ["set_id"], "size")
     elements = materialize(sizes.attach_to(links.withColumnRenamed("user_id", "set_id")))
-    similar = _verified(_candidates(elements, sizes, min_jaccard), elements, min_jaccard)
+    signatures = _signatures(_prefixes(elements, sizes, min_jaccard), min_jaccard)
+    similar = _verified(_candidates(signatures, min_jaccard), elements, min_jaccard)
     owners = members.select("set_id", "user_id")
     near = (
         similar.join(owners.toDF("set_id", "one"), "set_id")
@@ -59,11 +62,11 @@ def lookalike_users(
     return equal.union(near).toDF("user_id", "other_user_id", "n_common", "jaccard")
 
 
-def _candidates(elements: DataFrame, sizes: Lookup, min_jaccard: Fraction) -> DataFrame:
-    """The pairs of sets of similar size whose prefixes have enough items in common.
+def _prefixes(elements: DataFrame, sizes: Lookup, min_jaccard: Fraction) -> DataFrame:
+    """The rarest items of each set, as many as it takes to hold two of those a match must share.
 
     A set of size s shares at least `min_jaccard * s` items with a match. The two rarest of them are
-    then among its `(1 - min_jaccard) * s + 2` rarest items, which are its prefix.
+    then among its `(1 - min_jaccard) * s + 2` rarest items.
     """
     rarity = ["frequency", "item_id"]
     counted = count_by(elements, "item_id", "frequency").attach_to(elements)
@@ -73,20 +76,42 @@ def _candidates(elements: DataFrame, sizes: Lookup, min_jaccard: Fraction) -> Da
         place = F.row_number().over(Window.partitionBy("set_id").orderBy(*rarity))
         placed = counted.withColumn("place", place)
     in_prefix = _reaches(F.col("size") - F.col("place") + 2, F.col("size"), min_jaccard)
-    prefixes = materialize(placed.where(in_prefix).select("item_id", "set_id", "size"))
-    buckets = count_by(prefixes, "item_id", "n_sets", n_pairs=pair_count("n_sets"))
-    shared = buckets.where(F.col("n_sets") > 1).attach_to(prefixes)
+    return materialize(placed.where(in_prefix).select("set_id", "size", "item_id"))
 
+
+def _signatures(prefixes: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """What sets meet by. Any two matching sets share signatures whose `worth` adds up to two."""
+    size = F.col("size")
+    small = prefixes.where(size <= SMALL_SET)
+    doubles = (
+        small.join(small.withColumnRenamed("item_id", "other_id"), ["set_id", "size"])
+        .where(F.col("item_id") < F.col("other_id"))
+        .select("set_id", size, F.xxhash64("item_id", "other_id"), F.lit(2))
+    )
+    may_match_large = ~_reaches(F.lit(SMALL_SET), size, 1 / min_jaccard)
+    one_is_enough = _reaches(F.lit(1), size, min_jaccard)
+    singles = prefixes.where(may_match_large | one_is_enough).select(
+        "set_id", size, F.xxhash64("item_id"), F.when(one_is_enough, 2).otherwise(1)
+    )
+    return materialize(doubles.union(singles).toDF("set_id", "size", "signature", "worth"))
+
+
+def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """The pairs of sets of similar size that share enough signatures."""
+    counts = signatures.groupBy("signature").agg(F.count("*").alias("n_sets"))
+    buckets = Lookup.build(
+        counts.where(F.col("n_sets") > 1), ["signature"], "n_sets", n_pairs=pair_count("n_sets")
+    )
+    shared = buckets.attach_to(signatures)
     smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
-    one_is_enough = _reaches(F.lit(1), larger, min_jaccard)
     return (
-        tiled_pairs(shared, "item_id", "set_id", "n_sets", buckets.totals["n_pairs"])
-        .select("a.set_id", "a.size", "b.set_id", "b.size")
-        .toDF("set_id", "size", "other_set", "other_size")
+        tiled_pairs(shared, "signature", "set_id", "n_sets", buckets.totals["n_pairs"])
+        .select("a.set_id", "a.size", "b.set_id", "b.size", "a.worth")
+        .toDF("set_id", "size", "other_set", "other_size", "worth")
         .where(_reaches(smaller, larger, min_jaccard))
         .groupBy("set_id", "size", "other_set", "other_size")
-        .agg(F.count("*").alias("n_shared"))
-        .where((F.col("n_shared") > 1) | one_is_enough)
+        .agg(F.sum("worth").alias("worth"))
+        .where(F.col("worth") >= 2)
     )
 
 

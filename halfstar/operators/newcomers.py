@@ -14,15 +14,19 @@ _PREDICTORS = ("baseline", "popularity")
 
 
 def newcomer_lists(
-    ratings: DataFrame, sheets: DataFrame, n: int = 5, scale: RatingScale = FIVE_STARS
+    ratings: DataFrame,
+    sheets: DataFrame,
+    catalog: DataFrame,
+    n: int = 5,
+    scale: RatingScale = FIVE_STARS,
 ) -> DataFrame:
-    """Both lists for everyone who rated anything on their sheet, from one fit on all ratings."""
+    """Both titled lists for everyone who rated anything on their sheet, from one fit on all."""
     rated = valid_ratings(sheets, scale)
     combined = append_ratings(ratings, rated)
     model = BaselineModel.fit(combined, scale)
     served = model.users.rows.join(rated.select("user_id").distinct(), "user_id", "left_semi")
     users = Lookup.build(served, ["user_id"], "user_count")
-    return top_unrated(model, combined, built_in_scores(model, *_PREDICTORS), n, users)
+    return top_unrated(model, combined, built_in_scores(model, *_PREDICTORS), n, users, catalog)
 
 
 def already_rated(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import NOISE, best_first
 from halfstar.operators.baseline import BaselineModel
+from halfstar.operators.catalog import with_titles
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.ranking import top_per_group
 from halfstar.operators.skew import Lookup, partitions_for
@@ -48,15 +49,16 @@ def top_unrated(
     scores: Mapping[str, Column],
     n: int = 5,
     users: Lookup | None = None,
+    catalog: DataFrame | None = None,
 ) -> DataFrame:
     """For each user and score, the `n` best of the model's items that the user has not `rated`.
 
     A score is an expression over an item's statistics that is linear in `user_mean`. `users` holds
     the `user_mean` of those to serve, by default all of the model's. Ties go to the smaller item,
-    and a list is shorter only if the items run out.
+    and a list is shorter only if the items run out. With a `catalog`, the lists have titles.
     """
     score = F.coalesce(*(F.when(F.col("predictor") == name, scores[name]) for name in scores))
-    search = _Search(model, rated.select(*PAIR), score, n)
+    search = _Search(model, rated.select(*PAIR), score, n, catalog)
     predictor = F.explode(F.lit(list(scores))).alias("predictor")
     wanted = (users or model.users).select("user_mean", predictor)
 
@@ -81,6 +83,7 @@ class _Search:
     rated: DataFrame
     score: Column
     n: int
+    catalog: DataFrame | None
 
     def serve_from_first_charts(self, wanted: Lookup) -> tuple[DataFrame, Lookup, int]:
         """Mark rated positions in a bit mask, from which a rank follows without sorting."""
@@ -106,6 +109,10 @@ class _Search:
             .where((F.col("rank") <= self.n) & (taken.bitwiseAND(bit) == 0))
             .select(*_COLUMNS)
         )
+        if self.catalog is not None:
+            # A few items fill nearly all lists. Their titles alone are small enough to broadcast.
+            listed = materialize(self.catalog.join(shortlists, "item_id", "left_semi"))
+            served = with_titles(served, listed)
         return served, wanted.with_rows(masks.where(runs_out).drop("taken")), counts["n_waiting"]
 
     def serve_from_deep_charts(self, wanted: Lookup, depth: int) -> tuple[DataFrame, Lookup, int]:
@@ -122,7 +129,8 @@ class _Search:
     def _best_unrated(self, wanted: Lookup, scored: DataFrame) -> DataFrame:
         rated = wanted.attach_to(self.rated, "left_semi").distinct()
         offered = wanted.rows.join(scored, _CHART).join(rated, PAIR, "left_anti")
-        return top_per_group(offered, _LIST, best_first("prediction"), self.n).select(*_COLUMNS)
+        lists = top_per_group(offered, _LIST, best_first("prediction"), self.n).select(*_COLUMNS)
+        return lists if self.catalog is None else with_titles(lists, self.catalog)
 
     def _charts(self, wanted: DataFrame, shortlists: DataFrame, depth: int) -> DataFrame:
         """The `depth` best items, by `position`, for each predictor and mean in `wanted`."""

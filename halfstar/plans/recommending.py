@@ -64,9 +64,8 @@ def recommend_all_users_popularity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 5
 ) -> DataFrame:
     """Every user's best unrated items under the popularity penalty, titled and stored."""
-    lists = _lists_for_all(spark, data_dir, "popularity", n)
-    titled = with_titles(lists, inputs.movies(spark, data_dir))
-    return inputs.output_store(spark, output_dir).publish("lists", titled)
+    lists = _lists_for_all(spark, data_dir, "popularity", n, inputs.movies(spark, data_dir))
+    return inputs.output_store(spark, output_dir).publish("lists", lists)
 
 
 def recommend_newcomers(
@@ -78,9 +77,9 @@ def recommend_newcomers(
     sheets that rate too few items for their lists to mean much.
     """
     sheets = read_table(spark, data_dir, "newcomer_ratings")
-    lists = newcomers.newcomer_lists(inputs.history(spark, data_dir), sheets, n)
+    ratings, catalog = inputs.history(spark, data_dir), inputs.movies(spark, data_dir)
     with inputs.output_store(spark, output_dir).publishing() as draft:
-        draft.replace("lists", with_titles(lists, inputs.movies(spark, data_dir)))
+        draft.replace("lists", newcomers.newcomer_lists(ratings, sheets, catalog, n))
         draft.export_json("records", newcomers.list_records(draft.read("lists")))
         draft.replace("thin_sheets", newcomers.thin_sheets(sheets))
     return draft.read("lists")
@@ -101,7 +100,10 @@ def recommend_from_liked_items(spark: SparkSession, data_dir: str, n: int = 5) -
     return also_liked.recommend_from_likes(inputs.history(spark, data_dir), n)
 
 
-def _lists_for_all(spark: SparkSession, data_dir: str, predictor: str, n: int) -> DataFrame:
+def _lists_for_all(
+    spark: SparkSession, data_dir: str, predictor: str, n: int, catalog: DataFrame | None = None
+) -> DataFrame:
     ratings = inputs.history(spark, data_dir)
     model = BaselineModel.fit(ratings)
-    return top_unrated(model, ratings, built_in_scores(model, predictor), n).drop("predictor")
+    lists = top_unrated(model, ratings, built_in_scores(model, predictor), n, catalog=catalog)
+    return lists.drop("predictor")

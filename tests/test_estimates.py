@@ -109,6 +109,7 @@ def test_lookalikes_against_comparing_all_sets(ratings_of, as_if_large, threshol
     draw = np.random.default_rng(6)
     sets = [set(draw.choice(14, draw.integers(1, 14), replace=False).tolist()) for _ in range(40)]
     sets += [set(range(12))] * 20 + [set(range(1, 12))] * 3 + [set(range(400)), set(range(80, 400))]
+    sets += [set(range(500, 500 + size)) for size in range(11, 34)]
     expected = [
         (a, b, len(one & other), round(len(one & other) / len(one | other), 6))
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
