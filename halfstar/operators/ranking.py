@@ -23,6 +23,7 @@ def running_totals(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
     group = [*keys, "_range"]
+    # This window sees one row per range, so the number of partitions bounds it.
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         ranges.groupBy(*group)

@@ -92,11 +92,13 @@ bridges AS (
            sum(a.x / a.length) AS weight, sum(a.x / a.length * b.x) AS pull
     FROM units a JOIN units b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
 ),
-evidence AS (
-    SELECT asked.*, sum(x / length * weight) AS weight, sum(x / length * pull) AS pull
+own AS MATERIALIZED (
+    SELECT user_id, asked.item_id AS goal, units.item_id AS via, sign(x) AS side, x / length AS unit
     FROM asked JOIN units USING (user_id)
-    JOIN bridges ON via = units.item_id AND side = sign(x) AND goal = asked.item_id
-    GROUP BY ALL
+),
+evidence AS (
+    SELECT user_id, goal AS item_id, sum(unit * weight) AS weight, sum(unit * pull) AS pull
+    FROM own LEFT JOIN bridges USING (via, side, goal) GROUP BY ALL
 ),
 expected AS (
     SELECT user_id, item_id, coalesce(weight, 0) AS support,

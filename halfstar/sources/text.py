@@ -37,6 +37,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     places = (f"_metadata.{name}" for name in split)
     serial = F.monotonically_increasing_id().alias("serial")
     lines = materialize(_scan(spark, path).select(*places, serial, "line"))
+    # This window sees one row per split.
     n_before = F.sum("n_lines").over(Window.orderBy(*split)) - F.col("n_lines")
     starts = (
         lines.groupBy(*split)
