@@ -14,6 +14,10 @@ class Files:
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def qualified(self, path: str) -> str:
+        """`path` with the scheme and authority of its file system spelled out."""
+        return self._locate(path)[1].toString()
+
     def matching_names(self, pattern: str) -> list[str]:
         """The base names of the paths that match a glob pattern."""
         system, location = self._locate(pattern)

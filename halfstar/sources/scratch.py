@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from halfstar.sources.files import Files
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -77,3 +78,38 @@ def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return the stored table."""
     return materialize_with(rows)[0]
+
+
+class LoopTable:
+    """A table that a loop keeps rewriting. Each version is deleted once the next is complete."""
+
+    def __init__(self) -> None:
+        self._folders: list[str] = []
+
+    def replace(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Store the next version, as `materialize_with` does. Earlier ones become unreadable."""
+        folder = new_folder(rows.sparkSession, "table")
+        written = write_table(rows, folder, **totals)
+        for superseded in self._folders:
+            Files(rows.sparkSession).remove_folder(superseded)
+        self._folders = [folder]
+        return written
+
+    def alongside(self, rows: DataFrame) -> DataFrame:
+        """Store a helper table, which is deleted together with the current version."""
+        self._folders.append(new_folder(rows.sparkSession, "table"))
+        return write_table(rows, self._folders[-1])[0]
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each table written in the block as soon as it is done.
+
+    Otherwise they hold the executors' disks until a garbage collection happens to notice them.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
