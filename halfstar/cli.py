@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.errors import DataCheckError
 from halfstar.functions.scale import RatingScale
-from halfstar.plans import text_reports
+from halfstar.plans import text_reports, text_split
 from halfstar.plans.registry import JOBS
 from halfstar.session import build_session
 from halfstar.sources.scratch import scratch_scope
@@ -33,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         accepted = {"job", "result", *inspect.signature(JOBS[options["job"]]).parameters}
         if refused := sorted(options.keys() - accepted):
             parser.error(f"{options['job']} does not take: {', '.join(refused)}")
+        if "output_dir" in accepted and "output_dir" not in options:
+            parser.error(f"{options['job']} keeps what it writes, so it needs --output-dir")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
@@ -80,16 +83,26 @@ def _parser() -> argparse.ArgumentParser:
         # An option that is not given is not passed on, so the function's own default applies.
         sub = commands.add_parser(name, help=_summary(function), argument_default=argparse.SUPPRESS)
         sub.set_defaults(command=function)
-        sub.add_argument("--output-dir", help="folder for the tables that the run keeps")
-        sub.add_argument("--strict", action="store_true", help="fail on a bad line or failed check")
-        return sub.add_argument
+        add = sub.add_argument
+        add("--scale", type=rating_scale, metavar="LOW:HIGH", help="the rating scale, if not 1:5")
+        return add
 
-    def report(name: str, function: Callable[..., DataFrame]) -> Callable[..., argparse.Action]:
+    def job(name: str, function: Callable[..., DataFrame]) -> Callable[..., argparse.Action]:
         add = command(name, function)
+        add("--output-dir", help="folder for the tables that the run keeps")
+        add("--strict", action="store_true", help="fail on a bad line or failed check")
+        return add
+
+    def report(name: str, function: Callable[..., DataFrame]) -> Callable[..., argparse.Action]:
+        add = job(name, function)
         add("--json", dest="report_path", help="where to write the report")
-        add("--scale", type=rating_scale, metavar="LOW:HIGH", help="the rating scale, if not 1:5")
         return add
 
+    option = command("split", text_split.split_ratings)
+    option("--data", dest="ratings", required=True, help="Parquet table of dated ratings")
+    option("--output-dir", required=True, help="folder for the two files and the quarantine")
+    option("--held-out", dest="share", type=Fraction, help="share to test on, if not 0.2")
+
     option = report("statistics", text_reports.report_statistics)
     option("--data", dest="ratings", required=True, help="tab-separated ratings")
     option("--expected-lines", type=int)
@@ -110,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--expected-lines", type=int)
     option("--expected-sheet-lines", type=int)
 
-    option = command("run", _run)
+    option = job("run", _run)
     option("job", choices=JOBS, metavar="job", help="a name that the command jobs lists")
     option("--data-dir", required=True, help="folder of Parquet tables")
     option("--result", help="new folder to write the whole result to, as Parquet")

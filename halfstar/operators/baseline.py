@@ -10,7 +10,7 @@ from halfstar.functions.numeric import NOISE, double
 from halfstar.functions.predictors import Predictions
 from halfstar.functions.scale import FIVE_STARS, RatingScale
 from halfstar.operators.cleaning import PAIR, RATING
-from halfstar.operators.skew import Lookup
+from halfstar.operators.skew import Lookup, attach_all
 
 
 def user_totals(ratings: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ class BaselineModel:
 
     def with_statistics(self, pairs: DataFrame) -> DataFrame:
         """Add to each row the statistics of its user and item, which are null for unknown ones."""
-        return self.items.attach_to(self.users.attach_to(pairs, "left"), "left")
+        return attach_all(pairs, self.users, self.items)
 
     def score(self, pairs: DataFrame, prediction: Column) -> DataFrame:
         """The rows of `pairs` that one of `predictions` scores, with their `prediction`."""

@@ -1,6 +1,8 @@
 """A confidence interval for the baseline's error, by resampling users."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, rounded
@@ -8,9 +10,9 @@ from halfstar.operators.baseline import BaselineModel
 from halfstar.operators.evaluation import pair_errors
 from halfstar.sources.scratch import materialize_with
 
-# Beyond this many users, random groups of users are drawn in place of single ones. The interval's
-# width then has a standard error of about 1%, and resampling costs the same for any data size.
-MAX_UNITS = 4096
+# Users are dealt into blocks of about this size, which grow rather than exceed that number.
+USERS_PER_BLOCK = 2048
+MAX_BLOCKS = 8192
 # Results are rounded to this many decimals so that the order of summation does not show in them.
 _DECIMALS = 12
 
@@ -24,7 +26,8 @@ def mae_interval(
 ) -> DataFrame:
     """One row with the scored users, the baseline's `mae`, and its `mae_low` and `mae_high`.
 
-    Users are resampled, not ratings, because the errors of one user are not independent.
+    Users are resampled, not ratings, because the errors of one user are not independent. The
+    result depends on the data and the `seed`, but not on how the data is partitioned.
     """
     scored = model.score(test, model.predictions.baseline)
     rows = F.col("pair_rows")
@@ -36,26 +39,8 @@ def mae_interval(
         n_users=F.count("*"),
         mae=mae,
     )
-    n_units = max(1, min(totals["n_users"], MAX_UNITS))
-    if totals["n_users"] <= MAX_UNITS:
-        unit = F.row_number().over(Window.orderBy("user_id")) - 1
-    else:
-        unit = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(n_units))
-    units = (
-        users.withColumn("unit", unit.cast("bigint"))
-        .groupBy("unit")
-        .agg(F.sum("error").alias("error"), F.sum("weight").alias("weight"))
-    )
-    resamples = (
-        test.sparkSession.range(n_resamples * n_units)
-        .select(
-            F.floor(F.col("id") / n_units).alias("resample"),
-            F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n_units)).alias("unit"),
-        )
-        .join(F.broadcast(units), "unit")
-        .groupBy("resample")
-        .agg(mae.alias("mae"))
-    )
+    sums = _resampled_sums(users, totals["n_users"], n_resamples, seed)
+    resamples = sums.groupBy("resample").agg(mae.alias("mae"))
     tail = (1 - confidence) / 2
     return resamples.agg(
         F.lit(totals["n_users"]).cast("bigint").alias("n_users"),
@@ -63,3 +48,29 @@ def mae_interval(
         rounded(F.percentile("mae", tail), _DECIMALS).alias("mae_low"),
         rounded(F.percentile("mae", 1 - tail), _DECIMALS).alias("mae_high"),
     )
+
+
+def _resampled_sums(users: DataFrame, n_users: int, n_resamples: int, seed: int) -> DataFrame:
+    """For each `resample` and block of users, the `error` and `weight` of those drawn from it.
+
+    A resample draws `n_users` single users with replacement. It first settles how many draws fall
+    on each block, and each block then makes that many among its own users. The two steps together
+    have exactly the distribution of drawing from all users at once.
+    """
+    n_blocks = min(MAX_BLOCKS, 1 + n_users // USERS_PER_BLOCK)
+    blocks = users.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks))).groupBy("block")
+    sizes = dict(blocks.count().collect())
+    shares = [sizes.get(block, 0) / max(1, n_users) for block in range(n_blocks)]
+    draws = np.random.default_rng(seed).multinomial(n_users, shares, n_resamples)
+    draws_by_block = users.sparkSession.sparkContext.broadcast(draws.T.astype(np.int32))
+
+    def draw(members: pa.Table) -> pa.Table:
+        block, members = members["block"][0].as_py(), members.sort_by("user_id")
+        errors, weights = members["error"].to_numpy(), members["weight"].to_numpy()
+        random, sums = np.random.default_rng([seed, block + 1]), []
+        for resample, n_draws in enumerate(draws_by_block.value[block]):
+            drawn = random.integers(len(members), size=n_draws)
+            sums.append((resample, errors[drawn].sum(), weights[drawn].sum()))
+        return pa.table(list(zip(*sums)), ["resample", "error", "weight"])
+
+    return blocks.applyInArrow(draw, "resample bigint, error double, weight bigint")

@@ -21,6 +21,11 @@ def with_titles(
     return rows.join(titles, key, "left").select(*columns)
 
 
+def with_few_titles(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """`with_titles` for a small stored table, for which the catalogue is scanned but not moved."""
+    return with_titles(rows, catalog.join(rows.select("item_id"), "item_id", "left_semi"))
+
+
 def catalog_problems(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """The items that are rated but unlisted, listed but unrated, or listed without a title."""
     listed = catalog.select("item_id", F.trim(F.coalesce("title", F.lit(""))).alias("title"))

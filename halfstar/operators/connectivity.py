@@ -5,41 +5,44 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.bipartite import RatingGraph
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.cooccurrence import ITEM_PAIR, both_ways
 from halfstar.operators.reshape import row_per_case
 from halfstar.operators.skew import Lookup, count_by
-from halfstar.sources.scratch import materialize, materialize_with
+from halfstar.sources.buckets import BUCKET, in_buckets, laid_out, with_bucket
+from halfstar.sources.scratch import LoopTable, materialize
 
-# How often users and items are peeled before the remaining links are stored and counted.
-PEELS_PER_PASS = 3
+_NODE = ["side", "id"]
 
 
 def dense_core(ratings: DataFrame, min_items: int = 20, min_users: int = 5) -> DataFrame:
     """The largest set in which each user rated `min_items` items and each item has `min_users`.
 
     Users and items with too few links are peeled off until none is left, however long that takes.
+    The links are written once, by the bucket of each end. A pass reads only the buckets of the
+    nodes that it removes, and takes their links off the counts of their neighbors.
     """
-    links = materialize(ratings.select(*PAIR).distinct())
-
-    def keeping(end: str, minimum: int, edges: DataFrame) -> DataFrame:
-        return edges.groupBy(end).agg(F.count("*").alias("n")).where(F.col("n") >= minimum)
-
+    user, item = map(F.col, PAIR)
+    ends = {"user": {"id": user, "other_id": item}, "item": {"id": item, "other_id": user}}
+    arcs = ratings.select(*PAIR).distinct().select(row_per_case("side", ends))
+    arcs = materialize(laid_out(with_bucket(arcs, *_NODE)))
+    counted = arcs.groupBy(*_NODE, BUCKET).agg(F.count("*").alias("n_links"))
+    degrees, remaining = Lookup.build(counted, _NODE, "n_links"), LoopTable()
+
+    is_user = F.col("side") == "user"
+    is_weak = F.col("n_links") < F.when(is_user, min_items).otherwise(min_users)
+    other_side = F.when(is_user, "item").otherwise("user")
+    neighbor = other_side.alias("side"), F.col("other_id").alias("id")
+    nodes, weak_buckets = degrees.rows, F.collect_set(F.when(is_weak, F.col(BUCKET)))
     while True:
-        graph = RatingGraph(links)
-        users = keeping("user_id", min_items, links)
-        for _ in range(PEELS_PER_PASS - 1):
-            items = keeping("item_id", min_users, graph.along_edges(users.drop("n")))
-            users = keeping("user_id", min_items, graph.along_edges(items.drop("n")))
-        kept = Lookup.build(users, ["user_id"], "n").attach_to(links, "left_semi")
-        items = Lookup.build(keeping("item_id", min_users, kept), ["item_id"], "n")
-        if items.totals["total_weight"] == graph.n_edges:
-            break
-        links = materialize(items.attach_to(kept, "left_semi"))
-    sides = {"user": {"id": F.col("user_id")}, "item": {"id": F.col("item_id")}}
-    members = links.select(row_per_case("side", sides))
-    return members.groupBy("side", "id").agg(F.count("*").alias("n_links"))
+        nodes, weak = remaining.replace(nodes, buckets=weak_buckets)
+        if not weak["buckets"]:
+            return nodes.drop(BUCKET)
+        nearby = arcs.where(in_buckets(weak["buckets"]))
+        cut = degrees.with_rows(nodes.where(is_weak)).attach_to(nearby, "left_semi")
+        nodes = nodes.where(~is_weak).join(cut.groupBy(*neighbor).count(), _NODE, "left")
+        n_links = F.col("n_links") - F.coalesce("count", F.lit(0))
+        nodes = nodes.select(*_NODE, BUCKET, n_links.alias("n_links"))
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -79,12 +82,12 @@ def _contract(edges: DataFrame) -> DataFrame:
     drawn anew. Hubs swallow most of the graph at once, and even a bare chain loses a third of its
     nodes per level, so the number of levels is logarithmic in the length of the longest chain.
     """
-    levels = []
+    levels, contracted = [], LoopTable()
     for seed in count():
         distinct = edges.where(F.col("item_id") != F.col("other_id")).select(
             F.least(*ITEM_PAIR).alias("item_id"), F.greatest(*ITEM_PAIR).alias("other_id")
         )
-        edges, totals = materialize_with(distinct.distinct(), n_edges=F.count("*"))
+        edges, totals = contracted.replace(distinct.distinct(), n_edges=F.count("*"))
         if totals["n_edges"] == 0:
             break
         merges = _merge_targets(both_ways(edges), seed)

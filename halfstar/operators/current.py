@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.scale import FIVE_STARS, RatingScale
 from halfstar.operators.cleaning import PAIR, has_ids
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import TableStore
+from halfstar.sources.store import Draft, Version
 
 DECISIONS = "decisions"
 QUARANTINE = "quarantine"
@@ -43,9 +43,9 @@ def overruling(decisions: DataFrame, stored: DataFrame) -> DataFrame:
     """The `decisions` that beat the `stored` one of their pair, with that one as `previous`.
 
     The stored rows are narrowed by a semi join first. Unlike the outer join, that can broadcast a
-    small batch of decisions, and the table is then scanned but not shuffled.
+    small batch of decisions, and the table is then scanned but not shuffled. `decisions` are read
+    twice, so they should be a stored table too.
     """
-    decisions = materialize(decisions)
     touched = stored.join(decisions, PAIR, "left_semi")
     previous = touched.select(*PAIR, F.struct(*_PRECEDENCE).alias("previous"))
     return decisions.join(previous, PAIR, "left").where(
@@ -53,26 +53,25 @@ def overruling(decisions: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def load_history(store: TableStore, ratings: DataFrame) -> None:
+def load_history(draft: Draft, ratings: DataFrame) -> None:
     """Start the table from the dated rating history."""
-    store.publish(DECISIONS, _decide(ratings.withColumn("event_id", F.lit(None).cast("bigint"))))
+    draft.replace(DECISIONS, _decide(ratings.withColumn("event_id", F.lit(None).cast("bigint"))))
 
 
-def apply_events(store: TableStore, events: DataFrame, scale: RatingScale = FIVE_STARS) -> None:
+def apply_events(draft: Draft, events: DataFrame, scale: RatingScale = FIVE_STARS) -> None:
     """Insert, update and withdraw ratings, writing only the pairs that change.
 
-    Unusable events go to the quarantine table with their `reason`, in the same step.
+    Unusable events go to the quarantine table with their `reason`.
     """
     rejected = events.withColumn("reason", rejection(scale)).where(F.isnotnull("reason"))
-    with store.publishing() as draft:
-        changes = overruling(event_decisions(events, scale), draft.read(DECISIONS))
-        draft.upsert(DECISIONS, changes.drop("previous"), PAIR)
-        draft.upsert(QUARANTINE, rejected.distinct(), ["event_id"])
+    changes = overruling(materialize(event_decisions(events, scale)), draft.read(DECISIONS))
+    draft.upsert(DECISIONS, changes.drop("previous"), PAIR)
+    draft.upsert(QUARANTINE, rejected.distinct(), ["event_id"])
 
 
-def current_ratings(store: TableStore) -> DataFrame:
+def current_ratings(version: Version) -> DataFrame:
     """The ratings that stand."""
-    return store.read(DECISIONS).where(F.isnotnull("rating")).select(*PAIR, "rating", "rated_at")
+    return version.read(DECISIONS).where(F.isnotnull("rating")).select(*PAIR, "rating", "rated_at")
 
 
 def _decide(candidates: DataFrame) -> DataFrame:

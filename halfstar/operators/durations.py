@@ -1,26 +1,39 @@
 """Recording and summarizing the run times of predictors."""
 
 import time
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import is_finite
+from halfstar.functions.scale import FIVE_STARS, RatingScale
+from halfstar.operators import predictors
 from halfstar.operators.evaluation import checksum
-from halfstar.operators.predictors import BUILT_IN, Predictor
+from halfstar.operators.statistics import global_mean
+from halfstar.sources.scratch import scratch_scope
 
 
 def time_predictors(
-    train: DataFrame, pairs: DataFrame, repeats: int, predictors: Mapping[str, Predictor] = BUILT_IN
+    train: DataFrame, pairs: DataFrame, repeats: int, scale: RatingScale = FIVE_STARS
 ) -> DataFrame:
-    """Fit each predictor and score all `pairs` with it, `repeats` times; one row per run."""
+    """Time the global, user, item and baseline predictors `repeats` times; one row per run.
+
+    A run of the global predictor only takes the mean of `train`, which is all there is to it. A run
+    of any other fits it, scores all `pairs` and sums the predictions.
+    """
+    workloads = {
+        "global": lambda: global_mean(train),
+        "user": lambda: checksum(predictors.predict_user_mean(train, pairs)),
+        "item": lambda: checksum(predictors.predict_item_mean(train, pairs)),
+        "baseline": lambda: checksum(predictors.predict_baseline(train, pairs, scale)),
+    }
     runs = []
-    for name, predictor in predictors.items():
+    for name, workload in workloads.items():
         for _ in range(repeats):
-            start = time.perf_counter_ns()
-            checksum(predictor(train, pairs)).first()
-            runs.append((name, (time.perf_counter_ns() - start) / 1000))
+            with scratch_scope(train.sparkSession):
+                start = time.perf_counter_ns()
+                workload().first()
+                runs.append((name, (time.perf_counter_ns() - start) / 1000))
     return train.sparkSession.createDataFrame(runs, "predictor string, duration_us double")
 
 

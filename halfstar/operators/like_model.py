@@ -11,13 +11,10 @@ from halfstar.functions.numeric import double
 from halfstar.functions.scale import LIKE
 from halfstar.operators.alternating import Biases
 from halfstar.operators.factors import quick_biases
-from halfstar.operators.skew import Lookup
+from halfstar.operators.skew import Lookup, attach_all
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Draft, Version
 
-# Examples whose biases agree to this step are merged, so the regression iterates over few rows.
-BIAS_STEP = 0.02
-
 _BIASES = ["user_bias", "item_bias"]
 
 
@@ -31,10 +28,16 @@ class LikeModel:
     slopes: dict[str, float]
 
     @classmethod
-    def fit(cls, ratings: DataFrame, threshold: float = LIKE) -> "LikeModel":
-        """Learn from every rating whether it is at least `threshold`."""
+    def fit(
+        cls, ratings: DataFrame, threshold: float = LIKE, bias_step: float | None = None
+    ) -> "LikeModel":
+        """Learn from every rating whether it is at least `threshold`.
+
+        With a `bias_step` such as 0.02, the training biases are rounded to its multiples. Equal
+        examples are merged, so the regression then iterates over few rows.
+        """
         biases = quick_biases(ratings)
-        examples = materialize(_examples(ratings, biases, threshold))
+        examples = materialize(_examples(ratings, biases, threshold, bias_step))
         features = examples.withColumn("features", array_to_vector(F.array(*_BIASES)))
         fitted = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(features)
         slopes = dict(zip(_BIASES, fitted.coefficients.toArray().tolist()))
@@ -56,14 +59,16 @@ class LikeModel:
         """Add `is_cold` and `probability`. An unknown user or item counts as unbiased."""
         terms = (slope * F.coalesce(bias, F.lit(0.0)) for bias, slope in self.slopes.items())
         log_odds = sum(terms, F.lit(self.intercept))
-        return self.items.attach_to(self.users.attach_to(pairs, "left"), "left").select(
+        return attach_all(pairs, self.users, self.items).select(
             *pairs.columns,
             (F.isnull("user_bias") | F.isnull("item_bias")).alias("is_cold"),
             (1 / (1 + F.exp(-log_odds))).alias("probability"),
         )
 
 
-def _examples(ratings: DataFrame, biases: Biases, threshold: float) -> DataFrame:
+def _examples(
+    ratings: DataFrame, biases: Biases, threshold: float, step: float | None
+) -> DataFrame:
     """Weighted examples whose biases leave out the rating that gives the label.
 
     Biases that had seen the rating would foretell it too well, and the model would be overconfident
@@ -75,7 +80,7 @@ def _examples(ratings: DataFrame, biases: Biases, threshold: float) -> DataFrame
     def without_own(side: str) -> Column:
         others = F.col(f"{side}_count") - 1 + biases.damping
         bias = F.col(f"{side}_bias") - residuals[side] / others
-        return (F.rint(bias / BIAS_STEP) * BIAS_STEP).alias(f"{side}_bias")
+        return (F.rint(bias / step) * step if step else bias).alias(f"{side}_bias")
 
     label = (F.col("rating") >= threshold).cast("double").alias("label")
     observed = (

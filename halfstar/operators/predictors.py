@@ -15,7 +15,7 @@ from halfstar.functions.predictors import DEFAULT_PENALTY, PopularityPenalty
 from halfstar.functions.scale import FIVE_STARS, RatingScale
 from halfstar.operators.baseline import BaselineModel
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.skew import Lookup
+from halfstar.operators.skew import Lookup, attach_all
 from halfstar.operators.statistics import global_mean
 
 Predictor = Callable[[DataFrame, DataFrame], DataFrame]
@@ -55,15 +55,6 @@ def predict_popularity(
     return model.score(pairs.select(*PAIR), model.predictions.penalized(penalty))
 
 
-BUILT_IN: dict[str, Predictor] = {
-    "global": predict_global,
-    "user": predict_user_mean,
-    "item": predict_item_mean,
-    "baseline": predict_baseline,
-    "popularity": predict_popularity,
-}
-
-
 def predict_additive(
     train: DataFrame, pairs: DataFrame, scale: RatingScale = FIVE_STARS
 ) -> DataFrame:
@@ -88,7 +79,7 @@ def _with_mean(train: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
         "global_prediction": overall,
         f"{side}_prediction": F.coalesce(F.col("total") / F.col("n"), overall),
     }
-    return means.attach_to(pairs, "left").withColumns(predictions).drop("n", "total")
+    return attach_all(pairs, means).withColumns(predictions).drop("n", "total")
 
 
 def _scored(rows: DataFrame, prediction: Column) -> DataFrame:

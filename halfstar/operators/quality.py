@@ -92,17 +92,25 @@ def check_rating_table(
     )
 
 
+def check_deviation_range(
+    rows: DataFrame, scale: RatingScale = FIVE_STARS, users: Lookup | None = None
+) -> DataFrame:
+    """Check the normalized deviation of every finite rating. Only one off the scale can fail."""
+    rated = with_user_mean(_finite_ratings(rows), users)
+    deviation = scale.deviation(F.col("rating"), F.col("user_mean"))
+    return check_range(rated.select(deviation.alias("deviation")), "deviation", -1, 1)
+
+
+def _finite_ratings(rows: DataFrame) -> DataFrame:
+    return rows.where(has_ids() & is_finite(F.col("rating")))
+
+
 def check_model_invariants(
     rows: DataFrame, pairs: DataFrame, scale: RatingScale = FIVE_STARS
 ) -> DataFrame:
     """Fit on every finite rating, on the scale or not, and check the model's ranges and reach."""
-    ratings = rows.where(has_ids() & is_finite(F.col("rating")))
-    model = BaselineModel.fit(ratings, scale)
-    deviation = scale.deviation(F.col("rating"), F.col("user_mean"))
-    fitted = run_checks(
-        with_user_mean(ratings, model.users),
-        {"deviation_range": _within(deviation, -1, 1, F.count("*"))},
-    )
+    model = BaselineModel.fit(_finite_ratings(rows), scale)
+    fitted = check_deviation_range(rows, scale, model.users)
     predictions, n_scored = model.predictions, F.count("user_mean")
     scored = run_checks(
         model.with_statistics(pairs),

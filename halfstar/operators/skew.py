@@ -22,6 +22,8 @@ MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
 # Tasks get more rows after all, rather than outnumber the session's partitions beyond this factor.
 MAX_WAVES = 16
+# A lookup with this many narrow rows at most can go to every task.
+MAX_BROADCAST_KEYS = 200_000
 SALT = "_salt"
 
 
@@ -140,6 +142,21 @@ class Lookup:
         return scattered.join(repeated, [*keys, SALT], how).drop(SALT)
 
 
+def attach_all(facts: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Left-join `facts` to lookups that have one key column and were built from other rows.
+
+    A key may be hot here that was not there. So a lookup is broadcast if it is small, and is
+    otherwise salted by a count of `facts` itself.
+    """
+    large = [lookup.keys[0] for lookup in lookups if lookup.totals["n_keys"] > MAX_BROADCAST_KEYS]
+    hot = find_hot_keys(facts, facts.count(), *large) if large else {}
+    for lookup in lookups:
+        (key,) = lookup.keys
+        rows = lookup.rows if key in hot else F.broadcast(lookup.rows)
+        facts = replace(lookup, rows=rows, hot=hot.get(key, ())).attach_to(facts, "left")
+    return facts
+
+
 def count_by(rows: DataFrame, key: str, name: str, **totals: Column) -> Lookup:
     """The number of rows of each `key`, in the column `name`."""
     return Lookup.build(rows.groupBy(key).agg(F.count("*").alias(name)), [key], name, **totals)

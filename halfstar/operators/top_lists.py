@@ -50,21 +50,22 @@ def top_unrated(
     n: int = 5,
     users: Lookup | None = None,
     catalog: DataFrame | None = None,
+    shortlists: DataFrame | None = None,
 ) -> DataFrame:
     """For each user and score, the `n` best of the model's items that the user has not `rated`.
 
     A score is an expression over an item's statistics that is linear in `user_mean`. `users` holds
     the `user_mean` of those to serve, by default all of the model's. Ties go to the smaller item,
     and a list is shorter only if the items run out. With a `catalog`, the lists have titles.
+    Given `standing_shortlists`, all items are only read for users who need a deeper chart.
     """
-    score = F.coalesce(*(F.when(F.col("predictor") == name, scores[name]) for name in scores))
-    search = _Search(model, rated.select(*PAIR), score, n, catalog)
+    search = _Search(_Charts(model, _by_predictor(scores)), rated.select(*PAIR), n, catalog)
     predictor = F.explode(F.lit(list(scores))).alias("predictor")
     wanted = (users or model.users).select("user_mean", predictor)
 
     depth = max(FIRST_DEPTH, 2 * n)
     if depth == FIRST_DEPTH:
-        served, waiting, n_waiting = search.serve_from_first_charts(wanted)
+        served, waiting, n_waiting = search.serve_from_first_charts(wanted, shortlists)
     else:
         served, waiting, n_waiting = search.serve_from_deep_charts(wanted, depth)
     lists = [served]
@@ -75,23 +76,48 @@ def top_unrated(
     return reduce(DataFrame.unionByName, lists)
 
 
+def standing_shortlists(model: BaselineModel, scores: Mapping[str, Column]) -> DataFrame:
+    """The items that can be on a first chart for any mean, for a model that serves many times."""
+    low, width = model.scale.low, (model.scale.high - model.scale.low) / MEAN_RANGES
+    ranges = model.items.rows.sparkSession.range(-1, MEAN_RANGES + 1, numPartitions=1)
+    ends = ranges.select(
+        F.col("id").alias("range"),
+        F.explode(F.lit(list(scores))).alias("predictor"),
+        model.scale.clamp(low + F.col("id") * width).alias("low_mean"),
+        model.scale.clamp(low + (F.col("id") + 1) * width).alias("high_mean"),
+    )
+    return _Charts(model, _by_predictor(scores)).shortlists(ends, FIRST_DEPTH)
+
+
+def _by_predictor(scores: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("predictor") == name, scores[name]) for name in scores))
+
+
+def _shared_means(wanted: Lookup) -> Lookup:
+    """The charts that are wanted. Whole-star means are so common that theirs are hot keys."""
+    return Lookup.build(wanted.rows.groupBy(*_CHART).count(), _CHART, "count")
+
+
 @dataclass(frozen=True)
 class _Search:
     """Each `serve_` step returns the lists it completes, who still waits, and how many do."""
 
-    model: BaselineModel
+    charts: "_Charts"
     rated: DataFrame
-    score: Column
     n: int
     catalog: DataFrame | None
 
-    def serve_from_first_charts(self, wanted: Lookup) -> tuple[DataFrame, Lookup, int]:
+    def serve_from_first_charts(
+        self, wanted: Lookup, shortlists: DataFrame | None
+    ) -> tuple[DataFrame, Lookup, int]:
         """Mark rated positions in a bit mask, from which a rank follows without sorting."""
-        shortlists = self._shortlists(wanted.rows, FIRST_DEPTH)
-        charts = materialize(self._charts(wanted.rows, shortlists, FIRST_DEPTH))
+        means = _shared_means(wanted)
+        if shortlists is None:
+            shortlists = self.charts.shortlists(self.charts.ends(means), FIRST_DEPTH)
+        charts = materialize(self.charts.best(means, shortlists, FIRST_DEPTH))
         bit, taken = F.expr("shiftleft(1L, position - 1)"), F.col("taken")
         runs_out = (F.bit_count(taken) > FIRST_DEPTH - self.n) & (self._n_items > FIRST_DEPTH)
-        by_item = self.model.items.with_rows
+        by_item = self.charts.model.items.with_rows
         shortlisted = by_item(shortlists).attach_to(self.rated, "left_semi")
         masks, counts = materialize_with(
             by_item(charts)
@@ -100,11 +126,10 @@ class _Search:
             .agg(F.bit_or(bit).alias("taken")),
             n_waiting=F.count_if(runs_out),
         )
+        masked = wanted.rows.join(masks.drop("user_mean"), _LIST, "left").fillna({"taken": 0})
         served = (
-            wanted.rows.join(masks.drop("user_mean"), _LIST, "left")
-            .fillna({"taken": 0})
-            .where(~runs_out)
-            .join(charts, _CHART)
+            means.with_rows(charts)
+            .attach_to(masked.where(~runs_out))
             .withColumn("rank", F.col("position") - F.bit_count(taken.bitwiseAND(bit - 1)))
             .where((F.col("rank") <= self.n) & (taken.bitwiseAND(bit) == 0))
             .select(*_COLUMNS)
@@ -117,41 +142,60 @@ class _Search:
 
     def serve_from_deep_charts(self, wanted: Lookup, depth: int) -> tuple[DataFrame, Lookup, int]:
         """Offer whole charts. These users rated most of the last ones, which bounds the work."""
+        means = _shared_means(wanted)
+        ends = self.charts.ends(means)
         if depth >= self._n_items:
-            everything = self._scored(wanted.rows, self._lines(wanted.rows))
-            return self._best_unrated(wanted, everything), wanted, 0
-        charts = self._charts(wanted.rows, self._shortlists(wanted.rows, depth), depth)
-        lists = materialize(self._best_unrated(wanted, charts))
+            everything = self.charts.scored(means, self.charts.lines(ends))
+            return self._best_unrated(wanted, means.with_rows(everything)), wanted, 0
+        charts = self.charts.best(means, self.charts.shortlists(ends, depth), depth)
+        lists = materialize(self._best_unrated(wanted, means.with_rows(charts)))
         full = lists.where(F.col("rank") == self.n).select(*_LIST)
         rest, counts = materialize_with(wanted.rows.join(full, _LIST, "left_anti"), n=F.count("*"))
         return lists.join(full, _LIST, "left_semi"), wanted.with_rows(rest), counts["n"]
 
-    def _best_unrated(self, wanted: Lookup, scored: DataFrame) -> DataFrame:
+    def _best_unrated(self, wanted: Lookup, charts: Lookup) -> DataFrame:
         rated = wanted.attach_to(self.rated, "left_semi").distinct()
-        offered = wanted.rows.join(scored, _CHART).join(rated, PAIR, "left_anti")
+        offered = charts.attach_to(wanted.rows).join(rated, PAIR, "left_anti")
         lists = top_per_group(offered, _LIST, best_first("prediction"), self.n).select(*_COLUMNS)
         return lists if self.catalog is None else with_titles(lists, self.catalog)
 
-    def _charts(self, wanted: DataFrame, shortlists: DataFrame, depth: int) -> DataFrame:
-        """The `depth` best items, by `position`, for each predictor and mean in `wanted`."""
-        scored = self._scored(wanted, shortlists)
+    @property
+    def _n_items(self) -> int:
+        return self.charts.model.items.totals["n_keys"]
+
+
+@dataclass(frozen=True)
+class _Charts:
+    """The best items for each predictor and mean in a table of `means`."""
+
+    model: BaselineModel
+    score: Column
+
+    def best(self, means: Lookup, shortlists: DataFrame, depth: int) -> DataFrame:
+        """The `depth` best items of each chart, by `position`."""
+        scored = self.scored(means, shortlists)
         charts = top_per_group(scored, _CHART, best_first("prediction"), depth)
         return charts.withColumnRenamed("rank", "position")
 
-    def _scored(self, wanted: DataFrame, shortlists: DataFrame) -> DataFrame:
-        """For each predictor and mean in `wanted`, the items listed for its range, scored."""
-        partitions = partitions_for(wanted.sparkSession, self.model.users.totals["n_keys"] * self.n)
+    def scored(self, means: Lookup, shortlists: DataFrame) -> DataFrame:
+        """For each chart, the items listed for its range, scored."""
+        partitions = partitions_for(shortlists.sparkSession, means.totals["n_keys"] * FIRST_DEPTH)
         return (
-            wanted.select(*_CHART, self._range_of_mean())
-            .distinct()
+            means.rows.select(*_CHART, self._range_of_mean())
             .repartition(partitions, "user_mean")
             .join(shortlists, _RANGE)
             .select(*_CHART, "item_id", self.score.alias("prediction"))
         )
 
-    def _shortlists(self, wanted: DataFrame, depth: int) -> DataFrame:
+    def ends(self, means: Lookup) -> DataFrame:
+        """The lowest and the highest of `means` in each range."""
+        return means.rows.groupBy(self._range_of_mean(), "predictor").agg(
+            F.min("user_mean").alias("low_mean"), F.max("user_mean").alias("high_mean")
+        )
+
+    def shortlists(self, ends: DataFrame, depth: int) -> DataFrame:
         """For each range of means, the items that can be among the `depth` best somewhere in it."""
-        lines = self._lines(wanted)
+        lines = self.lines(ends)
         contenders = lines.join(F.broadcast(_bars(lines, depth)), _RANGE, "left").where(
             "low_bar IS NULL OR low_score >= low_bar OR high_score >= high_bar"
         )
@@ -160,11 +204,8 @@ class _Search:
         firsts = top_per_group(contenders, same_line, ["item_id"], depth)
         return materialize(firsts.select(*_RANGE, *self.model.items.rows.columns))
 
-    def _lines(self, wanted: DataFrame) -> DataFrame:
+    def lines(self, ends: DataFrame) -> DataFrame:
         """For each range of means, each item with its scores at the range's two ends."""
-        ends = wanted.groupBy(self._range_of_mean(), "predictor").agg(
-            F.min("user_mean").alias("low_mean"), F.max("user_mean").alias("high_mean")
-        )
         # A predictor has at most MEAN_RANGES + 2 ranges, which bounds this array and the bars.
         ranges = ends.agg(F.collect_list(F.struct(*ends.columns))).scalar()
         items = self.model.items.rows
@@ -180,10 +221,6 @@ class _Search:
         place = F.least((F.col("user_mean") - scale.low) / (scale.high - scale.low), F.lit(1))
         return F.when(place <= 0, -1).otherwise(F.floor(place * MEAN_RANGES)).alias("range")
 
-    @property
-    def _n_items(self) -> int:
-        return self.model.items.totals["n_keys"]
-
 
 def _bars(lines: DataFrame, depth: int) -> DataFrame:
     """For each range with enough items, scores at its two ends that `depth` items clearly beat.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.scale import FIVE_STARS
-from halfstar.operators import baseline, catalog, evaluation, predictors, quality, trends
+from halfstar.functions.scale import FIVE_STARS, RatingScale
+from halfstar.operators import catalog, evaluation, predictors, quality, trends
 from halfstar.plans import inputs
 from halfstar.sources.tables import read_table
 
@@ -48,18 +48,21 @@ def check_unique_pairs(spark: SparkSession, data_dir: str, strict: bool = False)
     return _outcome(quality.check_unique_pairs(inputs.history(spark, data_dir)), strict)
 
 
-def check_deviation_range(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Whether the normalized deviations of all valid ratings lie from -1 to 1."""
-    deviations = baseline.normalized_deviations(inputs.history(spark, data_dir))
-    return _outcome(quality.check_range(deviations, "deviation", -1, 1), strict)
+def check_deviation_range(
+    spark: SparkSession, data_dir: str, strict: bool = False, scale: RatingScale = FIVE_STARS
+) -> DataFrame:
+    """Whether the normalized deviations of all finite ratings lie from -1 to 1."""
+    rows = read_table(spark, data_dir, "ratings")
+    return _outcome(quality.check_deviation_range(rows, scale), strict)
 
 
-def check_prediction_range(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def check_prediction_range(
+    spark: SparkSession, data_dir: str, strict: bool = False, scale: RatingScale = FIVE_STARS
+) -> DataFrame:
     """Whether the popularity penalty leaves all held-out predictions on the rating scale."""
     pairs = inputs.held_out_pairs(spark, data_dir)
-    scored = predictors.predict_popularity(inputs.history(spark, data_dir), pairs)
-    checks = quality.check_range(scored, "prediction", FIVE_STARS.low, FIVE_STARS.high)
-    return _outcome(checks, strict)
+    scored = predictors.predict_popularity(inputs.history(spark, data_dir, scale), pairs, scale)
+    return _outcome(quality.check_range(scored, "prediction", scale.low, scale.high), strict)
 
 
 def check_coverage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

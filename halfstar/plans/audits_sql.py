@@ -29,6 +29,7 @@ def _range_check(name: str, predictor: str) -> str:
     return _check(name, f"{rows} AND prediction BETWEEN 1 - 1e-9 AND 5 + 1e-9", rows)
 
 
+_UNCLEANED = f"train AS (FROM ratings WHERE {HAS_IDS} AND isfinite(rating))"
 _DEVIATION_RANGE = _check(
     "deviation_range",
     f"train JOIN users USING (user_id) WHERE abs({DEVIATION}) <= 1 + 1e-9",
@@ -40,7 +41,7 @@ CHECK_RATINGS = f"""
 {_table_checks("ratings", 80_000)} UNION ALL {_table_checks("test_ratings", 20_000)}"""
 
 CHECK_MODEL_INVARIANTS = f"""
-WITH train AS (FROM ratings WHERE {HAS_IDS} AND isfinite(rating)), {TEST_PAIRS}, {SCORED}
+WITH {_UNCLEANED}, {TEST_PAIRS}, {SCORED}
 {_DEVIATION_RANGE}
 UNION ALL {_range_check("baseline_range", "baseline")}
 UNION ALL {_range_check("popularity_range", "popularity")}
@@ -51,7 +52,7 @@ CHECK_ROW_COUNT = f"WITH {TRAIN} {_check('row_count', 'train', 'range(80000)')}"
 CHECK_UNIQUE_PAIRS = f"""
 WITH {TRAIN} {_check("pairs_unique", "(SELECT DISTINCT user_id, item_id FROM train)", "train")}"""
 
-CHECK_DEVIATION_RANGE = f"WITH {TRAIN}, {MODEL} {_DEVIATION_RANGE}"
+CHECK_DEVIATION_RANGE = f"WITH {_UNCLEANED}, {MODEL} {_DEVIATION_RANGE}"
 
 CHECK_PREDICTION_RANGE = f"""
 WITH {TRAIN}, {TEST_PAIRS}, {SCORED} {_range_check("prediction_range", "popularity")}"""

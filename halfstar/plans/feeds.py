@@ -10,7 +10,15 @@ from halfstar.operators.baseline import BaselineModel
 from halfstar.plans import inputs
 from halfstar.sources.store import TableStore
 from halfstar.sources.tables import stream_table
-from halfstar.streaming import aggregates, current_means, lines, recommendations, sessions, trending
+from halfstar.streaming import (
+    aggregates,
+    current_means,
+    errors,
+    lines,
+    recommendations,
+    sessions,
+    trending,
+)
 from halfstar.streaming.sinks import finish
 
 
@@ -79,8 +87,8 @@ def stream_prediction_error(
     """The daily error and coverage of the history's baseline model on the feed's ratings."""
     store = inputs.output_store(spark, output_dir)
     model = _fixed_model(spark, data_dir, store)
-    finish(aggregates.start_daily_errors(_events(spark, data_dir), model, store.path))
-    return store.read(aggregates.DAILY_ERRORS)
+    finish(errors.start_daily_errors(_events(spark, data_dir), model, store.path))
+    return errors.daily_errors(store.latest())
 
 
 def stream_recommendations(

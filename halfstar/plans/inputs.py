@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.functions.scale import FIVE_STARS, RatingScale
 from halfstar.operators.baseline import BaselineModel
 from halfstar.operators.cleaning import RATING, rating_pairs, valid_ratings
 from halfstar.operators.personal import append_ratings
@@ -17,9 +18,9 @@ EXPECTED_TRAIN_ROWS = 80_000
 EXPECTED_TEST_ROWS = 20_000
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
+def history(spark: SparkSession, data_dir: str, scale: RatingScale = FIVE_STARS) -> DataFrame:
     """The valid ratings that models are fitted on."""
-    return valid_ratings(read_table(spark, data_dir, "ratings"))
+    return valid_ratings(read_table(spark, data_dir, "ratings"), scale)
 
 
 def held_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,8 @@ def merge_rating_events(
     """Each user's current rating of each item, after applying the feed to the stored history."""
     store = inputs.output_store(spark, output_dir)
     if not store.exists():
-        current.load_history(store, inputs.history(spark, data_dir))
-    current.apply_events(store, read_table(spark, data_dir, "rating_events"))
-    return current.current_ratings(store)
+        with store.publishing() as draft:
+            current.load_history(draft, inputs.history(spark, data_dir))
+    with store.publishing() as draft:
+        current.apply_events(draft, read_table(spark, data_dir, "rating_events"))
+    return current.current_ratings(draft)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import also_liked, item_similarity, newcomers, personal, predictors
 from halfstar.operators.baseline import BaselineModel
-from halfstar.operators.catalog import with_titles
+from halfstar.operators.catalog import with_few_titles
 from halfstar.operators.top_lists import built_in_scores, top_unrated
 from halfstar.plans import inputs
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_table
 from halfstar.sources.text import sheet_catalog
 
@@ -49,7 +50,7 @@ def recommend_popularity(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 def titled_recommendations(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The sheet owner's best unrated items by the baseline, with their titles from the sheet."""
     catalog = sheet_catalog(inputs.sheet(spark, data_dir))
-    return with_titles(recommend_baseline(spark, data_dir, n), catalog)
+    return with_few_titles(materialize(recommend_baseline(spark, data_dir, n)), catalog)
 
 
 def recommend_all_users(
@@ -80,7 +81,8 @@ def recommend_newcomers(
     ratings, catalog = inputs.history(spark, data_dir), inputs.movies(spark, data_dir)
     with inputs.output_store(spark, output_dir).publishing() as draft:
         draft.replace("lists", newcomers.newcomer_lists(ratings, sheets, catalog, n))
-        draft.export_json("records", newcomers.list_records(draft.read("lists")))
+        records = newcomers.list_records(draft.read("lists"))
+        draft.export("records", records, "json", ignoreNullFields=False)
         draft.replace("thin_sheets", newcomers.thin_sheets(sheets))
     return draft.read("lists")
 

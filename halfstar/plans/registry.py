@@ -15,6 +15,7 @@ from halfstar.plans import (
     measuring,
     prediction,
     profiles,
+    publishing,
     recommending,
     reports,
 )
@@ -27,6 +28,7 @@ MODULES = (
     prediction,
     measuring,
     recommending,
+    publishing,
     graphs,
     estimates,
     learning,

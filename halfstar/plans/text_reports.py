@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import FIVE_STARS, RatingScale
 from halfstar.operators.baseline import BaselineModel
-from halfstar.operators.catalog import with_titles
+from halfstar.operators.catalog import with_few_titles
 from halfstar.operators.cleaning import rating_pairs
 from halfstar.operators.durations import duration_summary, time_predictors
 from halfstar.operators.evaluation import compare_predictors
@@ -82,7 +82,7 @@ def report_predictions(
     if report_path:
         document = json_reports.errors_document(errors.collect())
         if runs is None and timed_runs:
-            runs = time_predictors(fitted, rating_pairs(held_out), timed_runs)
+            runs = time_predictors(fitted, rating_pairs(held_out), timed_runs, scale)
         if runs is not None:
             reported = runs.where(F.col("predictor").isin(*json_reports.METHODS))
             document |= json_reports.durations_document(duration_summary(reported).collect())
@@ -124,8 +124,9 @@ def report_recommendations(
         log.info("personal ratings: %s", draft.read("profile").first().asDict())
 
         combined = append_ratings(lines.typed, text.sheet_ratings(entries, user_id))
-        lists = personal_lists(BaselineModel.fit(combined, scale), combined, user_id, n)
-        draft.replace("recommendations", with_titles(lists, text.sheet_catalog(entries)))
+        model = BaselineModel.fit(combined, scale)
+        lists = materialize(personal_lists(model, combined, user_id, n))
+        draft.replace("recommendations", with_few_titles(lists, text.sheet_catalog(entries)))
     recommendations = draft.read("recommendations")
     if report_path:
         document = json_reports.recommendations_document(recommendations.collect())

@@ -23,11 +23,10 @@ class Files:
         system, location = self._locate(pattern)
         return [match.getPath().getName() for match in system.globStatus(location) or ()]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those that match a glob pattern, if any does."""
-        system, location = self._locate(pattern)
-        matches = system.globStatus(location)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        system, location = self._locate(path)
+        return system.exists(location)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

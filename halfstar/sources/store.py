@@ -5,6 +5,7 @@ adds one small file to `manifests/` that lists the segments of each table. Reade
 manifest, so a run that stops early changes nothing for them. Nothing is overwritten or deleted.
 """
 
+import bisect
 import copy
 import json
 import uuid
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.sources.buckets import BUCKET, laid_out
 from halfstar.sources.files import Files
 from halfstar.sources.scratch import write_table
 
@@ -42,7 +44,13 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return self._combine(name, self.folders(name))
+        rows = self._combine(name, self.folders(name))
+        marker = self._tables[name].get("deleted_if_null")
+        return rows.where(F.isnotnull(marker)) if marker else rows
+
+    def exported(self, name: str) -> str:
+        """The folder of the files that `export` wrote."""
+        return f"{self._path}/{self.facts[name]}"
 
     def _combine(self, name: str, folders: Sequence[str]) -> DataFrame:
         """The rows of some segments, without those whose key occurs in a later one."""
@@ -82,26 +90,30 @@ class Draft(Version):
         self._tables[name] = {"schema": rows.schema.jsonValue(), "keys": [], "segments": [segment]}
         return measured
 
-    def export_json(self, name: str, rows: DataFrame) -> None:
-        """Write `rows` as JSON lines for other systems; the fact `name` tells their folder."""
+    def export(self, name: str, rows: DataFrame, kind: str, **options: Any) -> None:
+        """Write `rows` as json or text for other systems; the fact `name` tells their folder."""
         self.facts[name] = f"data/{name}-{uuid.uuid4().hex}"
-        rows.write.json(f"{self._path}/{self.facts[name]}", ignoreNullFields=False)
+        rows.write.save(self.exported(name), kind, **options)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as read back."""
         return self.upsert(name, rows, keys=())
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], deleted_if_null: str | None = None
+    ) -> DataFrame:
         """Put `rows` in place of all stored rows with the same `keys`; return them as read back.
 
-        Only `rows` are written; the stored rows that they hide are left out on reading.
+        Only `rows` are written; the stored rows that they hide are left out on reading. So are
+        rows with a null in the column `deleted_if_null`, which thereby only delete.
         """
         self.declare(name, rows.schema)
         table = self._tables[name]
         segment, measured = self._write(name, rows)
         if not measured["n_rows"]:
             return self._combine(name, [])
-        table.update(keys=list(keys), segments=[*table["segments"], segment])
+        table["segments"].append(segment)
+        table.update(keys=list(keys), deleted_if_null=deleted_if_null)
         written = self._combine(name, self.folders(name)[-1:])
         if len(table["segments"]) >= MAX_SEGMENTS:
             self._compact(name)
@@ -122,6 +134,7 @@ class Draft(Version):
     ) -> tuple[dict[str, Any], dict[str, Any]]:
         folder = f"data/{name}-{uuid.uuid4().hex}"
         path = f"{self._path}/{folder}"
+        rows = laid_out(rows) if BUCKET in rows.columns else rows
         _, measured = write_table(rows, path, partition_by, n_rows=F.count("*"), **totals)
         return {"folder": folder, "n_rows": measured["n_rows"]}, measured
 
@@ -157,7 +170,7 @@ class TableStore:
         yield Draft(self._spark, self.path, manifest)
         if manifest != last:
             manifest["version"] += 1
-            path = f"{self.path}/manifests/{manifest['version']:012d}.json"
+            path = self._manifest_path(manifest["version"])
             self._files.write_text(path, json.dumps(manifest, indent=2), replace=False)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -177,5 +190,16 @@ class TableStore:
         return [f"{self.path}/{folder}" for folder in folders if json.dumps(folder) not in manifest]
 
     def _last_manifest(self) -> dict[str, Any] | None:
-        path = self._files.last_match(f"{self.path}/manifests/*.json")
-        return json.loads(self._files.read_text(path)) if path else None
+        """Versions are numbered without gaps, so the last is found by bisection, not listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        last = bisect.bisect_left(range(1, beyond), True, key=is_missing)
+        return json.loads(self._files.read_text(self._manifest_path(last))) if last else None
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:012d}.json"

@@ -137,6 +137,20 @@ def sheet_catalog(sheet: DataFrame) -> DataFrame:
     )
 
 
+def rating_line() -> Column:
+    """A row's `user_id`, `item_id` and `rating` as a rating line."""
+    digits = F.col("rating").cast("string")
+    # Spark writes very small and very large numbers with an exponent, which a line may not have.
+    plain = F.when(digits.contains("E"), F.format_string("%.30f", "rating")).otherwise(digits)
+    return F.concat_ws("\t", "user_id", "item_id", plain)
+
+
+def blank_sheet_line() -> Column:
+    """A row's `item_id` and `title` as an unrated sheet line. Line breaks become spaces."""
+    title = F.translate(F.coalesce("title", F.lit("")), "\r\n", "  ")
+    return F.concat_ws(",", "item_id", title, F.lit(""))
+
+
 def read_ratings(
     spark: SparkSession, path: str, *, strict: bool = True, scale: RatingScale = FIVE_STARS
 ) -> DataFrame:

@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.scale import LIKE
-from halfstar.operators.baseline import BaselineModel
 from halfstar.operators.cleaning import rate_events
-from halfstar.operators.evaluation import abs_error
 from halfstar.operators.reshape import row_per_case
 from halfstar.operators.statistics import rating_measures
 from halfstar.streaming.sinks import start_appends, start_upserts
 
 STATISTICS = "statistics"
 DAILY_RATINGS = "daily_ratings"
-DAILY_ERRORS = "daily_errors"
 
 # An event is late if it is received more than this many hours after the user rated.
 MAX_DELAY_HOURS = 24
@@ -38,7 +35,7 @@ def start_statistics(events: DataFrame, folder: str, interval: str | None = None
     """Keep the count, mean and range of all ratings, of each user's and of each item's."""
     ids = {"global": F.lit(0).cast("bigint"), "user": F.col("user_id"), "item": F.col("item_id")}
     sides = row_per_case("side", {side: {"id": key} for side, key in ids.items()})
-    ratings = _once(rate_events(events)).select(sides, "rating")
+    ratings = first_deliveries(rate_events(events)).select(sides, "rating")
     statistics = ratings.groupBy("side", "id").agg(*rating_measures())
     return start_upserts(statistics, folder, STATISTICS, ["side", "id"], interval)
 
@@ -48,7 +45,7 @@ def start_daily_ratings(
 ) -> StreamingQuery:
     """Keep each item's count, mean and likes per day of rating, without the late events."""
     daily = (
-        _once(rate_events(events).where(~_is_late()))
+        first_deliveries(rate_events(events).where(~_is_late()))
         .groupBy("item_id", F.to_date("rated_at").alias("rated_on"))
         .agg(
             F.count("*").alias("n_ratings"),
@@ -63,28 +60,12 @@ def start_late_events(
     events: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the late and undated events, which `start_daily_ratings` leaves out, to a table."""
-    return start_appends(_once(rate_events(events).where(_is_late())), folder, interval=interval)
+    late = first_deliveries(rate_events(events).where(_is_late()))
+    return start_appends(late, folder, interval=interval)
 
 
-def start_daily_errors(
-    events: DataFrame, model: BaselineModel, folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep a fixed model's baseline error and coverage per day of arrival."""
-    is_scored = F.isnotnull("user_mean")
-    errors = (
-        model.with_statistics(_once(rate_events(events, model.scale)))
-        .groupBy(F.to_date("received_at").alias("received_on"))
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count_if(is_scored).alias("n_scored"),
-            F.count_if(is_scored & F.isnull("item_deviation")).alias("n_cold_item"),
-            F.avg(abs_error(model.predictions.baseline)).alias("mae"),
-        )
-    )
-    return start_upserts(errors, folder, DAILY_ERRORS, ["received_on"], interval)
-
-
-def _once(events: DataFrame) -> DataFrame:
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The stream of `events` with each event once."""
     return events.dropDuplicates([name for name in ("event_id", _CLOCK) if name in events.columns])
 
 

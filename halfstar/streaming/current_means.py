@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.current import DECISIONS, event_decisions, overruling
+from halfstar.sources.buckets import BUCKET, in_buckets_of, with_bucket
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Draft, Version
 from halfstar.streaming.sinks import start_batches
 
 # Sums are decimals, so that taking a rating back leaves no trace of it.
 _EXACT = "decimal(38,15)"
-_TOTALS = f"item_id bigint, n_current bigint, rating_sum {_EXACT}, n_pairs bigint"
+_TOTALS = f"item_id bigint, {BUCKET} int, n_current bigint, rating_sum {_EXACT}, n_pairs bigint"
 
 
 def start_current_means(
@@ -20,10 +21,10 @@ def start_current_means(
 ) -> StreamingQuery:
     """Keep the deciding event of each pair, and each item's totals over those events.
 
-    A batch moves the totals by what it changes about the decisions. Both tables are published
-    together, so a batch that comes again finds nothing to change.
+    A batch moves the totals by what it changes about the decisions. It reads only the buckets of
+    its own pairs and items.
     """
-    tables = {DECISIONS: event_decisions(events).schema, "totals": _TOTALS}
+    tables = {DECISIONS: _decisions(events).schema, "totals": _TOTALS}
     return start_batches(events, folder, tables, _apply, interval)
 
 
@@ -37,17 +38,25 @@ def current_means(version: Version) -> DataFrame:
     )
 
 
+def _decisions(events: DataFrame) -> DataFrame:
+    return with_bucket(event_decisions(events), *PAIR)
+
+
 def _apply(batch: DataFrame, draft: Draft) -> None:
-    changes = materialize(overruling(event_decisions(batch), draft.read(DECISIONS)))
-    draft.upsert(DECISIONS, changes.drop("previous"), PAIR)
-    moves = changes.groupBy("item_id").agg(
+    decisions = materialize(_decisions(batch))
+    stored = draft.read(DECISIONS).where(in_buckets_of(decisions))
+    changes = materialize(overruling(decisions, stored))
+    draft.upsert(DECISIONS, changes.drop("previous"), [*PAIR, BUCKET])
+
+    by_item, item = with_bucket(changes, "item_id"), ["item_id", BUCKET]
+    moves = by_item.groupBy(*item).agg(
         (F.count("rating") - F.count("previous.rating")).alias("n_current"),
         F.sum(_exact("rating") - _exact("previous.rating")).cast(_EXACT).alias("rating_sum"),
         F.count_if(F.isnull("previous")).alias("n_pairs"),
     )
-    before = draft.read("totals").join(moves, "item_id", "left_semi")
-    sums = (F.sum(name).alias(name) for name in moves.drop("item_id").columns)
-    draft.upsert("totals", moves.unionByName(before).groupBy("item_id").agg(*sums), ["item_id"])
+    before = draft.read("totals").where(in_buckets_of(by_item)).join(moves, "item_id", "left_semi")
+    sums = (F.sum(name).alias(name) for name in moves.drop(*item).columns)
+    draft.upsert("totals", moves.unionByName(before).groupBy(*item).agg(*sums), item)
 
 
 def _exact(rating: str) -> Column:

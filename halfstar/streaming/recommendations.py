@@ -1,15 +1,15 @@
 """Refreshing a user's list whenever they rate something, under a fixed item model."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.baseline import BaselineModel, user_lookup, user_totals
 from halfstar.operators.cleaning import RATING, rate_events
 from halfstar.operators.skew import count_by
-from halfstar.operators.top_lists import built_in_scores, top_unrated
+from halfstar.operators.top_lists import built_in_scores, standing_shortlists, top_unrated
+from halfstar.sources.buckets import in_buckets_of, with_bucket
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import Draft, Version
+from halfstar.sources.store import Draft, TableStore, Version
 from halfstar.streaming.sinks import start_batches
 
 _SCHEMA = "user_id bigint, rank int, item_id bigint, prediction double"
@@ -26,20 +26,29 @@ def start_recommendations(
     """Replace the lists of the users in each batch, and leave everybody else's.
 
     `model` was fitted on `history`. A user's mean and rated items come from the history and all
-    their events so far; the items' deviations and penalties never change.
+    their events so far; the items' deviations and penalties never change. So the first run lays the
+    history out by user and picks the items that can lead a list. A batch then reads only the
+    buckets of its users, and those items.
     """
     scores = built_in_scores(model, "popularity")
+    with TableStore(events.sparkSession, folder).publishing() as first:
+        if "history" not in first:
+            first.replace("history", with_bucket(history.select(*RATING), "user_id"))
+            first.replace("shortlists", standing_shortlists(model, scores))
 
     def refresh(batch: DataFrame, draft: Draft) -> None:
-        active = count_by(draft.append("events", batch), "user_id", "n_events")
-        recent = active.attach_to(draft.read("events"), "left_semi").distinct()
-        earlier = active.attach_to(history, "left_semi")
+        arrived = draft.append("events", with_bucket(batch, "user_id"))
+        active, touched = count_by(arrived, "user_id", "n_events"), in_buckets_of(arrived)
+        recent = active.attach_to(draft.read("events").where(touched), "left_semi").distinct()
+        earlier = draft.read("history").where(touched)
+        earlier = model.users.with_rows(active.rows).attach_to(earlier, "left_semi")
         theirs = materialize(recent.select(*RATING).unionByName(earlier.select(*RATING)))
-        lists = top_unrated(model, theirs, scores, n, user_lookup(user_totals(theirs)))
+        users = user_lookup(user_totals(theirs))
+        lists = top_unrated(model, theirs, scores, n, users, shortlists=draft.read("shortlists"))
         # A row that holds only the user clears the list of one who has rated everything.
         cleared = active.rows.select("user_id")
         changes = lists.drop("predictor").unionByName(cleared, allowMissingColumns=True)
-        draft.upsert("lists", changes, ["user_id"])
+        draft.upsert("lists", changes, ["user_id"], deleted_if_null="rank")
 
     ratings = rate_events(events, model.scale).select("event_id", *RATING)
     return start_batches(ratings, folder, {"lists": _SCHEMA}, refresh, interval)
@@ -47,4 +56,4 @@ def start_recommendations(
 
 def stored_lists(version: Version) -> DataFrame:
     """The lists in a store that `start_recommendations` writes."""
-    return version.read("lists").where(F.isnotnull("rank"))
+    return version.read("lists")

@@ -2,7 +2,7 @@
 
 An event that comes out of order can join two stored sessions into one, however old they are. A
 batch therefore reopens those sessions of its users that it could touch, and rebuilds them from the
-stored events.
+stored events. Both tables are laid out by user, and it reads only the buckets of its own.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.cleaning import RATING, rate_events
 from halfstar.operators.skew import Lookup
+from halfstar.sources.buckets import BUCKET, in_buckets_of, with_bucket
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Draft, Version
 from halfstar.streaming.sinks import start_batches
@@ -20,7 +21,7 @@ GAP_MINUTES = 30
 _SESSION = ["user_id", "started_at"]
 _SCHEMA = (
     "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
-    "n_ratings bigint, n_items bigint, mean_rating double"
+    f"n_ratings bigint, n_items bigint, mean_rating double, {BUCKET} int"
 )
 
 
@@ -30,13 +31,14 @@ def start_sessions(
     """Keep a table of sessions, including each user's last one, which may still grow."""
 
     def rebuild(batch: DataFrame, draft: Draft) -> None:
-        arrivals = (
-            draft.append("events", batch)
-            .groupBy("user_id")
-            .agg(F.min("received_at").alias("since"), F.count("*").alias("n"))
+        arrived = draft.append("events", with_bucket(batch, "user_id"))
+        touched = in_buckets_of(arrived)
+        arrivals = arrived.groupBy("user_id").agg(
+            F.min("received_at").alias("since"), F.count("*").alias("n")
         )
         reopened = materialize(
-            stored_sessions(draft)
+            draft.read("sessions")
+            .where(touched)
             .join(arrivals, "user_id")
             .where(F.col("since") - F.col("ended_at") <= _minutes(gap_minutes))
         )
@@ -50,12 +52,13 @@ def start_sessions(
         )
         # A literal bound lets the scan skip the files of earlier days.
         first_day = F.date_from_unix_date(F.lit(cutoffs.totals["first_day"]))
-        recent = draft.read("events").where(F.col("received_at") >= first_day)
+        recent = draft.read("events").where(touched & (F.col("received_at") >= first_day))
         affected = cutoffs.attach_to(recent).where(F.col("received_at") >= F.col("since"))
         rebuilt = sessions(materialize(affected.select(*batch.columns).distinct()), gap_minutes)
         # A row that holds only its key hides a session that has been merged into another.
         changes = rebuilt.unionByName(reopened.select(*_SESSION), allowMissingColumns=True)
-        draft.upsert("sessions", changes, _SESSION)
+        changes = with_bucket(changes, "user_id")
+        draft.upsert("sessions", changes, [*_SESSION, BUCKET], deleted_if_null="n_ratings")
 
     ratings = rate_events(events).select("event_id", *RATING, "received_at")
     return start_batches(ratings, folder, {"sessions": _SCHEMA}, rebuild, interval)
@@ -63,7 +66,7 @@ def start_sessions(
 
 def stored_sessions(version: Version) -> DataFrame:
     """The sessions in a store that `start_sessions` writes."""
-    return version.read("sessions").where(F.isnotnull("n_ratings"))
+    return version.read("sessions").drop(BUCKET)
 
 
 def sessions(ratings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:

@@ -30,7 +30,7 @@ def start_batches(
     """Give each micro-batch to `apply_batch` with a draft of the store in `folder`.
 
     The store's `tables`, given by their schemas, start empty. All that a batch changes is published
-    at once. After a stop the last batch may come again, so applying it twice must do no harm. With
+    at once, along with its number, so a batch that comes again after a stop is passed over. With
     an `interval` such as "1 minute" the query keeps running; without one it ends when it has caught
     up.
     """
@@ -38,10 +38,15 @@ def start_batches(
         for name, schema in tables.items():
             first.declare(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with scratch_scope(spark), TableStore(spark, folder).publishing() as draft:
-            apply_batch(batch, draft)
+            if draft.facts.get("last_batch") == batch_id:
+                # Spark commits the state of a query only if its batch is run.
+                batch.write.save(format="noop", mode="append")
+            else:
+                apply_batch(batch, draft)
+                draft.facts["last_batch"] = batch_id
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     return _start(stream.sparkSession, writer, f"{folder}/_checkpoint", interval)

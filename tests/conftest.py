@@ -3,9 +3,11 @@
 import os
 from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 
 from halfstar.session import build_session
+from halfstar.sources import scratch
 from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
@@ -77,3 +79,17 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(monkeypatch):
     samples.lower_thresholds(monkeypatch)
+
+
+@pytest.fixture
+def written_tables(monkeypatch):
+    """The columns and the number of rows of every scratch table that a test writes."""
+    tables, write = [], scratch.write_table
+
+    def noted_write(rows, path, **totals):
+        written = write(rows, path, **totals)
+        tables.append((rows.columns, pyarrow.dataset.dataset(path).count_rows()))
+        return written
+
+    monkeypatch.setattr(scratch, "write_table", noted_write)
+    return tables

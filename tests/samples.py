@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from halfstar.operators import baskets, pairs, skew
+from halfstar.operators import baskets, pairs, skew, starter
 from halfstar.sources.tables import SCHEMAS
 
 # Ten ratings with a global mean of 3.2, few enough to work every result out by hand.
@@ -84,6 +84,8 @@ def lower_thresholds(patch):
     """Make a few rows take the paths that are meant for hot keys and large groups."""
     patch.setattr(skew, "MIN_HOT_ROWS", 10)
     patch.setattr(skew, "MIN_ROWS_PER_TASK", 1000)
+    patch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    patch.setattr(starter, "SHORTLIST", 8)
     patch.setattr(pairs, "CHUNK", 8)
     patch.setattr(baskets, "CHUNK", 8)
     patch.setattr(baskets, "BLOCK_ENTRIES", 120)

@@ -1,10 +1,13 @@
 """The three reports from text files to JSON, and running a job by name."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from halfstar.cli import main
+from halfstar.functions.scale import RatingScale
+from halfstar.operators import predictors
 from halfstar.plans.registry import JOBS
 from tests.samples import TEST, TRAIN, write_tables
 
@@ -89,11 +92,16 @@ def test_prediction_report(files):
     }
 
 
-def test_prediction_report_with_fresh_run_times(files):
-    inputs = ["--train", files / "train", "--test", files / "test"]
+def test_prediction_report_with_fresh_run_times(files, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.durations.predictors", timed := Mock(wraps=predictors))
+    inputs = ["--train", files / "train", "--test", files / "test", "--scale", "0:10"]
     assert run("predict", *inputs, "--timed-runs", 1, "--json", files / "report.json") == 0
     *durations, ratio = report(files)["Q3.1.5"].values()
     assert all(0 < run["min"] == run["max"] for run in durations) and ratio > 0
+    # The global mean is timed without scoring any pair.
+    scoring = [name for name, _, _ in timed.method_calls]
+    assert scoring == ["predict_user_mean", "predict_item_mean", "predict_baseline"]
+    assert timed.predict_baseline.call_args.args[2] == RatingScale(0, 10)
 
 
 def test_recommendation_report(files, caplog):
@@ -119,6 +127,20 @@ def test_an_option_that_a_job_lacks_is_refused(capsys):
     assert "item_means does not take: strict" in capsys.readouterr().err
 
 
+def test_a_job_that_writes_needs_a_folder_and_leaves_its_report_there(files, small_dir, capsys):
+    with pytest.raises(SystemExit):
+        run("run", "statistics_report", "--data-dir", small_dir)
+    assert "needs --output-dir" in capsys.readouterr().err
+    assert run("run", "statistics_report", "--data-dir", small_dir, "--output-dir", files) == 0
+    assert "Q3.1.1" in json.loads((files / "statistics.json").read_text())
+
+
+def test_a_job_takes_a_scale(spark, tmp_path):
+    options = ["--data-dir", write_tables(tmp_path, ratings=[(1, 10, 9)]), "--scale", "0:10"]
+    assert run("run", "normalized_deviations", *options, "--result", tmp_path / "rows") == 0
+    assert spark.read.parquet(str(tmp_path / "rows")).first().rating == 9
+
+
 def test_listing_the_jobs(capsys):
     assert run("jobs") == 0
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

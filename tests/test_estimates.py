@@ -12,6 +12,7 @@ from halfstar.plans import estimates, inputs
 from halfstar.plans.inputs_sql import SCORED, TEST, TRAIN
 from halfstar.sources.store import TableStore
 from tests.compare import rows_of, run_sql
+from tests.samples import write_tables
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -75,9 +76,7 @@ def test_frequent_items_that_come_first_outlast_a_flood_of_rare_ones(spark):
     assert_frequent_items_found(spark.range(100_000, numPartitions=3).selectExpr(f"{item} item_id"))
 
 
-@pytest.mark.parametrize("max_units", [bootstrap.MAX_UNITS, 512])
-def test_interval_against_resampling_single_users(spark, data_dir, monkeypatch, max_units):
-    monkeypatch.setattr(bootstrap, "MAX_UNITS", max_units)
+def assert_interval_matches_plain_resampling(spark, data_dir):
     users = run_sql(
         f"""WITH {TRAIN}, {TEST}, {SCORED}
         SELECT sum(pair_rows * error) AS error, sum(pair_rows)::DOUBLE AS weight
@@ -93,9 +92,23 @@ def test_interval_against_resampling_single_users(spark, data_dir, monkeypatch,
     assert (row.mae_low, row.mae_high) == pytest.approx((low, high), abs=(high - low) / 5)
 
 
-def test_interval_is_repeatable(spark, small_dir):
-    first, second = (estimates.bootstrap_mae_interval(spark, small_dir).first() for _ in range(2))
-    assert first == second
+def test_interval_against_resampling_single_users(spark, data_dir):
+    assert_interval_matches_plain_resampling(spark, data_dir)
+
+
+def test_interval_over_several_blocks_of_users(spark, tmp_path):
+    stars = np.random.default_rng(4).integers(1, 6, (3 * bootstrap.USERS_PER_BLOCK, 2)).tolist()
+    train, test = ([(user, k, own[k]) for user, own in enumerate(stars)] for k in (0, 1))
+    data_dir = write_tables(tmp_path, ratings=train, test_ratings=test + test[:1] * 9)
+    assert_interval_matches_plain_resampling(spark, data_dir)
+
+
+def test_interval_is_the_same_in_any_partitioning(spark, medium_dir, settings):
+    first = estimates.bootstrap_mae_interval(spark, medium_dir).first()
+    settings("spark.sql.shuffle.partitions", "7")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    model, test = inputs.fitted_model(spark, medium_dir), inputs.held_out(spark, medium_dir)
+    assert bootstrap.mae_interval(model, test.repartition(5)).first() == first
 
 
 def test_estimates_of_nothing(spark, empty_dir):

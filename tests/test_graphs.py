@@ -19,10 +19,11 @@ def test_a_long_chain_is_one_component(ratings_of):
     assert rows_of(sizes) == [(0, 151, 150, 151), (500, 3, 2, 3), (900, 1, 1, 1)]
 
 
-def test_a_tail_is_peeled_off_link_by_link(ratings_of):
+def test_a_tail_is_peeled_off_link_by_link(ratings_of, written_tables):
     ring = [(user, item, 3) for user in (-1, -2) for item in (0, -1)]
     core = connectivity.dense_core(ratings_of([*ring, *ring, *chain(12)]), min_items=2, min_users=2)
     assert rows_of(core) == [("item", -1, 2), ("item", 0, 2), ("user", -2, 2), ("user", -1, 2)]
+    assert sum("other_id" in columns for columns, _ in written_tables) == 1
 
 
 def test_a_walk_from_a_user_without_likes_finds_nothing(ratings_of):

@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from halfstar.operators import segments, vector_search
-from halfstar.operators.factors import FactorModel
+from halfstar.operators.cells import Cells
+from halfstar.operators.factors import FactorModel, FactorSettings, TrainingSet
 from halfstar.plans import learning, prediction
 from halfstar.plans.inputs_sql import MODEL, RATED, SCORED, TEST, TRAIN, ranked_lists
 from halfstar.sources.store import TableStore
@@ -40,15 +41,47 @@ def test_factors_beat_the_means_and_the_baseline(spark, medium_dir):
     assert rows_of(cold) == [(round(overall, 6),)]
 
 
-def test_factors_of_items_that_are_split_over_slots_still_predict_well(
-    spark, small_dir, as_if_large, settings
-):
+def test_factors_of_hot_items_predict_well(spark, small_dir, as_if_large, settings):
     settings("spark.sql.shuffle.partitions", "16")
     rows = beside_truth(learning.predict_latent_factors(spark, small_dir), small_dir)
     hottest = rows[rows.item_id == rows.item_id.mode()[0]]
     assert mae(hottest, "prediction") < min(mae(hottest, "u"), mae(hottest, "m"))
 
 
+@pytest.mark.parametrize("confidence", [None, 10.0])
+def test_factors_solve_their_equations_on_any_cluster(
+    ratings_of, settings, monkeypatch, confidence
+):
+    # Item 0 holds a third of the ratings.
+    stars = iter(np.random.default_rng(3).integers(1, 6, 600).tolist())
+    rows = [(u, item, next(stars)) for u in range(200) for item in (0, 1 + u % 7, 8 + u % 11)]
+    prepare = TrainingSet.of_interest if confidence else TrainingSet.of_ratings
+
+    def fit(ratings):
+        model = prepare(ratings).train(FactorSettings(3, 0.1, 2, confidence))
+        sides = (model.users.rows.orderBy("user_id"), model.items.rows.orderBy("item_id"))
+        users, items = (side.toPandas() for side in sides)
+        return model, users, items, np.stack(users.user_factors) @ np.stack(items.item_factors).T
+
+    *_, scores = fit(ratings_of(rows))
+    samples.lower_thresholds(monkeypatch)
+    settings("spark.sql.shuffle.partitions", "13")
+    model, users, items, salted_scores = fit(ratings_of(rows).repartition(5))
+    assert model.items.hot
+    np.testing.assert_allclose(salted_scores, scores, atol=1e-6)
+
+    _, own, given = map(np.array, zip(*rows[:3]))
+    everything = np.stack(items.item_factors).astype(float)
+    rated = everything[own]
+    if confidence:
+        left, right = everything.T @ everything + 10 * rated.T @ rated, 11 * rated.sum(axis=0)
+    else:
+        explained = model.global_mean + users.user_bias[0] + items.item_bias[own].to_numpy()
+        left, right = rated.T @ rated, (given - explained) @ rated
+    solution = np.linalg.solve(left + 0.1 * len(own) * np.eye(3), right)
+    np.testing.assert_allclose(users.user_factors[0], solution, atol=1e-5)
+
+
 def test_similar_users_beat_the_baseline(spark, medium_dir):
     rows = beside_truth(prediction.predict_user_neighbors(spark, medium_dir), medium_dir)
     assert mae(rows, "prediction") < mae(rows, "baseline")
@@ -193,3 +226,16 @@ def test_nearest_directions_against_brute_force(spark, small_tiles):
     found = vector_search.nearest_directions(vectors_of(spark, "id", vectors), 6)
     expected = best_of(np.where(np.eye(300), -np.inf, vectors @ vectors.T), 6)
     assert rows_of(found.select("query_id", "rank", "target_id")) == expected
+
+
+def test_the_share_of_vectors_in_reach_falls_with_their_number():
+    def share(n_vectors):
+        vectors = np.random.default_rng(9).normal(size=(n_vectors, 8))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        n_cells = n_vectors // vector_search.CELL_SIZE
+        cells = Cells.learn(vectors[: vector_search.SAMPLE_PER_CELL * n_cells], n_cells)
+        bars = np.sort(vectors[-50:] @ vectors.T)[:, -11]
+        _, visited, _ = cells.in_reach(vectors[-50:], bars)
+        return np.bincount(cells.homes(vectors))[visited].sum() / (50 * n_vectors)
+
+    assert share(100_000) < min(0.15, share(10_000) / 3)

@@ -2,12 +2,15 @@
 
 import random
 from itertools import accumulate, combinations
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import cooccurrence, pairs, paths
+from halfstar.operators import baskets, cooccurrence, kernels, pairs, paths, skew, top_lists
 from halfstar.operators.alternating import reputation_weighted_means
+from halfstar.operators.baseline import BaselineModel
 from halfstar.operators.ranking import running_totals, top_per_group, top_rows
 from halfstar.operators.skew import count_by, find_hot_keys
 from halfstar.plans import inputs, profiles
@@ -34,6 +37,41 @@ def test_copies_of_a_hot_key_spread_over_the_join(spark, as_if_large, no_broadca
     assert max(load for _, load in loads) < 1000
 
 
+@pytest.fixture
+def no_help_from_the_planner(no_broadcasts, settings, monkeypatch):
+    settings("spark.sql.adaptive.skewJoin.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "24")
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+
+
+def share_of_the_largest_task(rows):
+    loads = [load for _, load in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(loads) / sum(loads)
+
+
+def test_an_item_that_is_hot_only_when_scoring_is_spread(spark, no_help_from_the_planner):
+    even = spark.range(900).selectExpr("id % 300 AS user_id", "id AS item_id", "3d AS rating")
+    model = BaselineModel.fit(even)
+    asked = spark.range(9000, numPartitions=24).selectExpr(
+        "id % 300 AS user_id", "if(id % 3 = 0, 7, id % 900) AS item_id"
+    )
+    scored = model.with_statistics(asked).where("item_count = 1")
+    assert not model.items.hot and scored.count() == 9000
+    assert share_of_the_largest_task(scored) < 0.15
+
+
+def test_users_with_one_mean_are_spread(spark, no_help_from_the_planner):
+    ratings = spark.range(3000).selectExpr(
+        "id AS user_id", "id % 8 AS item_id", "if(id % 2 = 0, 4, 1 + id % 400 / 100) AS rating"
+    )
+    model = BaselineModel.fit(ratings)
+    lists = top_lists.top_unrated(model, ratings, top_lists.built_in_scores(model, "baseline"), 1)
+    assert share_of_the_largest_task(lists) < 0.2
+    expected = [(user, 0 if user % 8 else 1) for user in range(3000)]
+    assert rows_of(lists.select("user_id", "item_id")) == expected
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, as_if_large, how):
     counts = count_by(spark.range(300).selectExpr("greatest(id - 280, 1) AS key"), "key", "n")
@@ -83,6 +121,33 @@ def test_the_items_of_a_giant_user_are_never_paired(spark):
     ]
 
 
+def test_a_hot_item_does_not_pair_prolific_users_with_everybody(
+    ratings_of, monkeypatch, written_tables
+):
+    monkeypatch.setattr(baskets, "LARGE_BASKET", 100)
+    monkeypatch.setattr(baskets, "BLOCK_ENTRIES", 2000)
+    crossings = kernels.crossings
+
+    def bounded_crossings(askers, raters, *sums):
+        assert sum(len(basket) for side in (askers, raters) for basket in side["other_id"]) < 8000
+        return crossings(askers, raters, *sums)
+
+    monkeypatch.setattr(paths, "kernels", SimpleNamespace(crossings=bounded_crossings))
+    # Everybody rated item 0. Each of 30 prolific users rated 200 more, and each other user one.
+    rated = np.zeros((3030, 3101), int)
+    rated[:, 0] = rated[range(30, 3030), range(1, 3001)] = 1
+    for user in range(30):
+        rated[user, 1 + 100 * user : 201 + 100 * user] = 1
+    links = ratings_of(np.argwhere(rated).tolist())
+    asked = [(user, item) for user in (0, 1, 29, 30, 180, 3029) for item in (0, 1, 151, 3100)]
+
+    found = paths.path_sums(links, ratings_of(asked).drop("rating"), {"n": paths.PathWeight()})
+    audiences = {j: rated[rated[:, j] == 1].sum(axis=0) for j in {j for _, j in asked}}
+    expected = [(a, j, rated[a] @ audiences[j] - rated[a, j] * audiences[j][j]) for a, j in asked]
+    assert rows_of(found) == expected
+    assert sum(n_rows for columns, n_rows in written_tables if "rater_id" in columns) < 15_000
+
+
 def test_iterations_reuse_the_shuffled_ratings(spark, small_dir):
     means = reputation_weighted_means(inputs.history(spark, small_dir), iterations=4)
     means.collect()

@@ -76,6 +76,24 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert kept.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    table = scratch.LoopTable()
+    first, _ = table.replace(spark.range(3))
+    helper = table.alongside(spark.range(2))
+    paths = [Path.from_uri(rows.inputFiles()[0]) for rows in (first, helper)]
+    second, totals = table.replace(first.union(helper), n=F.count("*"))
+    assert second.count() == totals["n"] == 5
+    assert not any(path.exists() for path in paths)
+
+
+def test_the_last_of_many_versions_is_found_without_listing(store, monkeypatch):
+    monkeypatch.delattr(Files, "matching_names")
+    for number in range(18):
+        with store.publishing() as draft:
+            draft.facts["number"] = number
+        assert store.latest().facts == {"number": number}
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_has_to_name_its_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None})
@@ -110,11 +128,13 @@ def test_refreshing_in_overlapping_parts_equals_a_fresh_fit(spark, awkward_dir,
 
 def test_merging_events_twice_and_out_of_order(spark, awkward_dir, store):
     events = read_table(spark, awkward_dir, "rating_events")
-    current.load_history(store, inputs.history(spark, awkward_dir))
+    with store.publishing() as draft:
+        current.load_history(draft, inputs.history(spark, awkward_dir))
     for part in ("kind = 'withdraw'", "event_id > 200", "event_id < 300"):
-        current.apply_events(store, events.where(part))
+        with store.publishing() as draft:
+            current.apply_events(draft, events.where(part))
     expected = run_sql(sql_of("merge_rating_events"), awkward_dir)
-    assert_same_table(current.current_ratings(store).toArrow(), expected)
+    assert_same_table(current.current_ratings(store.latest()).toArrow(), expected)
 
     quarantine = store.read(current.QUARANTINE)
     rejected = events.where(current.rejection().isNotNull()).select("event_id").distinct()

@@ -55,6 +55,40 @@ def test_out_of_order_events_and_a_repeated_batch(spark, tmp_path, monkeypatch,
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_current_item_means", "stream_rating_sessions", "stream_recommendations"]
+)
+def test_one_event_reads_a_small_part_of_a_large_store(spark, tmp_path, name):
+    # Small pages make a small table behave like a large one; vectored reads would go uncounted.
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", "1000")
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    times = "timestamp_ntz'2025-01-01' + make_dt_interval(0, 0, 0, pmod(hash(id), 999983))"
+    rows = spark.range(150_000, numPartitions=1).selectExpr(
+        "xxhash64(id) AS event_id",
+        "xxhash64(id DIV 2) AS user_id",
+        "id % 7 AS item_id",
+        "'rate' AS kind",
+        "double(1 + id % 5) AS rating",
+        f"{times} AS rated_at",
+        f"{times} AS received_at",
+    )
+    for table in ("ratings", "rating_events"):
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    JOBS[name](session, str(tmp_path), str(tmp_path / "out"))
+    stored = sum(file.stat().st_size for file in (tmp_path / "out").rglob("*.parquet"))
+
+    def bytes_read():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    event = (1, rows.first().user_id, 3, "rate", 4, None, datetime(2025, 1, 2))
+    samples.write_tables(tmp_path, rating_events=[event])
+    before = bytes_read()
+    JOBS[name](session, str(tmp_path), str(tmp_path / "out"))
+    assert 0 < bytes_read() - before < stored / 4
+
+
 def test_late_and_undated_events_are_set_aside_once(spark, awkward_dir, tmp_path):
     feeds.stream_daily_item_ratings(spark, awkward_dir, str(tmp_path))
     late = f"""WITH {FEED} SELECT * EXCLUDE (kind) FROM feed
