@@ -109,7 +109,7 @@ def _shared_anchors(docs: DataFrame, cover: Cover) -> DataFrame:
     """
 
     def hash_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in (step for batch in batches for step in steps(batch)):
+        for step in steps(batches):
             words = [word_hashes(text.as_py()) for text in step["text"]]
             places, offsets = _places(step, words, [cover.anchors(len(own)) for own in words])
             hashes = window_hashes(np.concatenate(words), cover.anchor_words)[offsets]
@@ -136,7 +136,7 @@ def _lone_windows(docs: DataFrame, candidates: DataFrame, cover: Cover) -> DataF
     half = (cover.window + 1) // 2
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in (step for batch in batches for step in steps(batch)):
+        for step in steps(batches):
             words = [word_hashes(text.as_py()) for text in step["text"]]
             flags = map(cover.extended, _positions(step["anchors"]), map(len, words))
             places, offsets = _places(step, words, list(map(np.flatnonzero, flags)))

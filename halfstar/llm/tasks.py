@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # How much text a task works on at once, however large Spark's batches are.
-BYTES_PER_STEP = 8 << 20
+BYTES_PER_STEP = 3 << 20
 
 
 def bounded_groups(items: Iterable, weigh: Callable[[Any], int], limit: int) -> Iterator[list]:
@@ -26,12 +27,20 @@ def bounded_groups(items: Iterable, weigh: Callable[[Any], int], limit: int) ->
         yield group
 
 
-def steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of `batch` with about `BYTES_PER_STEP` in their binary, non-null column `text`."""
-    start = 0
-    for texts in bounded_groups(batch["text"], lambda text: text.as_buffer().size, BYTES_PER_STEP):
-        yield batch.slice(start, len(texts))
-        start += len(texts)
+def steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of `batches` with about `BYTES_PER_STEP` in their binary, non-null column `text`."""
+    for batch in batches:
+        start = 0
+        for sizes in bounded_groups(pc.binary_length(batch["text"]).tolist(), int, BYTES_PER_STEP):
+            yield batch.slice(start, len(sizes))
+            start += len(sizes)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would each keep their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8(text: Column | str) -> Column:
@@ -52,6 +61,7 @@ def map_binary(function: Callable[[list[bytes]], Sequence], values: Column, retu
         for batch in batches:
             for group in bounded_groups((v.as_py() or b"" for v in batch), len, BYTES_PER_STEP):
                 yield pa.array(function(group), arrow_type)
+            release_memory()
 
     return once(apply)(values)
 

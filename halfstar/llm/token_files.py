@@ -50,7 +50,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open_folder(location)
-        pending = (step for batch in batches for step in steps(batch))
+        pending = steps(batches)
         for first in pending:
             name = f"{uuid.uuid4().hex}.planes"
             system.create_dir(root)

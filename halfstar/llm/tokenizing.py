@@ -15,11 +15,14 @@ from tokenizers import Tokenizer
 from halfstar.llm.tasks import bounded_groups, map_binary, per_worker, utf8
 
 ID_BYTES = 4
-# What a worker may spend on remembering words and their ids: enough for about two million.
-REMEMBERED_BYTES = 64 << 20
-WORDS_PER_CALL = 50_000
-CHARACTERS_PER_CALL = 100_000
-
+# What a worker may spend on remembering words and their ids: enough for over a million.
+REMEMBERED_BYTES = 48 << 20
+# New words are appended without copying the old ones, until they lie in this many pieces.
+MAX_CHUNKS = 500
+WORDS_PER_CALL = 10_000
+CHARACTERS_PER_CALL = 20_000
+
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _PROBE = "It's 42\tlines,\n\n  caf\u00e9\r\n\u0301x\x0b(end)\x0c. ".encode()
 
 
@@ -61,7 +64,7 @@ class WordMemory:
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]) -> None:
         self._encode_words = encode_words
-        self._words = self._ids = pa.array([], pa.binary())
+        self._known = _WORD_IDS.empty_table()
 
     def encode(self, word_lists: pa.ListArray) -> list[bytes]:
         """The binary ids of each list of binary words."""
@@ -70,20 +73,23 @@ class WordMemory:
         return pc.binary_join(pa.ListArray.from_arrays(word_lists.offsets, ids), b"").to_pylist()
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        wanted_as = pc.index_in(self._words, distinct).fill_null(len(distinct)).to_numpy()
-        places = np.full(len(distinct) + 1, -1)
-        places[wanted_as] = np.arange(len(self._words))
-        is_new = places[:-1] < 0
-        new = distinct.filter(is_new)
-        places[:-1][is_new] = len(self._words) + np.arange(len(new))
-
-        calls = (new.slice(start, WORDS_PER_CALL) for start in range(0, len(new), WORDS_PER_CALL))
-        new_ids = (pa.array(self._encode_words(call.to_pylist()), pa.binary()) for call in calls)
-        ids = pa.concat_arrays([self._ids, *new_ids])
+        wanted_as = pc.index_in(self._known["word"], distinct)
+        known_ids = self._known["ids"].filter(wanted_as.is_valid())
+        known_places = wanted_as.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        ids = pa.concat_arrays([*known_ids.chunks, self._learn(distinct.take(new_places))])
+        return ids.take(pc.inverse_permutation(np.concatenate([known_places, new_places])))
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        calls = (words.slice(n, WORDS_PER_CALL) for n in range(0, len(words), WORDS_PER_CALL))
+        encoded = (pa.array(self._encode_words(call.to_pylist()), pa.binary()) for call in calls)
+        ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
         # Frequent words are met early, so a full memory is simply left as it is.
-        if self._words.nbytes + new.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places[:-1])
+        if len(words) and self._known.nbytes + words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table([words, ids], schema=_WORD_IDS)])
+            if self._known["word"].num_chunks > MAX_CHUNKS:
+                self._known = self._known.combine_chunks()
+        return ids
 
 
 class DocumentEncoder:
