@@ -1,9 +1,9 @@
 """Language identification by a byte convolutional network, learned from labelled documents."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from halfstar.llm.byte_network import ByteNetwork, NetworkSettings, train
 from halfstar.llm.corpus import updated
 from halfstar.llm.tasks import map_binary, utf8
-from halfstar.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -37,26 +36,34 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
-        The network is fitted on a bounded sample. Each of the `max_languages` most frequent
-        languages gives `texts_per_language` distinct texts, and each text an excerpt of
-        `excerpt_bytes` from anywhere in it. Both are chosen by a hash of the text, so copies,
-        row order and partitioning change nothing. The defaults collect at most 131 MB.
+        The network is fitted on a bounded sample. The `max_languages` languages with the most
+        distinct texts give about `texts_per_language` of them each, and never more on average.
+        A text gives an excerpt of `excerpt_bytes` from anywhere in it. Both are chosen by a hash of
+        the text, so copies, row order and partitioning change nothing. Only chosen excerpts are
+        shuffled. The defaults collect at most 131 MB.
         """
-        usable = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-        counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        frequent = [row.lang for row in counts.take(max_languages)]
-
         draw = F.xxhash64(F.lit(settings.seed), "text")
+        usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+        counts = usable.groupBy("lang").agg(F.approx_count_distinct(draw).alias("n_texts"))
+        n_texts = dict(counts.orderBy(F.desc("n_texts"), "lang").take(max_languages))
+
+        # About how many texts of the same language have a lower hash.
+        sizes = F.from_json(F.lit(json.dumps(n_texts)), "map<string, bigint>")
+        place = (draw / 2.0**64 + 0.5) * F.try_element_at(sizes, F.col("lang"))
         slack = F.greatest(F.octet_length("text") - excerpt_bytes, F.lit(0))
         start = F.pmod(draw, slack + 1).cast("int")
         excerpt = utf8("text").substr(start + 1, F.lit(excerpt_bytes))
-        excerpts = usable.where(F.col("lang").isin(frequent) & F.col("text").rlike(_LETTER)).select(
-            "lang", draw.alias("draw"), excerpt.alias("excerpt")
+        sample = (
+            usable.select("lang", place.alias("place"), excerpt.alias("excerpt"))
+            .where(F.col("place") < texts_per_language)
+            .distinct()
+            .orderBy("place", "lang")
+            .limit(texts_per_language * len(n_texts))
+            .toArrow()
         )
-        sample = _lowest_draws(excerpts, texts_per_language).toArrow()
         if not len(sample):
             return cls((), None)
-        sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
+        sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
         labels = sample["lang"].combine_chunks().dictionary_encode()
         network = train(sample["excerpt"].to_pylist(), labels.indices.to_pylist(), settings)
         return cls(labels.dictionary.to_pylist(), network)
@@ -94,18 +101,3 @@ class LanguageModel:
         judged = self.predict(docs.select("text", F.struct("*").alias("original")))
         accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
         return judged.where(accepted).select("original.*")
-
-
-def _lowest_draws(excerpts: DataFrame, n: int) -> DataFrame:
-    """The `n` distinct rows of each `lang` with the lowest `draw`. A task sends at most its own."""
-
-    def shortlist(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = None
-        for batch in batches:
-            seen = pd.concat([best, batch]).drop_duplicates(["lang", "draw"])
-            best = seen.sort_values("draw").groupby("lang").head(n)
-        if best is not None:
-            yield best
-
-    shortlisted = excerpts.mapInPandas(shortlist, excerpts.schema).distinct()
-    return top_per_group(shortlisted, ["lang"], ["draw"], n)
