@@ -4,6 +4,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,13 @@ WORDS_PER_CALL = 10_000
 CHARACTERS_PER_CALL = 20_000
 
 _WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
-_PROBE = "It's 42\tlines,\n\n  caf\u00e9\r\n\u0301x\x0b(end)\x0c. ".encode()
+_CLOSING_MARKS = b".,;:!?"
+_PROBE = (
+    "It's 42\tlines,\n\n  café\r\ńx\x0b(end)\x0c. "
+    f"The THE the. camelCase; why?! so... a: {ascii_letters} "
+).encode()
+
+Encode = Callable[[list[bytes]], list[bytes]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,7 +69,7 @@ class WordMemory:
     `encode_words` gives the binary ids of words, and is only asked for those not remembered.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]) -> None:
+    def __init__(self, encode_words: Encode) -> None:
         self._encode_words = encode_words
         self._known = _WORD_IDS.empty_table()
 
@@ -93,7 +100,11 @@ class WordMemory:
 
 
 class DocumentEncoder:
-    """A `tokenizers` tokenizer, applied word by word if it drops white space and else whole."""
+    """A `tokenizers` tokenizer, applied in the fastest way that gives its own ids on a probe.
+
+    One that drops white space is applied word by word. If it also ignores case, words of ASCII
+    letters skip its normalizer and splitter, which take most of its time. Others see whole texts.
+    """
 
     def __init__(self, definition: str, end_id: int) -> None:
         # Spark already runs a task on every core.
@@ -102,17 +113,26 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = pack_ids([end_id])
-        self._memory = WordMemory(self._encode_whole)
-        self._by_word = self._encode_by_word([_PROBE]) == self._encode_whole([_PROBE])
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probes = [_PROBE, *(f"{token.content} a{token.content}b".encode() for token in added)]
+        ways = _by_word(self._encode_words), _by_word(self._encode_whole), self._encode_whole
+        self._encode = next(way for way in ways if way(probes) == self._encode_whole(probes))
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The binary ids of each text, with the end id."""
-        encode = self._encode_by_word if self._by_word else self._encode_whole
-        return [ids + self._end for ids in encode(texts)]
-
-    def _encode_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        return self._memory.encode(words.view(pa.list_(pa.binary())))
+        return [ids + self._end for ids in self._encode(texts)]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        tokenize, found = self._tokenizer.model.tokenize, {}
+        for word in words:
+            if (stem := word.rstrip(_CLOSING_MARKS)).isalpha():
+                tokens = tokenize(stem.lower().decode())
+                if stem != word:
+                    tokens += tokenize(word[len(stem) :].decode())
+                found[word] = pack_ids([token.id for token in tokens])
+        others = [word for word in words if word not in found]
+        found.update(zip(others, self._encode_whole(others)))
+        return [found[word] for word in words]
 
     def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
         strings = (text.decode(errors="replace") for text in texts)
@@ -121,3 +141,14 @@ class DocumentEncoder:
             for batch in bounded_groups(strings, len, CHARACTERS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         ]
+
+
+def _by_word(encode_words: Encode) -> Encode:
+    """An encoder of texts that splits them at ASCII white space."""
+    memory = WordMemory(encode_words)
+
+    def encode(texts: Sequence[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        return memory.encode(words.view(pa.list_(pa.binary())))
+
+    return encode

@@ -1,12 +1,15 @@
 """Token ids survive the trip through shard files exactly."""
 
 import zlib
+from pathlib import Path
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
@@ -36,6 +39,24 @@ def test_remembering_words_changes_no_id(monkeypatch, name, memory):
         assert encoder.encode([b"", text.encode()]) == [pack_ids([2]), pack_ids(expected)]
 
 
+@pytest.fixture(scope="module")
+def word_encoder():
+    return DocumentEncoder(Path(tokenizer_file(queries.WORD_TOKENIZER)).read_text("utf-8"), 2)
+
+
+@hypothesis.settings(max_examples=300, deadline=None)
+@hypothesis.given(st.text(st.sampled_from("aeTsZ.,;:!?' \n") | st.characters(codec="utf-8")))
+def test_any_text_gets_the_ids_of_the_library(word_encoder, plain_ids, text):
+    assert word_encoder.encode([text.encode()]) == [pack_ids(plain_ids(text))]
+
+
+def test_an_added_token_of_plain_letters_is_respected():
+    library = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    library.add_tokens(["qzqz"])
+    expected = [*library.encode("Aqzqzb, qzqz.", add_special_tokens=False).ids, 2]
+    assert DocumentEncoder(library.to_str(), 2).encode([b"Aqzqzb, qzqz."]) == [pack_ids(expected)]
+
+
 def test_job_on_the_sample(spark, small_dir, plain_ids):
     expected, start = [], 0
     for doc in pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id").to_pylist():
