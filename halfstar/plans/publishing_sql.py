@@ -52,10 +52,10 @@ SELECT rank, item_id, title, n_users, n_new_users,
 FROM picks_20 JOIN movies USING (item_id)"""
 
 PUBLISH_RECOMMENDATION_CHANGES = f"""
+WITH old_lists AS {_lists_of(_LATEST_RATINGS)}, new_lists AS {_lists_of(MERGE_RATING_EVENTS)}
 SELECT user_id, item_id,
        CASE WHEN a.rank IS NULL THEN 'added' WHEN b.rank IS NULL THEN 'dropped' ELSE 'moved' END
            AS change,
        a.rank AS old_rank, b.rank AS new_rank
-FROM {_lists_of(_LATEST_RATINGS)} a
-FULL JOIN {_lists_of(MERGE_RATING_EVENTS)} b USING (user_id, item_id)
+FROM old_lists a FULL JOIN new_lists b USING (user_id, item_id)
 WHERE a.rank IS DISTINCT FROM b.rank"""
