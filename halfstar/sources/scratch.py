@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -81,14 +81,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class LoopTable:
-    """A table that a loop keeps rewriting. Each version is deleted once the next is complete."""
+    """A table that a loop keeps rewriting. Each version is deleted once the next is complete.
+
+    It belongs to the `scratch_scope` that it was made in, so a pass may have a scope of its own.
+    """
 
     def __init__(self) -> None:
         self._folders: list[str] = []
+        self._home = copy_context()
 
     def replace(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Store the next version, as `materialize_with` does. Earlier ones become unreadable."""
-        folder = new_folder(rows.sparkSession, "table")
+        folder = self._home.run(new_folder, rows.sparkSession, "table")
         written = write_table(rows, folder, **totals)
         for superseded in self._folders:
             Files(rows.sparkSession).remove_folder(superseded)
@@ -97,7 +101,7 @@ class LoopTable:
 
     def alongside(self, rows: DataFrame) -> DataFrame:
         """Store a helper table, which is deleted together with the current version."""
-        self._folders.append(new_folder(rows.sparkSession, "table"))
+        self._folders.append(self._home.run(new_folder, rows.sparkSession, "table"))
         return write_table(rows, self._folders[-1])[0]
 
 
