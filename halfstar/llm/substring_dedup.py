@@ -46,7 +46,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     `removed_spans`: the removed runs as [first word, word after the last], counted from 0.
 
     Every row comes back, also with a null id. A repeated row repeats its passages. A text with
-    fewer than `window` words is untouched, and a null text comes back empty.
+    fewer than `window` words is untouched, a very long one is searched whole, and a null text comes
+    back empty. Other columns pass through unless named like an added one. No rows give no rows.
     """
     cover = Cover.for_window(window)
     with shuffles_released(docs.sparkSession):
@@ -104,18 +105,21 @@ class Cover:
 def _shared_anchors(docs: DataFrame, cover: Cover) -> DataFrame:
     """The `anchors` of each document that occur elsewhere too.
 
-    An anchor that repeats within a step is known to be shared there and then. Only one of its rows
+    An anchor that repeats within a task is known to be shared there and then. Only one of its rows
     keeps the hash and the rest are scattered, so a passage in every document is still no hot key.
     """
 
     def hash_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        announced = np.empty(0, np.uint64)
         for step in steps(batches):
             words = [word_hashes(text.as_py()) for text in step["text"]]
             places, offsets = _places(step, words, [cover.anchors(len(own)) for own in words])
             hashes = window_hashes(np.concatenate(words), cover.anchor_words)[offsets]
-            _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+            distinct, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+            is_announced = np.isin(distinct, announced, assume_unique=True)
+            announced = distinct[is_announced | (counts > 1)]
             weights = np.zeros(len(hashes), np.int32)
-            weights[firsts] = counts
+            weights[firsts] = np.where(is_announced, 0, counts)
             hashes = pa.array(hashes.view(np.int64), mask=weights == 0)
             yield places.append_column("hash", hashes).append_column("weight", pa.array(weights))
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from halfstar.llm import queries, queries_sql
+from halfstar.llm import queries, queries_sql, tasks
 from halfstar.llm.substring_dedup import COVERS, drop_repeated_passages
 from tests.compare import assert_same_table
 from tests.llm.corpora import in_order, odd_rows, prose, sql_result, words_of
@@ -61,6 +61,13 @@ def test_texts_of_two_words_with_many_overlapping_repeats(docs_of, window):
     assert_matches_brute_force(docs_of(rows), rows, window)
 
 
+def test_a_passage_in_most_documents_over_many_steps(docs_of, monkeypatch):
+    monkeypatch.setattr(tasks, "BYTES_PER_STEP", 1500)
+    shared = [prose(1000, 40), prose(1000, 40), prose(1001, 34), ""]
+    rows = [(n, f"{prose(n, n % 5)} own{n} {shared[n % 4]} end{n}") for n in range(240)]
+    assert_matches_brute_force(docs_of(rows), rows, 35)
+
+
 def test_layout_and_other_columns_survive(docs_of):
     docs = docs_of([(1, " keep\tthis\na b\n c  and\n\nthat"), (2, "x a b c")])
     cleaned = drop_repeated_passages(docs, window=3).select("text", "removed_spans", "anchors")
