@@ -3,7 +3,9 @@
     spark-submit corpus_pipeline.py DATA_DIR RESULT_DIR
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given, whatever those are named. Each
+reads whole texts of any length, counts a row with a null or repeated id as a document like any
+other, and gives no rows for no rows.
 """
 
 import argparse
@@ -22,29 +24,45 @@ from halfstar.sources.scratch import LoopTable, scratch_scope, shuffles_released
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language with a probability of at least 0.5."""
+    """Drop the documents that have no letter, or no language with a probability of at least 0.5.
+
+    Null and empty texts go. The model learns from the documents whose `lang` is not null; if there
+    are none, all with a letter stay.
+    """
     return LanguageModel.fit(docs).keep_identified(docs, min_score=0.5)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share, and the documents that this empties."""
+    """Remove the lines that ten or more documents share, and the documents that this empties.
+
+    A text that loses no line stays as it is, even a null or empty one.
+    """
     cleaned = drop_common_lines(_editable(docs), min_documents=10, min_length=1)
     return _edited(cleaned, F.col("n_dropped") > 0)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near copies the document with the smallest id."""
+    """Keep of each group of near copies the document with the smallest id.
+
+    A repeated row stays once. Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the runs of 35 words that occur twice or more, and the documents this empties."""
+    """Remove the runs of 35 words that occur twice or more, and the documents this empties.
+
+    A text that loses no word stays as it is, even a null or empty one.
+    """
     cleaned = drop_repeated_passages(_editable(docs), window=35)
     return _edited(cleaned, F.col("n_removed") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of at most 4,096. Returns a row per piece."""
+    """Place the tokens of all documents in sequences of at most 4,096. Returns a row per piece.
+
+    A longer document is cut, and a null or empty one is a piece of just the end id.
+    """
     return plan_sequences(docs)
 
 
@@ -58,10 +76,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each reads the last one's result from Parquet."""
+    """Apply all stages to the table `documents`. Each reads the last one's result from Parquet.
+
+    Once a stage's result is written, its working tables and its predecessor's result are deleted.
+    """
     docs, latest = read_table(spark, sf_dir, "documents"), LoopTable()
-    with shuffles_released(spark):
-        for _, stage in STAGES:
+    for _, stage in STAGES:
+        with scratch_scope(spark), shuffles_released(spark):
             docs, _ = latest.replace(stage(spark, docs, sf_dir))
     return docs
 
