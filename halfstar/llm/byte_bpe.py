@@ -72,8 +72,9 @@ ORDER BY part
 class ByteBpe:
     """Column functions for the vocabulary in a file of `base64(token) rank` lines.
 
-    Each row is handled on its own and whole. A null text or null ids count as empty. There are no
-    special tokens. Executors need no access to the file.
+    Each row is handled on its own and whole, however long, so repeated rows, other columns and an
+    empty table need no care. A null text or null ids count as empty. There are no special tokens.
+    Executors need no access to the file.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> None:

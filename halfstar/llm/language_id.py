@@ -72,7 +72,9 @@ class LanguageModel:
         """Add `lang_pred`, and as `score` its mean probability over all windows of the text.
 
         Only the text is read. A null text or one without a letter is `und` with score 0, and so is
-        every text if no language was learned. Ties go to the first language in the alphabet.
+        every text if no language was learned. Ties go to the first language in the alphabet. Every
+        row comes back, repeated or not, with its other columns unless named like an added one. No
+        rows give no rows.
         """
         languages, network = self.languages, self.network
 

@@ -74,7 +74,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     "All rights reserved" often precedes a grant, so it is only reported where nothing else is.
 
     Rows with the same id, or with none, are reported together. A null or empty text has no licence.
-    No text is shuffled: a document leaves its task as one short row.
+    Other columns are not read, and no rows give no rows. A text is scanned whole, however long, but
+    not shuffled: a document leaves its task as one short row.
     """
     entries = catalogue.select("license", _as_one(canonical_lines("text")).alias("unit"))
     entries = entries.where(F.col("unit") != "").select(_digest("unit"), "license").distinct()

@@ -21,7 +21,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     lines that stay are unchanged and in order. Adds `n_lines`, counted before, and `n_dropped`.
 
     Every row comes back, and counts as one document however often it holds a line, even if its id
-    is null or the row is repeated. A null or empty text is one empty line and comes back empty.
+    is null or the row is repeated. A null or empty text is one empty line and comes back empty, and
+    a very long one is handled whole. Other columns pass through unless named like an added one. No
+    rows give no rows.
 
     Only hashes and positions are exploded. Counts are combined before they are shuffled, and the
     most common lines are salted when their positions are looked up.

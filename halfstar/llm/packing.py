@@ -39,7 +39,8 @@ def pack(
 
     Pieces need `doc_id`, `start`, and a `length` from 1 to `capacity`. Other columns are carried
     along, so drop `ids` first if a plan is all that is wanted. Each row is placed once, repeated
-    rows too. Equally long pieces are taken in the order of `doc_id` and `start`.
+    rows too. Equally long pieces are taken in the order of `doc_id` and `start`. Columns named like
+    the added ones are replaced, and no pieces give no rows.
 
     A hash of those two deals the pieces into groups of about `group_size`, so the same pieces and
     `seed` give the same packing on any cluster. If repeated or null ids would overfill a group,

@@ -91,7 +91,9 @@ class QualityModel:
         words, or with over half of them in such runs. Any other is kept if its score reaches
         `min_score`; by default, if its n-grams are on average at most 8% rarer in trusted text.
 
-        Every row comes back and is judged on its own. A null text has no words, and scores 0.
+        Every row comes back and is judged on its own, however long and whatever its id. A null or
+        empty text has no words, and scores 0. Other columns pass through unless named like an added
+        one. No rows give no rows.
         """
         log_ratios = docs.sparkSession.sparkContext.broadcast(self.log_ratios)
         measures = map_binary(

@@ -42,7 +42,8 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most `max_distance` bits; zero is one like any
     other. Repeated rows come back as often, and groups with the same smallest id are one. A row
     with a null id links nothing: it is in the component of the rows with its fingerprint, and its
-    `component_id` is null if none of them has an id.
+    `component_id` is null if none of them has an id. A very long text is read whole, a bounded part
+    at a time. Other columns are not read, whatever their names. No rows give no rows.
     """
     return _grouped(docs, shingle_words, max_distance).drop(*KEY)
 
@@ -52,7 +53,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the `near_duplicate_groups`: one that has the group's smallest id.
 
-    Of the rows that are in no component, one stays for each fingerprint.
+    It keeps all its columns. A hash of their content decides between rows with that same id. Of the
+    rows that are in no component, one stays for each fingerprint.
     """
     unnamed = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     chosen = (

@@ -40,7 +40,8 @@ def write_token_files(
 
     Returns the manifest; a folder that already has one is refused. Every row is written. Null ids
     come first, rows with the same id follow each other, and a null or empty text has only the end
-    id. A document may span chunks but not shards. An empty table gives an empty manifest.
+    id. A document of any length may span chunks but not shards. Other columns are not read. An
+    empty table gives an empty manifest.
 
     The texts are sorted before they are encoded, because they are smaller than their ids and
     because a range partitioner reads its input twice.

@@ -43,7 +43,8 @@ def highest_products(
     and `score`; ties go to the smaller `vec_id`. A candidate with the query's id is the query's own
     row, and is passed over. Repeated candidates each take a rank, and queries with the same id
     share one list. A shorter vector counts as padded with zeros. A row takes no part if its id, its
-    vector or a component is null, or if the vector is too long for scores to fit in a long.
+    vector or a component is null, or if the vector is too long for scores to fit in a long. Other
+    columns are not read, and if either table is empty so is the result.
 
     Both sides are dealt into blocks of about `block_size`, regardless of content, so equal vectors
     are no hot key. Each block of queries searches each block of candidates by that block's pivots.

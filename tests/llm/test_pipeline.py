@@ -1,11 +1,13 @@
 """Each stage of the corpus pipeline takes effect, and hands on what the next one needs."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.llm.corpus import read_table
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, new_folder
 from tests.llm.corpora import in_order, odd_rows, prose, words_of
 from tests.test_recovery import forget_some_shuffle_output, next_shuffle_id
 
@@ -46,5 +48,8 @@ def test_odd_rows_and_lost_shuffle_output(spark, docs_of, name):
     assert in_order(result.collect()) == undisturbed
 
 
-def test_empty_table(spark, folder_of):
+def test_empty_table_and_only_the_result_is_left_behind(spark, folder_of):
+    scratch = Path(new_folder(spark, "unused")).parent
+    before = set(scratch.glob("*"))
     assert corpus_pipeline.run(spark, folder_of([])).collect() == []
+    assert len(set(scratch.glob("*")) - before) == 1
