@@ -51,7 +51,8 @@ def lookalike_users(
     sizes = Lookup.build(sets.rows.select("set_id", "size"), ["set_id"], "size")
     elements = materialize(sizes.attach_to(links.withColumnRenamed("user_id", "set_id")))
     signatures = _signatures(_prefixes(elements, sizes, min_jaccard), min_jaccard)
-    similar = _verified(_candidates(signatures, min_jaccard), elements, min_jaccard)
+    candidates = sizes.with_rows(materialize(_candidates(signatures, min_jaccard)))
+    similar = _verified(candidates, elements, min_jaccard)
     owners = members.select("set_id", "user_id")
     near = (
         similar.join(owners.toDF("set_id", "one"), "set_id")
@@ -115,14 +116,13 @@ def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, elements: DataFrame, min_jaccard: Fraction) -> DataFrame:
+def _verified(candidates: Lookup, elements: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """The candidates that do qualify, with the exact `n_common` and `jaccard`."""
     items = elements.select("set_id", "item_id")
     n_common = F.col("n_common")
     n_either = F.col("size") + F.col("other_size") - n_common
     return (
-        materialize(candidates)
-        .join(items, "set_id")
+        candidates.attach_to(items)
         .join(items.toDF("other_set", "item_id"), ["other_set", "item_id"])
         .groupBy("set_id", "size", "other_set", "other_size")
         .agg(F.count("*").alias("n_common"))
