@@ -23,8 +23,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
-# Up to this many trusted ids are broadcast. Beyond that, the texts are shuffled to meet them.
-MAX_BROADCAST_IDS = 4_000_000
+# Up to this many trusted ids are broadcast, in some 40 MB. Beyond that, the texts are shuffled.
+MAX_BROADCAST_IDS = 500_000
 
 _MEASURES = {
     "n_words": "bigint",
