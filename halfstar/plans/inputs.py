@@ -38,6 +38,11 @@ def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
 
+def genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres that editors gave the items."""
+    return read_table(spark, data_dir, "movie_genres")
+
+
 def fitted_model(spark: SparkSession, data_dir: str) -> BaselineModel:
     """The baseline model of the history."""
     return BaselineModel.fit(history(spark, data_dir))

@@ -18,6 +18,7 @@ from halfstar.plans import (
     publishing,
     recommending,
     reports,
+    tastes,
 )
 
 MODULES = (
@@ -32,6 +33,7 @@ MODULES = (
     graphs,
     estimates,
     learning,
+    tastes,
     feeds,
 )
 

@@ -12,6 +12,7 @@ SCHEMAS = {
         "rated_at timestamp_ntz, received_at timestamp_ntz"
     ),
     "movies": "item_id bigint, title string",
+    "movie_genres": "item_id bigint, genres array<string>",
     "newcomer_ratings": "user_id bigint, item_id bigint, rating double",
     "rating_lines": "line_id bigint, file_name string, line string",
     "sheet_lines": "line_id bigint, line string",

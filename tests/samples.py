@@ -73,6 +73,7 @@ SHEET_LINES = {
 }
 
 _TYPES = {
+    "array<string>": pa.list_(pa.string()),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
@@ -152,6 +153,7 @@ def awkward_tables():
     sheet = [f"{item},Film {item},{draw.choice(['', '', '', 3, 5])}" for item in items[::2]]
     durations = [0, 12.5, 80, 4e6, -1, None, math.nan, math.inf]
     predictors = ["global", "baseline", "user", "Global", None]
+    genres = [None, [], [None], ["drama"], ["drama", "comedy"], ["comedy", None, "comedy"], ["war"]]
     return {
         "ratings": ratings,
         "test_ratings": held_out,
@@ -162,4 +164,6 @@ def awkward_tables():
         "rating_lines": [(number, draw.choice(files), line) for number, line in enumerate(lines)],
         "sheet_lines": list(enumerate([*sheet, *SHEET_LINES])),
         "predictor_runs": [(n, draw.choice(predictors), draw.choice(durations)) for n in range(80)],
+        "movie_genres": [(item, draw.choice(genres)) for item in items if item not in HOT_ITEMS]
+        + [(item, ["drama", "war"]) for item in (*HOT_ITEMS, 999)],
     }
