@@ -33,7 +33,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     )
     hashed = materialize(docs.select(*key_columns(), hashes.alias("hashes")))
     common = (
-        hashed.select(F.inline(F.array_distinct(F.array_compact("hashes"))))
+        _once_per_document(hashed)
         .groupBy(*_LINE_HASH)
         .agg(F.count("*").alias("n_documents"))
         .where(F.col("n_documents") >= min_documents)
@@ -65,6 +65,13 @@ def _hashed(line: Column, min_length: int) -> Column:
     return F.when(F.length(F.left(line, F.lit(min_length))) == min_length, F.struct(*halves))
 
 
+def _once_per_document(hashed: DataFrame) -> DataFrame:
+    """Each document's distinct hashes. On structs, `array_distinct` would take quadratic time."""
+    ordered = hashed.select(F.sort_array("hashes").alias("hashes"))
+    firsts = F.filter("hashes", lambda line, place: ~line.eqNullSafe(F.get("hashes", place - 1)))
+    return ordered.select(F.inline(firsts))
+
+
 def _reassemble(rows: DataFrame) -> DataFrame:
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     # A generator evaluates the split once; a projection could be inlined into the loop below.

@@ -44,5 +44,11 @@ def test_repeated_rows_count_and_short_lines_stay(docs_of):
     assert [row.text for row in cleaned.collect()] == ["éé", "éé"]
 
 
+def test_a_document_of_very_many_distinct_lines(docs_of):
+    rows = [(step, "\n".join(map(str, range(0, 200_000, step)))) for step in (1, 2)]
+    cleaned = drop_common_lines(docs_of(rows), min_documents=2).select("doc_id", "text")
+    assert sorted(cleaned.collect()) == [(1, "\n".join(map(str, range(1, 200_000, 2)))), (2, "")]
+
+
 def test_empty_table(docs_of):
     assert drop_common_lines(docs_of([])).collect() == []
