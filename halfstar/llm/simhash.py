@@ -40,12 +40,22 @@ def near_duplicate_groups(
     """Each row's `doc_id`, `fingerprint` and `component_id`: the smallest id that it can reach.
 
     Fingerprints are linked if they differ in at most `max_distance` bits; zero is one like any
-    other. Repeated rows come back as often, and groups with the same smallest id are one. A row
-    with a null id links nothing: it is in the component of the rows with its fingerprint, and its
-    `component_id` is null if none of them has an id. A very long text is read whole, a bounded part
-    at a time. Other columns are not read, whatever their names. No rows give no rows.
+    other. Only texts decide what is linked: a row with a null id links others as any row does, and
+    a shared id links nothing. The `component_id` is null if no row of the group has an id. Repeated
+    rows come back as often. A very long text is read whole, a bounded part at a time. Other columns
+    are not read, whatever their names. No rows give no rows.
+
+    Large groups of copies, and of near copies, are salted when their name goes back to their rows.
     """
-    return _grouped(docs, shingle_words, max_distance).drop(*KEY)
+    own = fingerprint("text", shingle_words).alias("fingerprint")
+    prints = materialize(docs.select("doc_id", own))
+    distinct = _linked(prints, F.col("doc_id"), max_distance)
+    names = distinct.rows.groupBy("root").agg(
+        F.count("*").alias("n_prints"), F.min("first").cast("bigint").alias("component_id")
+    )
+    named = Lookup.build(names, ["root"], "n_prints").attach_to(distinct.rows)
+    grouped = distinct.with_rows(named).attach_to(prints)
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -53,35 +63,31 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the `near_duplicate_groups`: one that has the group's smallest id.
 
-    It keeps all its columns. A hash of their content decides between rows with that same id. Of the
-    rows that are in no component, one stays for each fingerprint.
+    It keeps all its columns. A hash of their content decides between rows with that same id, or
+    between all rows of a group without ids. Unrelated texts both stay even if they share an id.
     """
-    unnamed = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    chosen = (
-        _grouped(docs, shingle_words, max_distance)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("key_id", unnamed)
-        .agg(F.min("key_hash").alias("key_hash"))
-    )
+    own = fingerprint("text", shingle_words).alias("fingerprint")
+    prints = docs.select(F.isnull("doc_id").alias("has_no_id"), *key_columns(), own)
+    distinct = _linked(prints, F.struct("has_no_id", *KEY), max_distance)
+    chosen = distinct.rows.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     once = top_per_group(keyed(docs), KEY, [F.xxhash64(F.col("doc").cast("string"))], 1)
     return once.join(materialize(chosen.select(*KEY)).hint("merge"), list(KEY)).select("doc.*")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Copies are folded into one fingerprint before the search, and salted on the way back."""
-    own = fingerprint("text", shingle_words).alias("fingerprint")
-    prints = materialize(docs.select("doc_id", *key_columns(), own))
-    counted = prints.groupBy("fingerprint").agg(
-        F.count("*").alias("n_rows"), F.min("doc_id").cast("bigint").alias("node")
+def _linked(prints: DataFrame, precedence: Column, max_distance: int) -> Lookup:
+    """Each distinct `fingerprint`, with the smallest one that it can reach as its `root`.
+
+    Copies are folded before the search; `first` is the smallest `precedence` among them.
+    """
+    folded = prints.groupBy("fingerprint").agg(
+        F.count("*").alias("n_rows"), F.min(precedence).alias("first")
     )
-    distinct = Lookup.build(counted, ["fingerprint"], "n_rows")
-    codes = distinct.rows.select(F.col("fingerprint").alias("code"), "node").dropna()
+    distinct = Lookup.build(folded, ["fingerprint"], "n_rows")
+    codes = distinct.rows.selectExpr("fingerprint AS code", "fingerprint AS node")
     parents = smallest_reachable(hamming_links(codes, distinct.totals["n_keys"], max_distance))
-    named = distinct.rows.join(parents, "node", "left").select(
-        "fingerprint", F.coalesce("parent", "node").alias("component_id")
-    )
-    grouped = distinct.with_rows(named).attach_to(prints)
-    return grouped.select("doc_id", "fingerprint", "component_id", *KEY)
+    rows = distinct.rows.join(parents.toDF("fingerprint", "parent"), "fingerprint", "left")
+    root = F.coalesce("parent", "fingerprint").alias("root")
+    return distinct.with_rows(rows.select("fingerprint", "first", root))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

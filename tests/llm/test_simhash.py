@@ -1,5 +1,7 @@
 """Fingerprints, the Gray-order index and components, against brute force."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -96,5 +98,34 @@ def test_null_ids_and_repeated_rows(docs_of):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(survivors)
 
 
+def chain_of_three_texts():
+    """Two texts that are too far apart for a link, and between them one that is close to both."""
+    middle = prose(1, 300)
+    variants = {text: plain_fingerprint(text) for text in (f"{middle} {n}" for n in range(60))}
+    centre = plain_fingerprint(middle)
+    close = [text for text, code in variants.items() if (code ^ centre).bit_count() <= 2]
+    return next(
+        (left, middle, right)
+        for left, right in combinations(close, 2)
+        if (variants[left] ^ variants[right]).bit_count() > 2
+    )
+
+
+@pytest.mark.parametrize("ids, smallest", [((4, None, 3), 3), ((None, None, None), None)])
+def test_a_row_without_an_id_links_others(docs_of, ids, smallest):
+    docs = docs_of(list(zip(ids, chain_of_three_texts())))
+    assert [row.component_id for row in near_duplicate_groups(docs).collect()] == [smallest] * 3
+    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [smallest]
+
+
+def test_a_shared_id_links_nothing(docs_of):
+    (text, near_copy, _), unrelated = chain_of_three_texts(), prose(2, 300)
+    docs = docs_of([(1, text), (2, near_copy), (2, unrelated)])
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
+    assert sorted(groups) == [(1, 1), (2, 1), (2, 2)]
+    kept = drop_near_duplicates(docs).select("doc_id", "text").collect()
+    assert sorted(kept) == [(1, text), (2, unrelated)]
+
+
 def test_empty_table(docs_of):
     assert drop_near_duplicates(docs_of([])).collect() == []
