@@ -68,36 +68,31 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each `doc_id`, the sorted `licenses` found, and whether the document `is_license_text`.
 
     A licence is found where the entire text, an entire paragraph or an entire line has the digest
-    of an entire `text` of the catalogue. Case, white space, punctuation, comment marks, copyright
-    lines and equivalent spellings do not matter; any other difference does, so a mere mention or a
-    changed licence is not found. If the catalogue has one text under several names, all are given.
-    "All rights reserved" often precedes a grant, so it is only reported where nothing else is.
+    of an entire `text` of the catalogue, or where consecutive paragraphs or lines have the digests
+    of all its paragraphs, as in the header of a source file. Case, white space, punctuation,
+    comment marks, copyright lines and equivalent spellings do not matter; any other difference
+    does, so a mere mention or a changed licence is not found. If the catalogue has one text under
+    several names, all are given. "All rights reserved" often precedes a grant, so it is only
+    reported where nothing else is.
 
     Rows with the same id, or with none, are reported together. A null or empty text has no licence.
     Other columns are not read, and no rows give no rows. A text is scanned whole, however long, but
-    not shuffled: a document leaves its task as one short row.
+    not shuffled: a document leaves its task as one short row, and one more for each match.
     """
-    entries = catalogue.select("license", _as_one(canonical_lines("text")).alias("unit"))
-    entries = entries.where(F.col("unit") != "").select(_digest("unit"), "license").distinct()
-    digests, totals = materialize_with(entries, n_digests=F.count("*"))
+    digests, totals = materialize_with(_catalogue_digests(catalogue), n_digests=F.count("*"))
     strategy = "broadcast" if totals["n_digests"] <= MAX_BROADCAST_DIGESTS else "shuffle_hash"
-
-    lines = F.col("lines")
-    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n+")).otherwise(F.array())
-    blocks = F.transform(F.array_prepend(paragraphs, lines), _as_one)
-    units = docs.select("doc_id", canonical_lines("text").alias("lines")).select(
-        "doc_id", F.posexplode(F.concat(blocks, F.split(lines, "\n"))).alias("place", "unit")
-    )
-    is_whole, is_known = F.col("place") == 0, F.col("license").isNotNull()
-    found = F.sort_array(F.collect_set("license"))
-    granted = F.when(F.size(found) > 1, F.array_remove(found, NO_LICENSE)).otherwise(found)
-    return (
-        units.select("doc_id", "place", _digest("unit"))
+    start = (F.col("place") - F.col("part")).alias("start")
+    runs = (
+        _document_digests(docs)
         .join(digests.hint(strategy), "digest", "left")
-        .where(is_whole | is_known)
-        .groupBy("doc_id")
-        .agg(granted.alias("licenses"), F.bool_or(is_whole & is_known).alias("is_license_text"))
+        .where((F.col("place") == 0) | F.isnotnull("license"))
+        .groupBy("doc_id", "text_hash", "license", "form", start)
+        .agg((F.size(F.collect_set("part")) == F.max("n_parts")).alias("is_complete"))
     )
+    found = F.sort_array(F.collect_set(F.when(F.col("is_complete"), F.col("license"))))
+    granted = F.when(F.size(found) > 1, F.array_remove(found, NO_LICENSE)).otherwise(found)
+    is_whole = F.count_if(F.col("is_complete") & (F.col("start") == 0)) > 0
+    return runs.groupBy("doc_id").agg(granted.alias("licenses"), is_whole.alias("is_license_text"))
 
 
 def canonical_lines(text: Column | str) -> Column:
@@ -108,6 +103,45 @@ def canonical_lines(text: Column | str) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
+def _catalogue_digests(catalogue: DataFrame) -> DataFrame:
+    """The `digest` of each `part` of a text's two forms: as a whole, and paragraph by paragraph."""
+    lines = F.col("lines")
+    terms = F.filter(_paragraphs(lines), lambda paragraph: ~paragraph.isin("", _RIGHTS_RESERVED))
+    return (
+        catalogue.select("license", canonical_lines("text").alias("lines"))
+        .select("license", F.explode(F.array(F.array(_as_one(lines)), terms)).alias("units"))
+        .select(
+            "license",
+            F.xxhash64("units").alias("form"),
+            F.size("units").alias("n_parts"),
+            F.posexplode("units").alias("part", "unit"),
+        )
+        .where(F.col("unit") != "")
+        .select(_digest("unit"), "license", "form", "n_parts", "part")
+        .distinct()
+    )
+
+
+def _document_digests(docs: DataFrame) -> DataFrame:
+    """The `digest` of each whole text at `place` 0, then of its paragraphs, then of its lines."""
+    # The gaps keep a run of places from passing from one kind of unit into the next.
+    lines, gap = F.col("lines"), F.array(F.lit(""))
+    units = F.concat(F.array(_as_one(lines)), gap, _paragraphs(lines), gap, F.split(lines, "\n"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return (
+        docs.select("doc_id", text_hash, canonical_lines("text").alias("lines"))
+        .select("doc_id", "text_hash", F.posexplode(units).alias("place", "unit"))
+        .where((F.col("place") == 0) | (F.col("unit") != ""))
+        .select("doc_id", "text_hash", "place", _digest("unit"))
+    )
+
+
+def _paragraphs(lines: Column) -> Column:
+    """The paragraphs of canonical lines, each run together. A text without a break has none."""
+    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n+")).otherwise(F.array())
+    return F.transform(paragraphs, _as_one)
+
+
 def _as_one(lines: Column) -> Column:
     """Canonical lines run together. Before other text, reserved rights belong to the copyright."""
     return F.regexp_replace(F.replace(lines, F.lit("\n")), f"{_RIGHTS_RESERVED}(?=.)", "")

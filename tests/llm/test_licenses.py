@@ -6,7 +6,7 @@ import textwrap
 import pyarrow.parquet as pq
 
 from halfstar.llm import queries
-from halfstar.llm.license_texts import TEXTS
+from halfstar.llm.license_texts import NO_LICENSE, TEXTS
 from halfstar.llm.licenses import known_licenses, read_license_texts, scan_licenses
 from tests.llm.corpora import in_order, odd_rows, prose
 
@@ -62,6 +62,24 @@ def test_what_counts_as_a_finding(spark, docs_of):
     assert scanned(spark, docs) == {n: case[1:] for n, case in enumerate(cases)}
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_a_longer_text(spark, docs_of):
+    def source_file(paragraphs):
+        # The copyright holder is made up.
+        header = "\n\n".join(["Copyright 1999 Nobody\nAll rights reserved.", *paragraphs])
+        return "".join(f"# {line}\n" for line in header.split("\n")) + f"\n{prose(1, 30)}"
+
+    two, three = (TEXTS[f"BSD-{n}-Clause"].split("\n\n") for n in (2, 3))
+    unwrapped = "\n".join(paragraph.replace("\n", " ") for paragraph in three)
+    rows = [(1, source_file(two)), (2, source_file(three)), (2, source_file(three))]
+    rows += [(3, f"{prose(1, 9)}\n{unwrapped}"), (4, source_file(two + three))]
+    # A clause added, the clauses reordered, and half of them in each of two rows with one id.
+    rows += [(5, source_file([*two[:3], prose(2, 9), two[3]])), (6, source_file(two[::-1]))]
+    rows += [(7, source_file([*two[:2], "x", "y"])), (7, source_file(["x", "y", *two[2:]]))]
+    expected = {1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"], 3: ["BSD-3-Clause"]}
+    expected |= {4: ["BSD-2-Clause", "BSD-3-Clause"]} | dict.fromkeys((5, 6, 7), [NO_LICENSE])
+    assert scanned(spark, docs_of(rows)) == {n: (found, False) for n, found in expected.items()}
+
+
 def test_a_catalogue_of_files(spark, docs_of, tmp_path):
     # These licences are made up.
     for name in ("Twin-A.txt", "Twin-B.txt"):
