@@ -121,6 +121,17 @@ def test_the_items_of_a_giant_user_are_never_paired(spark):
     ]
 
 
+def test_the_pairs_of_a_hot_item_are_spread_when_a_giant_is_added(
+    spark, no_help_from_the_planner, settings
+):
+    settings("spark.sql.files.maxRecordsPerFile", "100")
+    giant = spark.range(3001).selectExpr("0L AS user_id", "id AS item_id")
+    others = spark.range(3000).selectExpr("id + 1", "explode(array(id, 3000L))")
+    found = cooccurrence.common_users(giant.union(others), 2)
+    assert rows_of(found) == [(item, 3000, 2) for item in range(3000)]
+    assert share_of_the_largest_task(found) < 0.5
+
+
 def test_a_hot_item_does_not_pair_prolific_users_with_everybody(
     ratings_of, monkeypatch, written_tables
 ):
