@@ -1,39 +1,27 @@
 """Removal of passages that occur more than once, found through difference-cover anchors.
 
-A difference cover modulo a period is a set of residues whose differences yield every residue. So
-from any two positions, some common step of less than one period leads both onto the cover. If two
-windows have the same words, they therefore hold the same anchor: the `window - period + 1` words
-from such a position. Only about 1 / sqrt(period) of all positions are hashed as anchors. Each
-shared anchor is then extended to the windows around it, and only those are compared in full.
+Any repeated window holds an anchor that occurs elsewhere too, so only anchors are looked up across
+the corpus. A shared anchor is then extended. If it has the same context elsewhere, it is *settled*:
+all windows around it repeat. If its contexts differ, as at the edge of a passage, one anchor of
+each is *open*, and the windows around those are compared one by one.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.llm.anchors import AnchorCombiner, Cover
 from halfstar.llm.corpus import KEY, key_columns, updated, with_findings
 from halfstar.llm.tasks import once, steps, utf8
 from halfstar.llm.words import covered, run_bounds, window_hashes, word_bounds, word_hashes
 from halfstar.sources.scratch import materialize, shuffles_released
 
-# Perfect difference sets, which are the smallest covers of their periods.
-COVERS = {
-    1: (0,),
-    3: (0, 1),
-    7: (0, 1, 3),
-    13: (0, 1, 3, 9),
-    21: (0, 1, 4, 14, 16),
-    31: (0, 1, 3, 8, 12, 18),
-    57: (0, 1, 3, 13, 32, 36, 43, 52),
-    73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
-}
-
 _PLACE_SCHEMA = "key_id bigint, key_hash bigint, position int"
+_ANCHOR_SCHEMA = "hash bigint, context bigint, is_settled boolean, is_open boolean"
 _CUT_SCHEMA = "text binary, n_words bigint, n_removed bigint, spans array<array<bigint>>"
 
 
@@ -56,15 +44,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         marks = materialize(candidates.join(lone_windows, list(KEY), "left"))
 
     @F.arrow_udf(_CUT_SCHEMA)
-    def cut(texts: pa.Array, anchors: pa.Array, lone: pa.Array) -> pa.Array:
-        rows = zip(texts, _positions(anchors), _positions(lone))
-        text, n_words, n_removed, spans = zip(*(_cut(t.as_py(), a, b, cover) for t, a, b in rows))
+    def cut(texts: pa.Array, settled: pa.Array, opened: pa.Array, lone: pa.Array) -> pa.Array:
+        rows = zip(texts, _positions(settled), _positions(opened), _positions(lone))
+        text, n_words, n_removed, spans = zip(*(_cut(t.as_py(), *own, cover) for t, *own in rows))
         fields = [text, n_words, n_removed, pa.array(spans, pa.list_(pa.list_(pa.int64())))]
         return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed", "spans"])
 
-    rows = with_findings(docs, marks)
+    cleaned = once(cut)(utf8("doc.text"), "settled", "open", "lone")
     return updated(
-        rows.select("doc", once(cut)(utf8("doc.text"), "anchors", "lone").alias("cut")),
+        with_findings(docs, marks).select("doc", cleaned.alias("cut")),
         text=F.col("cut.text").cast("string"),
         n_words=F.col("cut.n_words"),
         n_removed=F.col("cut.n_removed"),
@@ -72,67 +60,47 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Cover:
-    """Where the anchors for windows of a given length lie."""
-
-    window: int
-    period: int
-
-    @classmethod
-    def for_window(cls, window: int) -> "Cover":
-        """The sparsest cover whose anchors keep over a third of the window, and so are telling."""
-        if window < 1:
-            raise ValueError("a window has at least one word")
-        return cls(window, max(period for period in COVERS if period <= max(1, 2 * window // 3)))
-
-    @property
-    def anchor_words(self) -> int:
-        """The length of an anchor."""
-        return self.window - self.period + 1
-
-    def anchors(self, n_words: int) -> np.ndarray:
-        """The positions of the anchors in a text of `n_words`. One without a window has none."""
-        stop = n_words - self.anchor_words + 1 if n_words >= self.window else 0
-        positions = np.add.outer(np.arange(0, stop, self.period), COVERS[self.period]).ravel()
-        return positions[positions < stop]
-
-    def extended(self, anchors: np.ndarray, n_words: int) -> np.ndarray:
-        """For each window of a text of `n_words`, whether it holds one of `anchors`."""
-        return covered(anchors - self.period + 1, self.period, n_words - self.window + 1)
-
-
 def _shared_anchors(docs: DataFrame, cover: Cover) -> DataFrame:
-    """The `anchors` of each document that occur elsewhere too.
+    """The `settled` and the `open` anchors of each document that has any.
 
-    An anchor that repeats within a task is known to be shared there and then. Only one of its rows
-    keeps the hash and the rest are scattered, so a passage in every document is still no hot key.
+    Of an anchor that repeats within a task, only one row keeps the hash and the rest are scattered,
+    so a passage in every document is still no hot key.
     """
 
     def hash_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        announced = np.empty(0, np.uint64)
+        combiner = AnchorCombiner()
         for step in steps(batches):
             words = [word_hashes(text.as_py()) for text in step["text"]]
-            places, offsets = _places(step, words, [cover.anchors(len(own)) for own in words])
-            hashes = window_hashes(np.concatenate(words), cover.anchor_words)[offsets]
-            distinct, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
-            is_announced = np.isin(distinct, announced, assume_unique=True)
-            announced = distinct[is_announced | (counts > 1)]
-            weights = np.zeros(len(hashes), np.int32)
-            weights[firsts] = np.where(is_announced, 0, counts)
-            hashes = pa.array(hashes.view(np.int64), mask=weights == 0)
-            yield places.append_column("hash", hashes).append_column("weight", pa.array(weights))
+            positions = [cover.anchors(len(own)) for own in words]
+            places, _ = _places(step, words, positions)
+            found = combiner.combine(*cover.hashed(words, positions))
+            names = places.column_names + found.column_names
+            yield pa.record_batch(places.columns + found.columns, names)
 
     anchors = docs.select(*key_columns(), utf8("text").alias("text")).mapInArrow(
-        hash_anchors, f"{_PLACE_SCHEMA}, hash bigint, weight int"
+        hash_anchors, f"{_PLACE_SCHEMA}, {_ANCHOR_SCHEMA}"
     )
     anchors = anchors.withColumn("hash", F.coalesce("hash", F.xxhash64(*KEY, "position")))
-    counted = anchors.withColumn("total", F.sum("weight").over(Window.partitionBy("hash")))
-    return materialize(_as_bitmaps(counted.where(F.col("total") != 1), "anchors"))
+
+    # A null context stands for several. It comes first, and equals no other.
+    context = F.col("context")
+    in_order = Window.partitionBy("hash").orderBy(context, *KEY, "position")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    follows_twin = (context == F.lag(context).over(in_order)).eqNullSafe(True)
+    has_twin = follows_twin | (context == F.lead(context).over(in_order))
+    has_rival = (F.row_number().over(in_order) > 1) | (context < F.max(context).over(whole))
+    compared = anchors.withColumns(
+        {
+            "is_settled": F.col("is_settled") | has_twin,
+            "is_open": F.col("is_open") | (has_rival & ~follows_twin),
+        }
+    )
+    shared = compared.where(F.col("is_settled") | F.col("is_open"))
+    return materialize(_as_bitmaps(shared, settled=F.col("is_settled"), open=F.col("is_open")))
 
 
 def _lone_windows(docs: DataFrame, candidates: DataFrame, cover: Cover) -> DataFrame:
-    """The windows around shared anchors that occur only once, in the column `lone`.
+    """The windows that occur only once among those around open anchors, in the column `lone`.
 
     Asking for these rather than for the repeated ones makes it a plain aggregation: the one place
     of a lone window is all that has to be remembered, however often another window repeats.
@@ -142,21 +110,22 @@ def _lone_windows(docs: DataFrame, candidates: DataFrame, cover: Cover) -> DataF
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in steps(batches):
             words = [word_hashes(text.as_py()) for text in step["text"]]
-            flags = map(cover.extended, _positions(step["anchors"]), map(len, words))
+            flags = map(cover.extended, _positions(step["open"]), map(len, words))
             places, offsets = _places(step, words, list(map(np.flatnonzero, flags)))
             # The hashes of its two halves identify a window by 128 bits.
             halves = window_hashes(np.concatenate(words), half).view(np.int64)
             places = places.append_column("head", pa.array(halves[offsets]))
             yield places.append_column("tail", pa.array(halves[offsets + cover.window - half]))
 
-    texts = with_findings(docs.select("doc_id", "text"), candidates, "inner")
-    windows = texts.select(*KEY, utf8("doc.text").alias("text"), "anchors").mapInArrow(
+    opened = candidates.where(F.size("open") > 0).select(*KEY, "open")
+    texts = with_findings(docs.select("doc_id", "text"), opened, "inner")
+    windows = texts.select(*KEY, utf8("doc.text").alias("text"), "open").mapInArrow(
         extend, f"{_PLACE_SCHEMA}, head bigint, tail bigint"
     )
     counted = windows.groupBy("head", "tail").agg(
         F.count("*").alias("n"), *(F.min(name).alias(name) for name in (*KEY, "position"))
     )
-    return _as_bitmaps(counted.where(F.col("n") == 1), "lone")
+    return _as_bitmaps(counted.where(F.col("n") == 1), lone=F.lit(True))
 
 
 def _places(
@@ -169,13 +138,14 @@ def _places(
     return places, np.cumsum([0, *map(len, words)])[owners] + flat
 
 
-def _as_bitmaps(places: DataFrame, name: str) -> DataFrame:
-    """The positions of each document as an array of longs: a block of 32, and a bit for each."""
+def _as_bitmaps(places: DataFrame, **conditions: Column) -> DataFrame:
+    """Each document's positions that meet each condition, as longs: a block, and its 32 bits."""
     position = F.col("position").cast("bigint")
     block = F.shiftleft(F.shiftright(position, 5), 32).alias("block")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("position") % 32)
-    blocks = places.groupBy(*KEY, block).agg(F.bit_or(bit).alias("bits"))
-    return blocks.groupBy(*KEY).agg(F.collect_list(F.col("block") + F.col("bits")).alias(name))
+    bits = (F.bit_or(F.when(holds, bit)).alias(name) for name, holds in conditions.items())
+    arrays = (F.collect_list(F.col("block") + F.col(name)).alias(name) for name in conditions)
+    return places.groupBy(*KEY, block).agg(*bits).groupBy(*KEY).agg(*arrays)
 
 
 def _positions(bitmaps: pa.Array) -> list[np.ndarray]:
@@ -187,12 +157,15 @@ def _positions(bitmaps: pa.Array) -> list[np.ndarray]:
     return np.split((entries[entry] >> 32) * 32 + bit, np.searchsorted(entry, ends[:-1]))
 
 
-def _cut(text: bytes, anchors: np.ndarray, lone: np.ndarray, cover: Cover) -> tuple:
+def _cut(
+    text: bytes, settled: np.ndarray, opened: np.ndarray, lone: np.ndarray, cover: Cover
+) -> tuple:
     starts, _ = word_bounds(text)
-    if not len(anchors):
+    if not len(settled) and not len(opened):
         return text, len(starts), 0, []
-    repeated = cover.extended(anchors, len(starts))
+    repeated = cover.extended(opened, len(starts))
     repeated[lone] = False
+    repeated |= cover.extended(settled, len(starts))
     removed = covered(np.flatnonzero(repeated), cover.window, len(starts))
     spans = np.column_stack(run_bounds(removed))
     edges = [0, *np.append(starts, len(text))[spans.ravel()].tolist(), len(text)]

@@ -12,7 +12,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CLASHING = (
     "doc key_id key_hash hashes pos col lines dropped anchors lone cut ids hash position "
     "fingerprint component_id node score verdict original measures license digest place start "
-    "length offset group piece n_words n_lines kept _salt _metadata a.b"
+    "length offset group piece n_words n_lines kept settled open context _salt _metadata a.b"
 ).split()
 
 

@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from halfstar.llm import queries, queries_sql, tasks
-from halfstar.llm.substring_dedup import COVERS, drop_repeated_passages
+from halfstar.llm import queries, queries_sql, substring_dedup, tasks
+from halfstar.llm.anchors import COVERS, AnchorCombiner, Cover
+from halfstar.llm.substring_dedup import drop_repeated_passages
 from tests.compare import assert_same_table
 from tests.llm.corpora import in_order, odd_rows, prose, sql_result, words_of
 
@@ -68,6 +70,36 @@ def test_a_passage_in_most_documents_over_many_steps(docs_of, monkeypatch):
     assert_matches_brute_force(docs_of(rows), rows, 35)
 
 
+@pytest.mark.parametrize("window, bytes_per_step", [(35, 700), (35, 1 << 20), (11, 1200)])
+def test_copies_excerpts_and_edits_of_the_same_texts(docs_of, monkeypatch, window, bytes_per_step):
+    monkeypatch.setattr(tasks, "BYTES_PER_STEP", bytes_per_step)
+    draw, texts = random.Random(window), []
+    for family in range(150):
+        versions = [prose(family, draw.randrange(30, 140)).split()]
+        for _ in range(draw.choice([1, 2, 3, 20])):
+            words = draw.choice(versions)[draw.choice([0, 0, 0, 1, 5, 21]) :]
+            for _ in range(draw.choice([0, 0, 1, 2])):
+                words.insert(draw.randrange(len(words) + 1), draw.choice(["x", "y"]))
+            versions.append(words)
+        texts += map(" ".join, versions)
+    rows = list(enumerate(texts))
+    assert_matches_brute_force(docs_of(rows).sortWithinPartitions("doc_id"), rows, window)
+
+
+def test_exact_copies_are_settled_without_comparing_windows(docs_of):
+    docs = docs_of([(n, prose(n // 2, 200)) for n in range(60)])
+    shared = substring_dedup._shared_anchors(docs, Cover.for_window(35)).collect()
+    assert len(shared) == 60 and all(row.settled and not row.open for row in shared)
+
+
+def test_a_task_speaks_of_a_frequent_anchor_only_when_it_has_news():
+    combiner, anchor = AnchorCombiner(), np.full(2, 7, np.uint64)
+    contexts = np.array([[1, 1], [1, 1], [2, 2], [1, 1], [3, 4]], np.uint64)
+    found = [combiner.combine(anchor, step).to_pydict() for step in contexts]
+    assert [step["hash"].count(7) for step in found] == [1, 0, 1, 0, 0]
+    assert [sum(step["is_open"]) for step in found] == [0, 0, 1, 1, 2]
+
+
 def test_layout_and_other_columns_survive(docs_of):
     docs = docs_of([(1, " keep\tthis\na b\n c  and\n\nthat"), (2, "x a b c")])
     cleaned = drop_repeated_passages(docs, window=3).select("text", "removed_spans", "anchors")
