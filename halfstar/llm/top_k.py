@@ -7,6 +7,7 @@ scored from the highest bound down, until the next bound is below the k-th best
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import top_per_group
-from halfstar.sources.scratch import materialize_with
+from halfstar.sources.scratch import LoopTable, materialize_with
 
 # Below this squared length, no inner product or squared distance overflows 64 bits.
 MAX_SQUARED_LENGTH = 2.0**60
 # Bounds are widened by this share of the squared lengths, which is far more than rounding takes.
 _SLACK = 1e-12
+# Each wave brings the number of candidate blocks searched to this many times what it was.
+WAVE_GROWTH = 8
+
+_NO_BAR = np.iinfo(np.int64).min
 
 
 def quantized(vector: Column | str, scale: int = 1024) -> Column:
@@ -48,25 +53,34 @@ def highest_products(
 
     Both sides are dealt into blocks of about `block_size`, regardless of content, so equal vectors
     are no hot key. Each block of queries searches each block of candidates by that block's pivots.
+    Those blocks come in growing waves, and a query starts each with its k-th best score so far. So
+    it eliminates more as it goes, and its matches grow with the logarithm of the number of blocks.
     """
     asking, n_asking = _blocks(queries, block_size, "query_block")
     offered, n_offered = _blocks(candidates, block_size, "candidate_block")
     tile = ["query_block", "candidate_block"]
 
-    def across(blocks: DataFrame, other: str, n_other: int) -> DataFrame:
-        return blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-    found = (
-        across(asking, "candidate_block", n_offered)
-        .groupBy(*tile)
-        .cogroup(across(offered, "query_block", n_asking).groupBy(*tile))
-        .applyInArrow(
-            lambda own, others: _search_tile(own, others, k, n_pivots),
-            "query_id bigint, vec_id bigint, score bigint",
+    def across(blocks: DataFrame, other: str, first: int, last: int) -> DataFrame:
+        return blocks.withColumn(other, F.explode(F.sequence(F.lit(first), F.lit(last))))
+
+    lists, best = LoopTable(), None
+    barred = asking.withColumn("bar", F.lit(None).cast("bigint"))
+    for first, last in _waves(n_offered):
+        wave = offered.where(F.col("candidate_block").between(first, last))
+        found = (
+            across(barred, "candidate_block", first, last)
+            .groupBy(*tile)
+            .cogroup(across(wave, "query_block", 0, n_asking - 1).groupBy(*tile))
+            .applyInArrow(
+                lambda own, others: _search_tile(own, others, k, n_pivots),
+                "query_id bigint, vec_id bigint, score bigint",
+            )
         )
-    )
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        so_far = found if best is None else found.unionByName(best.drop("rank"))
+        best, _ = lists.replace(top_per_group(so_far, ["query_id"], [F.desc("score"), "vec_id"], k))
+        bars = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bar")
+        barred = asking.join(bars, "vec_id", "left")
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 class PivotTable:
@@ -83,14 +97,16 @@ class PivotTable:
         self._pivots, self._distances = vectors[places], np.array(rows)
         self.n_scored = 0
 
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the `k` best candidates that do not have `query_id`."""
+    def best(
+        self, query_id: int, query: np.ndarray, k: int, bar: int = _NO_BAR
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the `k` best candidates that reach `bar` and are not `query_id`."""
         bounds = self._score_bounds(query)
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self._ids[waiting] != query_id]
+        waiting = np.flatnonzero((bounds >= bar) & (self._ids != query_id))
+        waiting = waiting[np.argsort(-bounds[waiting])]
         ids = scores = np.empty(0, np.int64)
         # Candidates are scored in runs that double, which keeps the work in NumPy.
-        run_length, bar = 4 * k, np.iinfo(np.int64).min
+        run_length = 4 * k
         while len(waiting) and bounds[waiting[0]] >= bar:
             run, waiting = waiting[:run_length], waiting[run_length:]
             run = run[bounds[run] >= bar]
@@ -124,13 +140,23 @@ def _blocks(vectors: DataFrame, block_size: int, name: str) -> tuple[DataFrame,
     return stored.withColumn(name, block), n_blocks
 
 
+def _waves(n_blocks: int) -> Iterator[tuple[int, int]]:
+    """The first and the last block of each wave."""
+    start = 0
+    while start < n_blocks:
+        stop = min(n_blocks, max(1, start * WAVE_GROWTH))
+        yield start, stop - 1
+        start = stop
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, n_pivots: int) -> pa.Table:
     found = [(np.empty(0, np.int64),) * 3]
     if len(queries) and len(candidates):
         vectors = _matrix(pa.chunked_array(queries["vector"].chunks + candidates["vector"].chunks))
         table = PivotTable(candidates["vec_id"].to_numpy(), vectors[len(queries) :], n_pivots)
-        for query_id, query in zip(queries["vec_id"].to_numpy(), vectors):
-            ids, scores = table.best(query_id, query, k)
+        bars = queries["bar"].fill_null(_NO_BAR).to_numpy()
+        for query_id, query, bar in zip(queries["vec_id"].to_numpy(), vectors, bars):
+            ids, scores = table.best(query_id, query, k, bar)
             found.append((np.full(len(ids), query_id), ids, scores))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 

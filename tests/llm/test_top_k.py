@@ -46,6 +46,21 @@ def test_pivots_eliminate_most_of_a_clustered_block():
     assert table.n_scored < 400
 
 
+def test_a_score_from_other_blocks_eliminates_an_unclustered_block_but_for_its_tie():
+    vectors = np.random.default_rng(2).choice([-128, 128], (4000, 64))
+    query = vectors[7] + 1
+    table = PivotTable(np.arange(4000), vectors, n_pivots=32)
+    ids, _ = table.best(-1, query, k=10, bar=vectors[7] @ query)
+    assert ids.tolist() == [7] and table.n_scored < 40
+
+
+def test_lists_fill_up_over_waves_of_blocks_smaller_than_k(spark):
+    offered = list(enumerate(np.random.default_rng(3).integers(-4, 4, (150, 3)).tolist()))
+    tables = (spark.createDataFrame(rows, SCHEMA) for rows in (offered[::50], offered))
+    found = highest_products(*tables, k=10, n_pivots=2, block_size=2)
+    assert sorted(found.collect()) == list(plain_search(offered[::50], offered, 10))
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, -0.0001]), (1, [0.5]), (2, []), (3, [0.0, 1.0]), (3, [0.0, 1.0])]
     rows += [(4, None), (5, [1.0, None]), (6, [math.nan, 0.0]), (7, [-math.inf, 0.0])]
