@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py DATA_DIR RESULT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
+The command calls `publish`, which keeps the cleaned documents and the sequences' token ids. `run`
+keeps nothing but the packing plan.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return documents with the columns that they were given, whatever those are named. Each
@@ -9,6 +12,7 @@ other, and gives no rows for no rows.
 """
 
 import argparse
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +20,15 @@ from pyspark.sql import functions as F
 from halfstar.llm.corpus import read_table, updated
 from halfstar.llm.language_id import LanguageModel
 from halfstar.llm.line_dedup import drop_common_lines
-from halfstar.llm.queries import plan_sequences
+from halfstar.llm.packing import assemble_sequences, pack
+from halfstar.llm.queries import END_ID, encoded_pieces, plan_sequences
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.substring_dedup import drop_repeated_passages
 from halfstar.session import build_session
 from halfstar.sources.scratch import LoopTable, scratch_scope, shuffles_released
+from halfstar.sources.store import TableStore, Version
+
+SEQUENCES = "sequences"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,6 +95,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> Version:
+    """Store each cleaning stage's documents under its name, and then the training `sequences`.
+
+    Each table is published as soon as it is complete, with its `n_rows` as the fact of that name. A
+    stopped run goes on after the last such table, so the documents must not change in between. An
+    `output_dir` that was made from another `data_dir` is refused.
+    """
+    store = TableStore(spark, output_dir)
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in [*STAGES[:-1], (SEQUENCES, _fill_sequences)]:
+        with store.publishing() as draft, scratch_scope(spark), shuffles_released(spark):
+            if (source := draft.facts.setdefault("data_dir", data_dir)) != data_dir:
+                raise ValueError(f"{output_dir} was made from {source}")
+            if name not in draft:
+                draft.facts[name] = draft.replace(name, stage(spark, docs, data_dir))
+        docs = draft.read(name)
+    return store.latest()
+
+
+def _fill_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The sequences that `pack_sequences` plans, with their token ids, padded with the end id."""
+    return assemble_sequences(pack(encoded_pieces(docs)), pad_id=END_ID)
+
+
 def _editable(docs: DataFrame) -> DataFrame:
     """The id and text, with all columns set aside where those of an operator cannot clash."""
     return docs.select("doc_id", "text", F.struct("*").alias("doc"))
@@ -104,8 +136,7 @@ def _edited(cleaned: DataFrame, changed: Column) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
-    parser.add_argument("result_dir", help="new folder for the packed pieces, as Parquet")
+    parser.add_argument("output_dir", help="folder for the cleaned documents and the sequences")
     options = parser.parse_args()
-    session = build_session()
-    with scratch_scope(session):
-        run(session, options.data_dir).write.parquet(options.result_dir)
+    published = publish(build_session(), options.data_dir, options.output_dir)
+    print(json.dumps(published.facts, indent=2))

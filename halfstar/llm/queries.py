@@ -112,11 +112,14 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of `docs`, each with a checksum in place of its ids."""
-    encoded = with_token_ids(
-        docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID
-    )
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(cut_pieces(encoded).select("doc_id", "start", "length", checksum, "doc_tokens"))
+    pieces, checksum = encoded_pieces(docs, tokenizer_dir), F.crc32("ids").alias("ids_crc32")
+    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def encoded_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of `docs`, each followed by the end id, in pieces that fit a sequence."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return cut_pieces(with_token_ids(docs.select("doc_id", "text"), tokenizer, END_ID))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Each stage of the corpus pipeline takes effect, and hands on what the next one needs."""
 
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,31 @@ def test_odd_rows_and_lost_shuffle_output(spark, docs_of, name):
     assert in_order(result.collect()) == undisturbed
 
 
+def test_a_stopped_run_goes_on_and_publishes_every_token(
+    spark, folder_of, plain_ids, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise InterruptedError
+
+    clean = {n: prose(n, 80) for n in range(5)}
+    folder = folder_of([*clean.items(), (7, clean[0]), (8, None)])
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stages[0], ("line_dedup", fail), *stages[2:]])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("language_id", fail), *stages[1:]])
+    published = corpus_pipeline.publish(spark, folder, str(tmp_path))
+
+    assert [published.facts[name]["n_rows"] for name, _ in stages[:-1]] == [6, 6, 5, 5]
+    assert dict(published.read("substring_dedup").select("doc_id", "text").collect()) == clean
+    (sequence,) = published.read(corpus_pipeline.SEQUENCES).collect()
+    ids = np.frombuffer(sequence.ids, "<u4").tolist()
+    pieces = [ids[a:b] for a, b in pairwise([*sequence.piece_offsets, sequence.n_tokens])]
+    assert len(ids) == 4096 and sorted(pieces) == sorted(map(plain_ids, clean.values()))
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.publish(spark, folder_of([]), str(tmp_path))
+
+
 def test_empty_table_and_only_the_result_is_left_behind(spark, folder_of):
     scratch = Path(new_folder(spark, "unused")).parent
     before = set(scratch.glob("*"))
