@@ -120,14 +120,17 @@ def _fill_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def _editable(docs: DataFrame) -> DataFrame:
-    """The id and text, with all columns set aside where those of an operator cannot clash."""
-    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    """The id and text, with all columns set aside where those of an operator cannot clash.
+
+    The text set aside only tells null from not null, so that no text is shuffled twice over.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    return rows.withColumn("doc", F.col("doc").withField("text", F.when(F.isnotnull("text"), "")))
 
 
 def _edited(cleaned: DataFrame, changed: Column) -> DataFrame:
     """The documents with their new text, and its length if they have `n_chars`."""
-    text = F.when(changed, F.col("text")).otherwise(F.col("doc.text"))
-    columns = {"text": text}
+    columns = {"text": F.when(F.isnotnull("doc.text"), F.col("text"))}
     if "n_chars" in cleaned.schema["doc"].dataType.names:
         columns["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("doc.n_chars"))
     return updated(cleaned.where(~changed | F.col("text").rlike(r"\S")), **columns)

@@ -50,6 +50,12 @@ def test_odd_rows_and_lost_shuffle_output(spark, docs_of, name):
     assert in_order(result.collect()) == undisturbed
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "substring_dedup"])
+def test_a_text_that_loses_nothing_stays_as_it_is(spark, docs_of, name):
+    docs = docs_of(odd_rows()[:7])
+    assert in_order(STAGES[name](spark, docs, "").collect()) == in_order(docs.collect())
+
+
 def test_a_stopped_run_goes_on_and_publishes_every_token(
     spark, folder_of, plain_ids, tmp_path, monkeypatch
 ):
