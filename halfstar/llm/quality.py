@@ -3,7 +3,8 @@
 Words and pairs of words are hashed into buckets. One multinomial over the buckets is counted on
 trusted documents and one on the whole corpus. A text's score is the mean, over its n-grams, of the
 logarithm of their ratio (Xie et al., "Data Selection for Language Models via Importance
-Resampling", 2023). It is about zero or above for a text like the trusted ones.
+Resampling", 2023). What else the corpus holds shifts all scores, so a text is judged by how far it
+falls below the median of the trusted ones.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
-# Up to this many trusted ids are broadcast, in some 40 MB. Beyond that, the texts are shuffled.
+# How far a kept text may score below the median trusted one.
+SCORE_MARGIN = 0.12
+# Up to this many ids or hashes are broadcast, in some 40 MB. Beyond that, the texts are shuffled.
 MAX_BROADCAST_IDS = 500_000
 
 _MEASURES = {
@@ -40,20 +43,24 @@ _NO_WORD_CHARACTER = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
 
 @dataclass(frozen=True)
 class QualityModel:
-    """For each bucket, the log of its probability in trusted text over that in the corpus."""
+    """For each bucket, the log of its probability in trusted text over that in the corpus.
+
+    `trusted_median` is the median score of the distinct trusted texts under those ratios.
+    """
 
     log_ratios: np.ndarray
+    trusted_median: float
 
     @classmethod
     def fit(
         cls, docs: DataFrame, trusted: DataFrame, n_buckets: int = 1 << 18, prior: float = 20.0
     ) -> "QualityModel":
-        """Count the n-grams of all `docs` and of those with a `doc_id` in `trusted`, in one pass.
+        """Count the n-grams of all `docs` and of those with a `doc_id` in `trusted`.
 
         `prior` is added to a bucket's trusted count and to the count that the corpus would lead
-        one to expect, so a bucket with little evidence has a ratio near 1. Repeated documents
-        count as often as they occur; repeated and null trusted ids do not matter. Without any
-        trusted text, all ratios are 1.
+        one to expect, so a bucket with little evidence has a ratio near 1. A text counts once
+        however often it occurs, and is trusted if any of its copies is, so copies change no score.
+        Repeated and null trusted ids do not matter. Without any trusted text, all ratios are 1.
         """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +72,9 @@ class QualityModel:
             used = np.flatnonzero(raw := counts.sum(axis=0))
             yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
 
+        marked = _marked(docs, trusted)
         totals = (
-            _marked(docs, trusted)
+            _distinct_texts(marked)
             .mapInArrow(count, "bucket bigint, raw bigint, target bigint")
             .groupBy("bucket")
             .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
@@ -77,24 +85,27 @@ class QualityModel:
             for name in ("raw", "target")
         )
         if not target.any():
-            return cls(np.zeros(n_buckets))
+            return cls(np.zeros(n_buckets), 0.0)
         raw_chances = raw / raw.sum()
         ratios = (target + prior) / (raw_chances * target.sum() + prior)
-        return cls(np.log(ratios / (ratios @ raw_chances)))
+        log_ratios = np.log(ratios / (ratios @ raw_chances))
+        return cls(log_ratios, _median_score(marked.where("is_trusted"), log_ratios))
 
-    def judge(self, docs: DataFrame, min_score: float = -0.08) -> DataFrame:
+    def judge(self, docs: DataFrame, min_score: float | None = None) -> DataFrame:
         """Add each whole text's measures, its `score`, `base_failed` and `kept`.
 
         The measures are `n_words`; `word_chars`, the code points in words; `n_symbols`;
         `n_dup_lines`, the lines with a word that equal an earlier line; and `n_repeat_words`, the
         words in any run of three that the text has twice. The base rules fail a text of under 50
         words, or with over half of them in such runs. Any other is kept if its score reaches
-        `min_score`; by default, if its n-grams are on average at most 8% rarer in trusted text.
+        `min_score`; by default, that is `trusted_median` less `SCORE_MARGIN`.
 
         Every row comes back and is judged on its own, however long and whatever its id. A null or
         empty text has no words, and scores 0. Other columns pass through unless named like an added
         one. No rows give no rows.
         """
+        if min_score is None:
+            min_score = self.trusted_median - SCORE_MARGIN
         log_ratios = docs.sparkSession.sparkContext.broadcast(self.log_ratios)
         measures = map_binary(
             lambda texts: [_measure(text, log_ratios.value) for text in texts],
@@ -118,6 +129,37 @@ def _marked(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return marked.select(utf8("text").alias("text"), "is_trusted")
 
 
+def _distinct_texts(marked: DataFrame) -> DataFrame:
+    """One row for each text. If the repeated ones are few, no other text is shuffled."""
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("text").agg(F.max("is_trusted").alias("is_trusted"))
+
+    hashed = marked.withColumn("hash", F.xxhash64("text"))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    repeated, totals = materialize_with(repeated, n_hashes=F.count("*"))
+    if totals["n_hashes"] > MAX_BROADCAST_IDS:
+        return folded(marked)
+    lone, copies = (hashed.join(F.broadcast(repeated), "hash", how) for how in ("anti", "semi"))
+    return lone.drop("hash").unionByName(folded(copies))
+
+
+def _median_score(texts: DataFrame, log_ratios: np.ndarray) -> float:
+    """The median over all distinct texts. Rounding bounds the number of values to be counted."""
+    shared = texts.sparkSession.sparkContext.broadcast(log_ratios)
+    score = map_binary(
+        lambda group: [_score(word_hashes(text), shared.value) for text in group],
+        F.col("text"),
+        "double",
+    )
+    scores = texts.select(F.sha2("text", 256), F.round(score, 4).alias("score")).distinct()
+    return scores.agg(F.median("score")).first()[0]
+
+
+def _score(words: np.ndarray, log_ratios: np.ndarray) -> float:
+    return log_ratios[_buckets(words, len(log_ratios))].mean() if len(words) else 0.0
+
+
 def _buckets(words: np.ndarray, n_buckets: int) -> np.ndarray:
     return (np.concatenate([words, window_hashes(words, 2)]) % np.uint64(n_buckets)).astype(np.intp)
 
@@ -131,7 +173,7 @@ def _measure(text: bytes, log_ratios: np.ndarray) -> tuple:
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
         _count_repeat_words(words),
-        log_ratios[_buckets(words, len(log_ratios))].mean() if len(words) else 0.0,
+        _score(words, log_ratios),
     )
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm import quality, queries
 from halfstar.llm.corpus import read_table
@@ -54,6 +55,34 @@ def test_held_out_junk_goes_and_clean_text_stays(spark, medium_dir):
     assert np.mean([row.kept for row in judged if not row.quality]) < 0.2
 
 
+@pytest.mark.parametrize("is_trusted, is_exact", [(False, True), (True, True), (False, False)])
+def test_a_third_of_the_rows_are_copies(spark, medium_dir, is_trusted, is_exact):
+    docs = read_table(spark, medium_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, medium_dir, "labels")
+    trusted = labels.where("quality = 1 AND toxic = 0").select("doc_id")
+    hot = docs.join(trusted, "doc_id").where("length(text) > 2000").sort(F.length("text")).first()
+    ending = F.lit("") if is_exact else F.col("doc_id").cast("string")
+    ids = spark.range(10**9, 10**9 + docs.count() // 2, numPartitions=2).toDF("doc_id")
+    copies = ids.withColumn("text", F.concat_ws(" ", F.lit(hot.text), ending))
+    model = QualityModel.fit(docs.union(copies), trusted.union(ids) if is_trusted else trusted)
+    judged = model.judge(docs).where("NOT base_failed").join(labels, "doc_id").collect()
+    assert np.mean([row.kept for row in judged if row.quality and not row.toxic]) > 0.97
+    assert np.mean([row.kept for row in judged if not row.quality]) < 0.1
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_copies_change_neither_ratios_nor_median(docs_of, monkeypatch, max_broadcast):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_IDS", max_broadcast)
+    rows = [(n, prose(n, 60 * n)) for n in range(1, 6)]
+    plain = QualityModel.fit(docs_of(rows), docs_of(rows[:3]))
+    scores = [row.score for row in plain.judge(docs_of(rows[:3])).collect()]
+    # The first text is trusted only through some of its copies; the last row is repeated whole.
+    copies = [(n, rows[0][1]) for n in range(10, 20)]
+    model = QualityModel.fit(docs_of(rows + copies + rows[4:] * 9), docs_of(rows[1:3] + copies[:5]))
+    assert np.array_equal(model.log_ratios, plain.log_ratios)
+    assert model.trusted_median == pytest.approx(np.median(scores), abs=1e-4)
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_worked_example(docs_of, monkeypatch, max_broadcast):
     monkeypatch.setattr(quality, "MAX_BROADCAST_IDS", max_broadcast)
