@@ -25,14 +25,25 @@ _SLACK = 1e-12
 # Each wave brings the number of candidate blocks searched to this many times what it was.
 WAVE_GROWTH = 8
 
-_NO_BAR = np.iinfo(np.int64).min
+_LONG = np.iinfo(np.int64)
+_NO_BAR = _LONG.min
+_MATCHES = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 
 
 def quantized(vector: Column | str, scale: int = 1024) -> Column:
-    """A vector of `floor(scale * x)` as longs, or null if any component is null or not finite."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    is_finite = F.forall(scaled, lambda x: F.abs(x) < math.inf)
-    return F.when(is_finite, F.transform(scaled, lambda x: F.floor(x)))
+    """A vector of `floor(scale * x)` as longs, or null if any component is null or not finite.
+
+    A finite vector with a component that no long can hold is an error.
+    """
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        message = F.format_string("the quantized component %s does not fit in a long", x)
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(message))
+
+    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
+    return F.when(is_finite, F.transform(vector, floored))
 
 
 def highest_products(
@@ -48,8 +59,11 @@ def highest_products(
     and `score`; ties go to the smaller `vec_id`. A candidate with the query's id is the query's own
     row, and is passed over. Repeated candidates each take a rank, and queries with the same id
     share one list. A shorter vector counts as padded with zeros. A row takes no part if its id, its
-    vector or a component is null, or if the vector is too long for scores to fit in a long. Other
-    columns are not read, and if either table is empty so is the result.
+    vector or a component is null. Other columns are not read, and if either table is empty so is
+    the result.
+
+    A vector whose squared length reaches `MAX_SQUARED_LENGTH` is scored without pivots, in integers
+    of any size. If a score that belongs in a list does not fit in a long, the search fails.
 
     Both sides are dealt into blocks of about `block_size`, regardless of content, so equal vectors
     are no hot key. Each block of queries searches each block of candidates by that block's pivots.
@@ -64,6 +78,7 @@ def highest_products(
         return blocks.withColumn(other, F.explode(F.sequence(F.lit(first), F.lit(last))))
 
     lists, best = LoopTable(), None
+    too_low = F.when(F.isnull("score"), F.col("query_id"))
     barred = asking.withColumn("bar", F.lit(None).cast("bigint"))
     for first, last in _waves(n_offered):
         wave = offered.where(F.col("candidate_block").between(first, last))
@@ -77,9 +92,12 @@ def highest_products(
             )
         )
         so_far = found if best is None else found.unionByName(best.drop("rank"))
-        best, _ = lists.replace(top_per_group(so_far, ["query_id"], [F.desc("score"), "vec_id"], k))
+        leading = top_per_group(so_far, ["query_id"], [F.desc_nulls_last("score"), "vec_id"], k)
+        best, totals = lists.replace(leading, too_low=F.min(too_low))
         bars = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bar")
         barred = asking.join(bars, "vec_id", "left")
+    if totals["too_low"] is not None:
+        raise _overflow(totals["too_low"])
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -128,10 +146,32 @@ class PivotTable:
         return (square + self._squares - at_least**2) / 2 + _SLACK * (square + self._squares.max())
 
 
+class _Block:
+    """Candidates of any length. Only pairs that 64 bits are safe for go through the pivots."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_pivots: int) -> None:
+        self._ids, self._vectors = ids, vectors
+        usual = ~_is_oversized(vectors)
+        self._oversized = np.flatnonzero(~usual)
+        self._table = PivotTable(ids[usual], vectors[usual], n_pivots) if usual.any() else None
+
+    def best(self, query_id: int, query: np.ndarray, k: int, bar: int) -> list[tuple[int, int]]:
+        """As `PivotTable.best`, but as pairs of an id and a score of any size."""
+        matches, unbounded = [], slice(None)
+        if self._table is not None and not _is_oversized(query):
+            ids, scores = self._table.best(query_id, query, k, bar)
+            matches, unbounded = list(zip(ids.tolist(), scores.tolist())), self._oversized
+        components = query.tolist()
+        for vec_id, vector in zip(self._ids[unbounded].tolist(), self._vectors[unbounded]):
+            score = math.sumprod(vector.tolist(), components)
+            if vec_id != query_id and (bar == _NO_BAR or score >= bar):
+                matches.append((vec_id, score))
+        return sorted(matches, key=lambda match: (-match[1], match[0]))[:k]
+
+
 def _blocks(vectors: DataFrame, block_size: int, name: str) -> tuple[DataFrame, int]:
     """The usable rows with their block in the column `name`, and the number of blocks."""
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (square < MAX_SQUARED_LENGTH)).select(
+    usable = vectors.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull)).select(
         F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")
     )
     stored, totals = materialize_with(usable, n_rows=F.count("*"))
@@ -150,15 +190,28 @@ def _waves(n_blocks: int) -> Iterator[tuple[int, int]]:
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, n_pivots: int) -> pa.Table:
-    found = [(np.empty(0, np.int64),) * 3]
+    found = {name: [] for name in _MATCHES.names}
     if len(queries) and len(candidates):
         vectors = _matrix(pa.chunked_array(queries["vector"].chunks + candidates["vector"].chunks))
-        table = PivotTable(candidates["vec_id"].to_numpy(), vectors[len(queries) :], n_pivots)
-        bars = queries["bar"].fill_null(_NO_BAR).to_numpy()
-        for query_id, query, bar in zip(queries["vec_id"].to_numpy(), vectors, bars):
-            ids, scores = table.best(query_id, query, k, bar)
-            found.append((np.full(len(ids), query_id), ids, scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        block = _Block(candidates["vec_id"].to_numpy(), vectors[len(queries) :], n_pivots)
+        bars = queries["bar"].fill_null(_NO_BAR).to_pylist()
+        for query_id, query, bar in zip(queries["vec_id"].to_pylist(), vectors, bars):
+            for vec_id, score in block.best(query_id, query, k, bar):
+                if score > _LONG.max:
+                    raise _overflow(query_id)
+                found["query_id"].append(query_id)
+                found["vec_id"].append(vec_id)
+                # A score too low for a long is null, and harmless if other blocks displace it.
+                found["score"].append(score if score >= _LONG.min else None)
+    return pa.table(found, schema=_MATCHES)
+
+
+def _overflow(query_id: int) -> OverflowError:
+    return OverflowError(f"a score in the list of query {query_id} does not fit in a long")
+
+
+def _is_oversized(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors, dtype=np.float64).sum(axis=-1) >= MAX_SQUARED_LENGTH
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from halfstar.llm import queries, queries_sql
 from halfstar.llm.top_k import PivotTable, highest_products, quantized
@@ -64,14 +66,46 @@ def test_lists_fill_up_over_waves_of_blocks_smaller_than_k(spark):
 def test_odd_vectors(spark):
     rows = [(0, [1.0, -0.0001]), (1, [0.5]), (2, []), (3, [0.0, 1.0]), (3, [0.0, 1.0])]
     rows += [(4, None), (5, [1.0, None]), (6, [math.nan, 0.0]), (7, [-math.inf, 0.0])]
-    rows += [(None, [1.0, 1.0]), (8, [1e30, 0.0])]
+    rows += [(None, [1.0, 1.0]), (8, [2.0**30, 0.0])]
     embeddings = spark.createDataFrame(rows, "vec_id long, score array<float>")
     vectors = embeddings.withColumn("vector", quantized("score"))
     found = highest_products(vectors.where("vec_id % 4 = 0"), vectors)
-    expected = [(0, 1, 1, 1024 * 512), (0, 2, 2, 0), (0, 3, 3, -1024), (0, 4, 3, -1024)]
+    expected = [(0, 1, 8, 2**50), (0, 2, 1, 1024 * 512), (0, 3, 2, 0)]
+    expected += [(0, 4, 3, -1024), (0, 5, 3, -1024)]
+    expected += [(8, 1, 0, 2**50), (8, 2, 1, 2**49), (8, 3, 2, 0), (8, 4, 3, 0), (8, 5, 3, 0)]
     assert sorted(found.collect()) == expected
 
 
+@pytest.mark.parametrize("component", [1e30, -1e308])
+def test_a_finite_component_beyond_a_long_is_an_error(spark, component):
+    with pytest.raises(PySparkException, match="does not fit in a long"):
+        spark.range(1).select(quantized(F.lit([component, 0.0]))).collect()
+
+
+@pytest.mark.parametrize("block_size", [2, 100])
+def test_oversized_vectors_are_scored_exactly(spark, block_size):
+    vectors = np.random.default_rng(4).integers(-9, 9, (30, 3)).tolist()
+    # The first two overflow term by term, but not in sum. No double holds the third one's scores.
+    vectors += [[2**40, 2**40 + 1, 0], [-(2**40), 2**40, 0], [0, 1, 2**58 + 1]]
+    offered = list(enumerate(vectors))
+    table = spark.createDataFrame(offered, SCHEMA)
+    found = highest_products(table, table, k=5, n_pivots=2, block_size=block_size)
+    assert sorted(found.collect()) == list(plain_search(offered, offered, 5))
+
+
+def test_a_score_beyond_a_long_is_an_error_only_in_a_list(spark):
+    def search(component, k):
+        asking = spark.createDataFrame([(0, [component])], SCHEMA)
+        offered = spark.createDataFrame([(1, [2**40]), (2, [1])], SCHEMA)
+        return highest_products(asking, offered, k, block_size=1).collect()
+
+    assert search(-(2**40), k=1) == [(0, 1, 2, -(2**40))]
+    with pytest.raises(OverflowError, match="query 0 does not fit in a long"):
+        search(-(2**40), k=2)
+    with pytest.raises(PySparkException, match="query 0 does not fit in a long"):
+        search(2**40, k=1)
+
+
 def test_empty_tables(spark):
     one, none = spark.createDataFrame([(0, [1])], SCHEMA), spark.createDataFrame([], SCHEMA)
     for asking, offered in [(one, one), (one, none), (none, one)]:
