@@ -1,6 +1,7 @@
-"""Well-known short licence texts, standard headers and one-line notices, by SPDX identifier."""
+"""Well-known licence texts, standard headers and one-line notices, by SPDX identifier."""
 
 from collections import Counter
+from importlib import resources
 
 NO_LICENSE = "LicenseRef-All-Rights-Reserved"
 
@@ -42,7 +43,11 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
 
-# The whole text of short licences, and the header that long ones prescribe.
+# What follows this line in a licence only tells how to apply it, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_UNLICENSE_LINK = "For more information, please refer to <https://unlicense.org/>"
+
+# Short licences, and the header that long ones prescribe. `entire_texts` has the other licences.
 TEXTS = {
     "0BSD": f"{_ISC_GRANT}.\n\n{_ISC_DISCLAIMER}",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
@@ -126,19 +131,30 @@ def license_names() -> list[tuple[str, str]]:
     return names
 
 
+def entire_texts() -> dict[str, str]:
+    """The licences that come with the package as files, by identifier."""
+    files = (resources.files(__package__) / "license_files").iterdir()
+    return {
+        file.name.removesuffix(".txt"): file.read_text("utf-8")
+        for file in sorted(files, key=lambda file: file.name)
+    }
+
+
 def license_texts() -> list[tuple[str, str]]:
     """Pairs of a licence's identifier and a text that stands for it.
 
-    A text is listed with and without a title. Its opening paragraph is listed too if no other
-    licence opens alike, so that a licence is also found inside a longer document.
+    A short licence is listed with and without a title, and any with and without its appendix. The
+    opening paragraph of one of `TEXTS` is listed too if no other licence opens alike, so that a
+    licence is also found inside a longer document.
     """
     openings = {spdx: text.partition("\n\n")[0] for spdx, text in TEXTS.items()}
     uses = Counter(openings.values())
     texts = [*TEXTS.items(), *((spdx, text) for spdx, text in openings.items() if uses[text] == 1)]
-    for spdx in sorted(TEXTS.keys() & _PLAIN_NAMES.keys()):
-        name = _PLAIN_NAMES[spdx]
+    entire = entire_texts()
+    texts += [(spdx, form) for spdx, text in entire.items() for form in _usual_forms(text)]
+    for spdx, name in _PLAIN_NAMES.items():
         titles = (name, f"The {name}", f"The {name} ({spdx})")
-        texts += [(spdx, f"{title}\n\n{TEXTS[spdx]}") for title in titles]
+        texts += [(spdx, f"{title}\n\n{(TEXTS | entire)[spdx]}") for title in titles]
     for family in ("AGPL", "GPL", "LGPL"):
         name, versions = _VERSIONED_NAMES[family]
         texts += [
@@ -146,3 +162,9 @@ def license_texts() -> list[tuple[str, str]]:
             for v in versions
         ]
     return [*texts, (NO_LICENSE, "All rights reserved.")]
+
+
+def _usual_forms(text: str) -> list[str]:
+    """A licence as published, and as it reads without what follows its terms."""
+    terms, end, _ = text.partition(_END_OF_TERMS)
+    return sorted({text, terms + end, terms, text.partition(_UNLICENSE_LINK)[0]})

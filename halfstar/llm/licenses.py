@@ -51,7 +51,7 @@ _RIGHTS_RESERVED = "allrightsreserved"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue of `license` and `text`: short licences, headers and notices."""
+    """The built-in catalogue of `license` and `text`: entire licences, headers and notices."""
     wordings = F.explode(F.lit(NOTICES)).alias("wording")
     notices = _literal_table(spark, license_names()).select("license", "text", wordings)
     notices = notices.select("license", F.replace("wording", F.lit("{}"), "text"))

@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from importlib import resources
 
 import pyarrow.parquet as pq
 
@@ -80,6 +81,28 @@ def test_a_licence_of_several_paragraphs_is_found_in_a_longer_text(spark, docs_o
     assert scanned(spark, docs_of(rows)) == {n: (found, False) for n, found in expected.items()}
 
 
+def test_entire_texts_of_the_named_licences(spark, docs_of):
+    names = "Apache-2.0 CC-BY-3.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 EPL-1.0 EPL-2.0 GPL-2.0 GPL-3.0"
+    names += " LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 Unlicense Zlib"
+    folder = resources.files("halfstar.llm") / "license_files"
+    texts = {spdx: (folder / f"{spdx}.txt").read_text("utf-8") for spdx in names.split()}
+    cases = [
+        (texts["Apache-2.0"].partition("APPENDIX:")[0], ["Apache-2.0"], True),
+        (texts["GPL-3.0"].partition("END OF TERMS")[0], ["GPL-3.0"], True),
+        (texts["Unlicense"].partition("For more information")[0], ["Unlicense"], True),
+        # The copyright holder, and the change to the licence, are made up.
+        (f"zlib License\n\n(C) 2020 Nobody\n\n{texts['Zlib']}", ["Zlib"], True),
+        (texts["EPL-2.0"].replace("royalty-free", "paid"), [], False),
+    ]
+    for spdx, text in texts.items():
+        # The GPL's appendix quotes the header that allows later versions.
+        found = [spdx, f"{spdx}-or-later"] if spdx.startswith("GPL") else [spdx]
+        cases += [(text, found, True), (textwrap.indent(text, " * "), found, True)]
+        cases += [(f"{prose(1, 30)}\n\n{text}\n{prose(2, 30)}", found, False)]
+    docs = docs_of([(n, case[0]) for n, case in enumerate(cases)])
+    assert scanned(spark, docs) == {n: case[1:] for n, case in enumerate(cases)}
+
+
 def test_a_catalogue_of_files(spark, docs_of, tmp_path):
     # These licences are made up.
     for name in ("Twin-A.txt", "Twin-B.txt"):
