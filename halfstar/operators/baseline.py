@@ -38,7 +38,7 @@ def item_lookup(items: DataFrame) -> Lookup:
 def with_user_mean(ratings: DataFrame, users: Lookup | None = None) -> DataFrame:
     """Each rating beside the mean of its rater, from `users` if they are fitted already."""
     users = users or user_lookup(user_totals(ratings))
-    return users.select("user_mean").attach_to(ratings)
+    return users.select("user_mean").sized().attach_to(ratings)
 
 
 def normalized_deviations(ratings: DataFrame, scale: RatingScale = FIVE_STARS) -> DataFrame:

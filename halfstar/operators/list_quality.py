@@ -48,12 +48,13 @@ def hit_rates(model: BaselineModel, train: DataFrame, test: DataFrame, n: int =
     """Precision and recall at `n` against the held-out likes of known users."""
     liked = likes(test)
     n_likes = liked.groupBy("user_id").agg(F.count("*").alias("n_likes"))
-    users = Lookup.build(model.users.rows.join(n_likes, "user_id"), ["user_id"], "user_count")
+    known = n_likes.join(model.users.sized().rows, "user_id")
+    users = Lookup.build(known, ["user_id"], "user_count")
     scores = built_in_scores(model, "baseline", "popularity", "most_rated")
     hits = (
         top_unrated(model, train, scores, n, users)
         .join(liked, PAIR)
-        .join(users.rows.select("user_id", "n_likes"), "user_id")
+        .join(users.select("n_likes").sized().rows, "user_id")
     )
     n_users = F.lit(users.totals["n_keys"]).cast("bigint")
 

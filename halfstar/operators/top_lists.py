@@ -21,7 +21,7 @@ from halfstar.operators.baseline import BaselineModel
 from halfstar.operators.catalog import with_titles
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.ranking import top_per_group
-from halfstar.operators.skew import Lookup, partitions_for
+from halfstar.operators.skew import Lookup, partitions_for, sized
 from halfstar.sources.scratch import materialize, materialize_with
 
 # The positions of a first chart have to fit in a 64-bit mask.
@@ -115,21 +115,26 @@ class _Search:
         if shortlists is None:
             shortlists = self.charts.shortlists(self.charts.ends(means), FIRST_DEPTH)
         charts = materialize(self.charts.best(means, shortlists, FIRST_DEPTH))
+        # Salting by item would repeat nearly all chart rows, as popular items are on every chart.
+        by_mean = means.with_rows(charts).sized(means.totals["n_keys"] * FIRST_DEPTH)
         bit, taken = F.expr("shiftleft(1L, position - 1)"), F.col("taken")
         runs_out = (F.bit_count(taken) > FIRST_DEPTH - self.n) & (self._n_items > FIRST_DEPTH)
-        by_item = self.charts.model.items.with_rows
-        shortlisted = by_item(shortlists).attach_to(self.rated, "left_semi")
+        items = self.charts.model.items.with_rows(shortlists).sized(shortlists.count())
+        shortlisted = items.attach_to(self.rated, "left_semi")
+        if wanted.hot:
+            # The copies of one pair would otherwise meet at its chart row.
+            shortlisted = shortlisted.distinct()
+        theirs = wanted.sized(means.totals["total_weight"]).attach_to(shortlisted)
         masks, counts = materialize_with(
-            by_item(charts)
-            .attach_to(wanted.attach_to(shortlisted), also_on=_CHART)
+            by_mean.attach_to(theirs, also_on=["item_id"])
             .groupBy(*wanted.rows.columns)
             .agg(F.bit_or(bit).alias("taken")),
+            n_masks=F.count("*"),
             n_waiting=F.count_if(runs_out),
         )
-        masked = wanted.rows.join(masks.drop("user_mean"), _LIST, "left").fillna({"taken": 0})
+        masked = wanted.rows.join(sized(masks.drop("user_mean"), counts["n_masks"]), _LIST, "left")
         served = (
-            means.with_rows(charts)
-            .attach_to(masked.where(~runs_out))
+            by_mean.attach_to(masked.fillna({"taken": 0}).where(~runs_out))
             .withColumn("rank", F.col("position") - F.bit_count(taken.bitwiseAND(bit - 1)))
             .where((F.col("rank") <= self.n) & (taken.bitwiseAND(bit) == 0))
             .select(*_COLUMNS)
@@ -154,7 +159,8 @@ class _Search:
         return lists.join(full, _LIST, "left_semi"), wanted.with_rows(rest), counts["n"]
 
     def _best_unrated(self, wanted: Lookup, charts: Lookup) -> DataFrame:
-        rated = wanted.attach_to(self.rated, "left_semi").distinct()
+        waiting = wanted.sized(charts.totals["total_weight"])
+        rated = waiting.attach_to(self.rated, "left_semi").distinct()
         offered = charts.attach_to(wanted.rows).join(rated, PAIR, "left_anti")
         lists = top_per_group(offered, _LIST, best_first("prediction"), self.n).select(*_COLUMNS)
         return lists if self.catalog is None else with_titles(lists, self.catalog)
