@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import FIVE_STARS, RatingScale
 from halfstar.operators.cleaning import PAIR, has_ids
+from halfstar.operators.skew import sized
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Draft, Version
 
@@ -46,7 +47,7 @@ def overruling(decisions: DataFrame, stored: DataFrame) -> DataFrame:
     small batch of decisions, and the table is then scanned but not shuffled. `decisions` are read
     twice, so they should be a stored table too.
     """
-    touched = stored.join(decisions, PAIR, "left_semi")
+    touched = stored.join(sized(decisions.select(*PAIR), decisions.count()), PAIR, "left_semi")
     previous = touched.select(*PAIR, F.struct(*_PRECEDENCE).alias("previous"))
     return decisions.join(previous, PAIR, "left").where(
         F.isnull("previous") | (F.struct(*_PRECEDENCE) > F.col("previous"))

@@ -1,8 +1,9 @@
 """Tasks neither group nor sort more rows as their input grows."""
 
-from halfstar.operators import genres, skew
+from halfstar.operators import current, genres, skew
 from halfstar.operators.baseline import BaselineModel
 from tests.compare import rows_of
+from tests.costs import Costs
 from tests.test_scaling import share_of_the_largest_task
 
 
@@ -18,3 +19,13 @@ def test_tastes_are_grouped_in_parts_of_bounded_size(spark, monkeypatch):
     tastes = genres.genre_tastes(BaselineModel.fit(ratings), ratings, labels)
     assert rows_of(tastes.groupBy("n_ratings", "taste").count()) == [(3, 0, 8000)]
     assert share_of_the_largest_task(tastes) < 0.15
+
+
+def test_few_decisions_leave_the_stored_ones_unshuffled(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = ratings_in_one_partition(spark).selectExpr("*", "1 AS rated_at", "1 AS event_id")
+    later = spark.createDataFrame([(0, 1, 5.0, 2, 2)], stored.schema)
+    changes, costs = current.overruling(later, stored), Costs()
+    costs.measure(changes)
+    assert rows_of(changes.select("rating", "previous.rating")) == [(5, 3)]
+    assert sum(costs.of("shuffled_rows")) < 10
