@@ -30,6 +30,8 @@ DEPTH_GROWTH = 16
 # Charts deepen faster while the few users who wait for them get no more offers than this in all.
 CHEAP_OFFERS = 1_000_000
 MEAN_RANGES = 8
+# Shortlists that together are longer than this many charts are thinned by further bars.
+LONG_SHORTLISTS = 64
 
 _LIST = ["user_id", "predictor"]
 _CHART = ["user_mean", "predictor"]
@@ -208,7 +210,10 @@ class _Charts:
         # Items on the same line tie for every mean, so only their smallest ids can be charted.
         same_line = ["low_score", "high_score", *_RANGE]
         firsts = top_per_group(contenders, same_line, ["item_id"], depth)
-        return materialize(firsts.select(*_RANGE, *self.model.items.rows.columns))
+        listed, counts = materialize_with(firsts.drop("rank"), n=F.count("*"))
+        if counts["n"] > LONG_SHORTLISTS * depth:
+            listed = materialize(_unbeaten(listed, depth))
+        return listed.select(*_RANGE, *self.model.items.rows.columns)
 
     def lines(self, ends: DataFrame) -> DataFrame:
         """For each range of means, each item with its scores at the range's two ends."""
@@ -249,3 +254,28 @@ def _bars(lines: DataFrame, depth: int) -> DataFrame:
         )
         .where(F.col("n_leaders") == depth)
     )
+
+
+def _unbeaten(lines: DataFrame, depth: int) -> DataFrame:
+    """The `lines` without most of those that `depth` others clearly beat at both ends.
+
+    Toward the top of the scale a deviation counts for ever less, so most items pass a single high
+    bar by being a little more popular than its leaders. Here the items are put on steps by how far
+    they pass it, and the best of each step set bars of their own.
+    """
+    low, high = F.col("low_score"), F.col("high_score")
+    # Four steps for each doubling make about 130 at most, which bounds the array of a range.
+    step = F.floor(4 * F.log2(F.greatest(high - F.col("high_bar"), F.lit(NOISE))))
+    steps = [*_RANGE, "step"]
+    bars = F.array(F.min(low) - 2 * NOISE, F.min(high) - 2 * NOISE)
+    stairs = (
+        top_per_group(lines.withColumn("step", step), steps, [low.desc(), "item_id"], depth)
+        .groupBy(*steps)
+        .agg(F.max("rank").alias("n_best"), bars.alias("bars"))
+        .where(F.col("n_best") == depth)
+        .groupBy(*_RANGE)
+        .agg(F.collect_list("bars").alias("stairs"))
+    )
+    is_beaten = F.exists("stairs", lambda both: (low < both[0]) & (high < both[1]))
+    beside = lines.join(F.broadcast(stairs), _RANGE, "left")
+    return beside.where(F.isnull("stairs") | ~is_beaten).drop("stairs")

@@ -1,7 +1,8 @@
 """Lists for all users broadcast only small tables, and score few items for each mean."""
 
-from halfstar.operators import list_quality, skew
-from halfstar.operators.baseline import BaselineModel
+from halfstar.operators import list_quality, skew, top_lists
+from halfstar.operators.baseline import BaselineModel, item_lookup, user_lookup
+from tests.compare import rows_of
 from tests.costs import measured_writes
 
 
@@ -20,3 +21,22 @@ def test_hit_rates_broadcast_neither_users_nor_charts(spark, monkeypatch):
     assert model.items.hot
     for column in ("user_mean", "position", "n_likes", "taken"):
         assert max(costs.of("broadcast_rows", column), default=0) <= 2000
+
+
+def test_shortlists_stay_short_and_complete_near_the_top_of_the_scale(spark):
+    counts = "if(id = 0, 1000000, 20000 DIV id) AS item_count"
+    deviations = "least(1, pmod(hash(id), 100003) / 9e4 * log(id + 1) / 10) AS item_deviation"
+    items = spark.range(20_000).selectExpr("id AS item_id", counts, "3d AS item_mean", deviations)
+    sums = "5 - pow(0.1, id / 2) / 2 AS user_sum"
+    users = spark.range(26).selectExpr("id AS user_id", "1 AS user_count", sums)
+    model = BaselineModel(user_lookup(users), item_lookup(items))
+    scores = top_lists.built_in_scores(model, "popularity")
+    shortlists = top_lists.standing_shortlists(model, scores)
+    assert shortlists.count() < 3000
+
+    nothing = spark.createDataFrame([], "user_id long, item_id long")
+    lists = top_lists.top_unrated(model, nothing, scores, 16, shortlists=shortlists)
+    scored = items.crossJoin(model.users.rows).withColumn("score", scores["popularity"])
+    expected = top_lists.top_per_group(scored, ["user_id"], top_lists.best_first("score"), 16)
+    columns = ["user_id", "rank", "item_id"]
+    assert rows_of(lists.select(*columns)) == rows_of(expected.select(*columns))
