@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import band_of
+from halfstar.operators.cleaning import RATING
 from halfstar.operators.reshape import aggregate_cases, row_per_case
+from halfstar.operators.skew import count_by
 
 # A mean is close to the global mean if it is strictly less than this far away.
 CLOSE = 0.5
@@ -41,7 +43,8 @@ def rating_profile(ratings: DataFrame) -> DataFrame:
 def user_profiles(ratings: DataFrame, threshold: float = CLOSE) -> DataFrame:
     """How much and how generously each user rates, and whether that is close to the global mean."""
     count, *measures = rating_measures()
-    profiles = ratings.groupBy("user_id").agg(
+    by_user = count_by(ratings, "user_id", "n_ratings").spread(ratings.select(*RATING))
+    profiles = by_user.groupBy("user_id").agg(
         count, F.count_distinct("item_id").alias("n_items"), *measures
     )
     return profiles.withColumn("is_close", _is_close(global_mean(ratings).scalar(), threshold))

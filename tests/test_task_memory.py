@@ -1,6 +1,6 @@
 """Tasks neither group nor sort more rows as their input grows."""
 
-from halfstar.operators import current, genres, skew
+from halfstar.operators import current, genres, skew, statistics
 from halfstar.operators.baseline import BaselineModel
 from tests.compare import rows_of
 from tests.costs import Costs
@@ -29,3 +29,10 @@ def test_few_decisions_leave_the_stored_ones_unshuffled(spark, settings):
     costs.measure(changes)
     assert rows_of(changes.select("rating", "previous.rating")) == [(5, 3)]
     assert sum(costs.of("shuffled_rows")) < 10
+
+
+def test_profiles_are_grouped_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 8000)
+    profiles = statistics.user_profiles(ratings_in_one_partition(spark))
+    assert rows_of(profiles.groupBy("n_ratings", "n_items").count()) == [(3, 2, 4000)]
+    assert share_of_the_largest_task(profiles) < 0.15
